@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricemart import tables as TB
+from pricemart.plans import analytics as A
 from pricemart.plans import models as M
 
 
@@ -69,3 +70,207 @@ def build_fact_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_weekly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly price summary per state and product."""
     return summary(spark, tables_dir)
+
+
+# ---------------------------------------------------------------- analyses
+
+
+def stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.dim_station(validated(spark, tables_dir))
+
+
+def city_weekly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly price summary per city and product."""
+    return A.city_weekly_summary(located(spark, tables_dir))
+
+
+def monthly_state_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly price summary per state and product."""
+    return A.monthly_state_summary(located(spark, tables_dir))
+
+
+def distinct_stations_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct stations surveyed per week, state and product."""
+    return A.distinct_stations_weekly(located(spark, tables_dir))
+
+
+def weekly_summary_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly medians at state, region and country level."""
+    return A.weekly_summary_rollup(located(spark, tables_dir))
+
+
+def ethanol_gasoline_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ethanol to gasoline price ratio per week and state."""
+    return A.ethanol_gasoline_ratio(summary(spark, tables_dir))
+
+
+def moving_median_4w(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-week moving average of weekly medians."""
+    return A.moving_median_4w(summary(spark, tables_dir))
+
+
+def year_over_year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly median against the same week a year earlier."""
+    return A.year_over_year_change(summary(spark, tables_dir))
+
+
+def weekly_change_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly median against exactly the previous calendar week."""
+    return A.weekly_change_calendar(summary(spark, tables_dir))
+
+
+def latest_summary_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten newest weekly summary rows."""
+    return A.latest_summary_weeks(summary(spark, tables_dir))
+
+
+def state_price_ranking_latest_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """States ranked by median price in the latest week."""
+    return A.state_price_ranking_latest_week(summary(spark, tables_dir))
+
+
+def cheapest_stations_latest_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three cheapest stations per city and product in the latest week."""
+    return A.cheapest_stations_latest_week(located(spark, tables_dir))
+
+
+def price_dispersion_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities with the widest price spread per week and product."""
+    return A.price_dispersion_top_cities(A.city_weekly_summary(located(spark, tables_dir)))
+
+
+def rising_price_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive rising weekly medians."""
+    return A.rising_price_streaks(summary(spark, tables_dir))
+
+
+def weekly_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linear trend of weekly medians per state and product."""
+    return A.weekly_price_trend(summary(spark, tables_dir))
+
+
+def station_price_vs_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each observation against its state's weekly median."""
+    loc = located(spark, tables_dir)
+    return A.station_price_vs_market(loc, M.weekly_summary(loc))
+
+
+def price_outliers_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations beyond the weekly interquartile fences."""
+    loc = located(spark, tables_dir)
+    return A.price_outliers_weekly(loc, M.weekly_summary(loc))
+
+
+def brand_price_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brand medians against unbranded stations."""
+    return A.brand_price_premium(located(spark, tables_dir))
+
+
+def margin_by_brand_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Margins by region, brand and product."""
+    return A.margin_by_brand_region(located(spark, tables_dir))
+
+
+def robust_weekly_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly median after iterative outlier trimming."""
+    return A.robust_weekly_median(located(spark, tables_dir))
+
+
+def brand_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of stations per current brand and state."""
+    return A.brand_share_by_state(stations(spark, tables_dir))
+
+
+def station_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survey coverage of each station."""
+    return A.station_activity(validated(spark, tables_dir))
+
+
+def stale_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations not surveyed in the last four weeks of data."""
+    return A.stale_stations(validated(spark, tables_dir))
+
+
+def station_groups_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Branches grouped by company root."""
+    return A.station_groups_by_company(validated(spark, tables_dir))
+
+
+def station_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade name changes of stations."""
+    return A.station_name_changes(validated(spark, tables_dir))
+
+
+def station_brand_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brand validity intervals per station."""
+    return A.station_brand_history(validated(spark, tables_dir))
+
+
+def margin_coverage_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase-price coverage per source file."""
+    return A.margin_coverage_by_file(validated(spark, tables_dir))
+
+
+def exclusion_breakdown_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fate of each file's staged rows."""
+    return A.exclusion_breakdown_by_file(staged(spark, tables_dir))
+
+
+def tax_id_format_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tax id spellings per file."""
+    return A.tax_id_format_profile(TB.read_bronze_table(spark, tables_dir))
+
+
+def within_file_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys one file reports with different prices."""
+    return A.within_file_conflicts(staged(spark, tables_dir))
+
+
+def price_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations re-published with a changed price."""
+    return A.price_corrections(staged(spark, tables_dir))
+
+
+def report_lag_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys each file reported first and their reporting lag."""
+    return A.report_lag_by_file(staged(spark, tables_dir))
+
+
+def file_overlap_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observation keys shared by pairs of files."""
+    return A.file_overlap_matrix(staged(spark, tables_dir))
+
+
+def search_city_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accented city names that survived ingest."""
+    return A.search_city_values(staged(spark, tables_dir))
+
+
+def unit_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw unit spellings per product."""
+    return A.unit_spelling_variants(TB.read_bronze_table(spark, tables_dir))
+
+
+def approx_weekly_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly summary with approximate quartiles."""
+    return A.approx_weekly_quantiles(located(spark, tables_dir))
+
+
+def approx_distinct_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct stations per week, state and product."""
+    return A.approx_distinct_stations(located(spark, tables_dir))
+
+
+def approx_brand_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brands holding a tenth or more of their region's observations."""
+    return A.approx_brand_heavy_hitters(located(spark, tables_dir))
+
+
+def next_week_price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next week's median forecast per state and product."""
+    return A.next_week_price_forecast(summary(spark, tables_dir))
+
+
+def price_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations scored against their station's usual prices."""
+    return A.price_anomaly_model(located(spark, tables_dir))
