@@ -340,7 +340,7 @@ def margin_by_brand_region(located: DataFrame) -> DataFrame:
     """Margin level and share of below-cost sales per region, brand and product."""
     return located.where(F.col("gross_margin").isNotNull()).groupBy("region", "brand", "product").agg(
         F.count(F.lit(1)).alias("n_with_margin"),
-        F.avg("gross_margin").cast("double").alias("avg_gross_margin"),
+        (F.sum("gross_margin").cast("double") / F.count(F.lit(1))).alias("avg_gross_margin"),
         F.avg("margin_ratio").cast("double").alias("avg_margin_ratio"),
         (F.count_if(F.col("is_negative_margin")) / F.count(F.lit(1))).cast("double").alias("negative_share"),
     )

@@ -187,3 +187,386 @@ WEEKLY_SUMMARY_SQL = with_ctes(
 select week, state, region, product, n_observations, median_price, p25_price, p75_price,
        min_price, max_price, weekly_change from summary""",
 )
+
+
+# ---------------------------------------------------------------- analyses
+
+_BASE = (STAGED_CTE, WINNERS_CTE, VALIDATED_CTE, LOCATED_CTE)
+_WITH_SUMMARY = _BASE + (SUMMARY_CTE,)
+
+DIM_STATION_CTE = """
+stations as (
+  select tax_id, station_name, street, street_number, district, postcode, city, state,
+         brand as current_brand, observed_on as last_observed_on
+  from (select *, row_number() over (partition by tax_id order by observed_on desc, ingested_at desc,
+                                     source_file desc, product desc) as rn from validated)
+  where rn = 1
+)"""
+
+CITY_SUMMARY_CTE = f"""
+city_summary as (
+  select week, state, city, product, count(*) as n_observations,
+    {_q('sale_price', 0.5)} as median_price, {_q('sale_price', 0.25)} as p25_price,
+    {_q('sale_price', 0.75)} as p75_price, min(sale_price) as min_price, max(sale_price) as max_price
+  from located group by week, state, city, product
+)"""
+
+CITY_WEEKLY_SUMMARY_SQL = with_ctes(*_BASE, CITY_SUMMARY_CTE, body="select * from city_summary")
+
+MONTHLY_STATE_SUMMARY_SQL = with_ctes(
+    *_BASE,
+    body=f"""
+select date_trunc('month', observed_on)::date as month, state, product, count(*) as n_observations,
+       count(distinct tax_id) as n_stations, {_q('sale_price', 0.5)} as median_price,
+       min(sale_price) as min_price, max(sale_price) as max_price
+from located group by 1, 2, 3""",
+)
+
+DISTINCT_STATIONS_WEEKLY_SQL = with_ctes(
+    *_BASE,
+    body="""
+select week, state, product, count(distinct tax_id) as n_stations, count(*) as n_observations
+from located group by 1, 2, 3""",
+)
+
+WEEKLY_SUMMARY_ROLLUP_SQL = with_ctes(
+    *_BASE,
+    body=f"""
+select week, product,
+       case grouping(region, state) when 0 then 'state' when 1 then 'region' else 'country' end as level,
+       region, state, count(*) as n_observations, {_q('sale_price', 0.5)} as median_price
+from located
+group by grouping sets ((week, product, region, state), (week, product, region), (week, product))""",
+)
+
+ETHANOL_GASOLINE_RATIO_SQL = with_ctes(
+    *_WITH_SUMMARY,
+    body="""
+select e.week, e.state, e.median_price as ethanol_median, g.median_price as gasoline_median,
+       case when g.median_price > 0 then
+         round((e.median_price::double / g.median_price::double) * 10000) / 10000 + 0.0 end as ratio
+from summary e join summary g on e.week = g.week and e.state = g.state
+where e.product = 'ETANOL' and g.product = 'GASOLINA'""",
+)
+
+MOVING_MEDIAN_4W_SQL = with_ctes(
+    *_WITH_SUMMARY,
+    body="""
+select s.week, s.state, s.product, count(*) as n_weeks_used, avg(p.median_price::double) as avg_median_4w
+from summary s join summary p
+  on p.state = s.state and p.product is not distinct from s.product
+ and p.week between (s.week - interval 21 day)::date and s.week
+group by s.week, s.state, s.product""",
+)
+
+YEAR_OVER_YEAR_CHANGE_SQL = with_ctes(
+    *_WITH_SUMMARY,
+    body="""
+select s.week, s.state, s.product, s.median_price, p.median_price as prev_year_median,
+       case when p.median_price > 0 then
+         round(((s.median_price - p.median_price)::double / p.median_price::double) * 10000) / 10000 + 0.0
+       end as yoy_change
+from summary s join summary p
+  on p.state = s.state and p.product is not distinct from s.product and p.week = (s.week - interval 364 day)::date""",
+)
+
+WEEKLY_CHANGE_CALENDAR_SQL = with_ctes(
+    *_WITH_SUMMARY,
+    body="""
+select s.week, s.state, s.product, s.median_price, p.median_price as prev_week_median,
+       case when p.median_price > 0 then
+         round(((s.median_price - p.median_price)::double / p.median_price::double) * 10000) / 10000 + 0.0
+       end as change_vs_prev_week
+from summary s left join summary p
+  on p.state = s.state and p.product is not distinct from s.product and p.week = (s.week - interval 7 day)::date""",
+)
+
+LATEST_SUMMARY_WEEKS_SQL = with_ctes(
+    *_WITH_SUMMARY,
+    body="""
+select week, state, region, product, n_observations, median_price, p25_price, p75_price,
+       min_price, max_price, weekly_change
+from summary order by week desc, state asc nulls last, product asc nulls last limit 10""",
+)
+
+STATE_PRICE_RANKING_LATEST_WEEK_SQL = with_ctes(
+    *_WITH_SUMMARY,
+    body="""
+select product, state, row_number() over (partition by product order by median_price, state) as rank,
+       median_price, n_observations
+from summary where week = (select max(week) from summary)""",
+)
+
+CHEAPEST_STATIONS_LATEST_WEEK_SQL = with_ctes(
+    *_BASE,
+    body="""
+select state, city, product, rank, tax_id, price from (
+  select *, row_number() over (partition by state, city, product order by price, tax_id) as rank
+  from (select state, city, product, tax_id, min(sale_price) as price from located
+        where week = date_trunc('week', (select max(observed_on) from located))::date
+        group by 1, 2, 3, 4))
+where rank <= 3""",
+)
+
+PRICE_DISPERSION_TOP_CITIES_SQL = with_ctes(
+    *_BASE,
+    CITY_SUMMARY_CTE,
+    body="""
+select week, product, rank, state, city, iqr, n_observations from (
+  select *, row_number() over (partition by week, product order by iqr desc, state, city) as rank
+  from (select *, (p75_price - p25_price)::decimal(10,3) as iqr from city_summary where n_observations >= 5))
+where rank <= 5""",
+)
+
+RISING_PRICE_STREAKS_SQL = with_ctes(
+    *_WITH_SUMMARY,
+    body="""
+, r as (
+  select state, product, week, median_price, prev,
+         (week - (row_number() over (partition by state, product order by week) * 7)::integer) as island
+  from summary where weekly_change > 0
+)
+select state, product, min(week) as start_week, max(week) as end_week, count(*) as n_weeks,
+       round(((arg_max(median_price, week) - arg_min(prev, week))::double / arg_min(prev, week)::double)
+             * 10000) / 10000 + 0.0 as total_change
+from r group by state, product, island having count(*) >= 3""".replace("\n, r as", ", r as", 1),
+)
+
+WEEKLY_PRICE_TREND_SQL = with_ctes(
+    *_WITH_SUMMARY,
+    body="""
+select state, product, count(*) as n_weeks,
+       regr_slope(median_price::double, (week - date '2024-01-01') / 7.0) as slope,
+       regr_intercept(median_price::double, (week - date '2024-01-01') / 7.0) as intercept,
+       regr_r2(median_price::double, (week - date '2024-01-01') / 7.0) as r2
+from summary group by state, product having count(*) >= 8""",
+)
+
+STATION_PRICE_VS_MARKET_SQL = with_ctes(
+    *_WITH_SUMMARY,
+    body="""
+select l.observation_id, l.tax_id, l.week, l.state, l.product, l.sale_price, s.median_price as market_median,
+       (l.sale_price - s.median_price)::decimal(11,3) as diff,
+       case when s.median_price > 0 then
+         round(((l.sale_price - s.median_price)::double / s.median_price::double) * 10000) / 10000 + 0.0 end
+         as rel_diff
+from located l join summary s
+  on l.week = s.week and l.state = s.state and l.product is not distinct from s.product""",
+)
+
+PRICE_OUTLIERS_WEEKLY_SQL = with_ctes(
+    *_WITH_SUMMARY,
+    body="""
+select observation_id, tax_id, week, state, product, sale_price, p25_price, p75_price,
+       case when sale_price < p25_price - 1.5 * (p75_price - p25_price) then 'low' else 'high' end as side
+from (select l.observation_id, l.tax_id, l.week, l.state, l.product, l.sale_price, s.p25_price, s.p75_price
+      from located l join summary s
+        on l.week = s.week and l.state = s.state and l.product is not distinct from s.product)
+where sale_price < p25_price - 1.5 * (p75_price - p25_price)
+   or sale_price > p75_price + 1.5 * (p75_price - p25_price)""",
+)
+
+BRAND_PRICE_PREMIUM_SQL = with_ctes(
+    *_BASE,
+    body=f"""
+, g as (
+  select week, state, product, brand, count(*) as n_brand, {_q('sale_price', 0.5)} as brand_median
+  from located group by 1, 2, 3, 4
+)
+select b.week, b.state, b.product, b.brand, b.n_brand, b.brand_median, u.brand_median as unbranded_median,
+       (b.brand_median - u.brand_median)::decimal(11,3) as premium
+from g b join g u on b.week = u.week and b.state = u.state and b.product is not distinct from u.product
+where b.brand is not null and b.brand <> 'BRANCA' and u.brand = 'BRANCA'""".replace("\n, g as", ", g as", 1),
+)
+
+MARGIN_BY_BRAND_REGION_SQL = with_ctes(
+    *_BASE,
+    body="""
+select region, brand, product, count(*) as n_with_margin, avg(gross_margin)::double as avg_gross_margin,
+       avg(margin_ratio)::double as avg_margin_ratio,
+       (count(*) filter (where is_negative_margin))::double / count(*) as negative_share
+from located where gross_margin is not null group by 1, 2, 3""",
+)
+
+BRAND_SHARE_BY_STATE_SQL = with_ctes(
+    STAGED_CTE,
+    WINNERS_CTE,
+    VALIDATED_CTE,
+    DIM_STATION_CTE,
+    body="""
+select state, current_brand, count(*) as n_stations,
+       count(*)::double / sum(count(*)) over (partition by state) as share
+from stations group by 1, 2""",
+)
+
+STATION_ACTIVITY_SQL = with_ctes(
+    STAGED_CTE,
+    WINNERS_CTE,
+    VALIDATED_CTE,
+    body="""
+select tax_id, min(observed_on) as first_observed_on, max(observed_on) as last_observed_on,
+       count(distinct observed_on) as n_days, count(distinct date_trunc('week', observed_on)) as n_weeks,
+       count(distinct product) as n_products, count(*) as n_observations
+from validated group by tax_id""",
+)
+
+STALE_STATIONS_SQL = with_ctes(
+    STAGED_CTE,
+    WINNERS_CTE,
+    VALIDATED_CTE,
+    body="""
+select tax_id, last_observed_on, days_since from (
+  select tax_id, max(observed_on) as last_observed_on,
+         ((select max(observed_on) from validated) - max(observed_on))::bigint as days_since
+  from validated group by tax_id)
+where days_since > 28""",
+)
+
+STATION_GROUPS_BY_COMPANY_SQL = with_ctes(
+    STAGED_CTE,
+    WINNERS_CTE,
+    VALIDATED_CTE,
+    body="""
+select substr(tax_id, 1, 8) as company_root, count(distinct tax_id) as n_stations,
+       count(distinct state) as n_states,
+       count(distinct case when state is not null and city is not null then [state, city] end) as n_locations,
+       count(distinct brand) as n_brands, count(*) as n_observations
+from validated group by 1""",
+)
+
+STATION_NAME_CHANGES_SQL = with_ctes(
+    STAGED_CTE,
+    WINNERS_CTE,
+    VALIDATED_CTE,
+    body="""
+select tax_id, observed_on as changed_on, old_name, new_name from (
+  select tax_id, observed_on, new_name,
+         lag(new_name) over (partition by tax_id order by observed_on) as old_name
+  from (select tax_id, observed_on, max(station_name) as new_name from validated
+        where station_name is not null group by 1, 2))
+where old_name is not null and old_name <> new_name""",
+)
+
+STATION_BRAND_HISTORY_SQL = with_ctes(
+    STAGED_CTE,
+    WINNERS_CTE,
+    VALIDATED_CTE,
+    body="""
+, d as (select tax_id, observed_on, max(brand) as brand from validated where brand is not null group by 1, 2),
+s as (select *, case when lag(brand) over (partition by tax_id order by observed_on) = brand then 0 else 1 end
+              as st from d),
+r as (select *, sum(st) over (partition by tax_id order by observed_on rows unbounded preceding) as run from s),
+g as (select tax_id, run, min(observed_on) as valid_from, any_value(brand) as brand, max(observed_on) as valid_to,
+             count(*) as n_days from r group by 1, 2)
+select tax_id, valid_from, brand, valid_to, n_days,
+       valid_from = max(valid_from) over (partition by tax_id) as is_current
+from g""".replace("\n, d as", ", d as", 1),
+)
+
+MARGIN_COVERAGE_BY_FILE_SQL = with_ctes(
+    STAGED_CTE,
+    WINNERS_CTE,
+    VALIDATED_CTE,
+    body="""
+select source_file, count(*) as n_valid, count(*) filter (where has_margin) as n_with_margin,
+       count(*) filter (where has_margin and is_negative_margin) as n_negative,
+       (count(*) filter (where has_margin))::double / count(*) as margin_share
+from validated group by source_file""",
+)
+
+EXCLUSION_BREAKDOWN_BY_FILE_SQL = with_ctes(
+    STAGED_CTE,
+    WINNERS_CTE,
+    body="""
+, t as (select source_file, count(*) as staged_rows from staged group by 1),
+w as (
+  select source_file, count(*) as n_winners,
+    count(*) filter (where not (sale_price is null or sale_price <= 0) and observed_on is not null
+                     and length(tax_id) = 14) as kept,
+    count(*) filter (where sale_price is null or sale_price <= 0) as bad_price,
+    count(*) filter (where not (sale_price is null or sale_price <= 0) and observed_on is null) as bad_date,
+    count(*) filter (where not (sale_price is null or sale_price <= 0) and observed_on is not null
+                     and length(tax_id) <> 14) as bad_tax_id
+  from winners group by 1)
+select t.source_file, t.staged_rows, coalesce(w.kept, 0) as kept,
+       t.staged_rows - coalesce(w.n_winners, 0) as superseded, coalesce(w.bad_price, 0) as bad_price,
+       coalesce(w.bad_date, 0) as bad_date, coalesce(w.bad_tax_id, 0) as bad_tax_id
+from t left join w on t.source_file = w.source_file""".replace("\n, t as", ", t as", 1),
+)
+
+TAX_ID_FORMAT_PROFILE_SQL = f"""
+select source_file, format, count(*) as n_rows,
+       count(*) filter (where length(regexp_replace(coalesce(tax_id, ''), '[^0-9]', '', 'g')) = 14)
+         as n_valid_after_cleaning
+from (select *, case
+        when tax_id is null then 'missing'
+        when regexp_full_match(tax_id, '[0-9]{{14}}') then 'bare'
+        when regexp_full_match(tax_id, '[0-9]{{2}}\\.[0-9]{{3}}\\.[0-9]{{3}}/[0-9]{{4}}-[0-9]{{2}}') then 'masked'
+        when regexp_full_match({_strip('tax_id')}, '[0-9]{{14}}')
+          or regexp_full_match({_strip('tax_id')}, '[0-9]{{2}}\\.[0-9]{{3}}\\.[0-9]{{3}}/[0-9]{{4}}-[0-9]{{2}}')
+          then 'padded'
+        else 'other' end as format
+      from fuel_obs)
+group by 1, 2"""
+
+WITHIN_FILE_CONFLICTS_SQL = with_ctes(
+    STAGED_CTE,
+    body="""
+select source_file, tax_id, product, observed_on, count(*) as n_rows, count(distinct sale_price) as n_prices,
+       min(sale_price) as min_price, max(sale_price) as max_price
+from staged where tax_id is not null and product is not null and observed_on is not null
+group by 1, 2, 3, 4 having count(distinct sale_price) >= 2""",
+)
+
+PRICE_CORRECTIONS_SQL = with_ctes(
+    STAGED_CTE,
+    WINNERS_CTE,
+    VALIDATED_CTE,
+    body="""
+select k.tax_id, k.product, k.observed_on, n_files, n_prices, min_price, max_price, v.sale_price as final_price
+from (select tax_id, product, observed_on, count(distinct source_file) as n_files,
+             count(distinct sale_price) as n_prices, min(sale_price) as min_price, max(sale_price) as max_price
+      from staged where tax_id is not null and product is not null and observed_on is not null
+      group by 1, 2, 3 having count(distinct source_file) >= 2 and count(distinct sale_price) >= 2) k
+left join validated v on v.tax_id = k.tax_id and v.product = k.product and v.observed_on = k.observed_on""",
+)
+
+REPORT_LAG_BY_FILE_SQL = with_ctes(
+    STAGED_CTE,
+    body="""
+select source_file, count(*) as n_first, max(lag)::bigint as max_lag_days, count(*) filter (where lag > 35) as n_late
+from (select source_file, (ingested_at::date - observed_on) as lag from (
+        select *, row_number() over (partition by tax_id, product, observed_on
+                                     order by ingested_at, source_file) as rn
+        from staged where observed_on is not null) where rn = 1)
+group by 1""",
+)
+
+FILE_OVERLAP_MATRIX_SQL = with_ctes(
+    STAGED_CTE,
+    body="""
+, k as (select distinct source_file, tax_id, product, observed_on from staged
+        where tax_id is not null and product is not null and observed_on is not null)
+select a.source_file as file_a, b.source_file as file_b, count(*) as shared_keys
+from k a join k b on a.tax_id = b.tax_id and a.product = b.product and a.observed_on = b.observed_on
+ and a.source_file < b.source_file
+group by 1, 2""".replace("\n, k as", ", k as", 1),
+)
+
+SEARCH_CITY_VALUES_SQL = with_ctes(
+    STAGED_CTE, body="select distinct city from staged where city like '%ÁGUAS%'"
+)
+
+UNIT_SPELLING_VARIANTS_SQL = with_ctes(
+    STAGED_CTE,
+    body="""
+, g as (
+  select upper(""" + _strip("product") + """) as product, unit as raw_unit, count(*) as n_rows from fuel_obs group by 1, 2
+),
+u as (select product, count(distinct unit) as n_units_for_product from staged group by 1)
+select g.product, g.raw_unit,
+       regexp_replace(regexp_replace(upper(""" + _strip("g.raw_unit") + """), '[ \\t\\n\\f\\r]+', ' ', 'g'),
+                      '[ \\t\\n\\f\\r]*/[ \\t\\n\\f\\r]*', ' / ', 'g') as unit,
+       g.n_rows, u.n_units_for_product
+from g join u on g.product is not distinct from u.product""".replace("\n, g as", ", g as", 1),
+)
