@@ -8,9 +8,15 @@ Spark (nothing is collected unless a job has to decide what to write).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricemart import tables as TB
+from pricemart.plans import ingest as I
+from pricemart.sources import bronze as B
+from pricemart.sources import landing as L
 from pricemart.plans import analytics as A
 from pricemart.plans import models as M
 
@@ -274,3 +280,104 @@ def next_week_price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations scored against their station's usual prices."""
     return A.price_anomaly_model(located(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- landed files and ingest
+
+
+def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TB.read_table(spark, tables_dir, "landed_files")
+
+
+def _run_time(spark: SparkSession, tables_dir: str):
+    """The run's clock: the moment the newest landed file arrived, so reruns
+    of a job over the same tables give the same result."""
+    return _landed(spark, tables_dir).select(F.max("landed_at")).first()[0]
+
+
+def _workspace(spark: SparkSession, tables_dir: str, label: str) -> tuple[str, str]:
+    """A fresh bronze store and ledger seeded from the given tables."""
+    ws = TB.scratch_dir(spark, label)
+    bronze_path, ledger_path = f"{ws}/bronze", f"{ws}/ledger"
+    B.create_bronze(TB.read_bronze_table(spark, tables_dir), bronze_path)
+    TB.read_table(spark, tables_dir, "ingest_ledger").select("mode", "source_file", "sha256").coalesce(1).write.parquet(
+        ledger_path
+    )
+    return bronze_path, ledger_path
+
+
+def fingerprint_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SHA-256 of each landed file's CSV (the extracted member for a ZIP)."""
+    return L.with_fingerprint(L.extract_csv(_landed(spark, tables_dir))).select(
+        "file_id", "file_name", "csv_name", "sha256", "csv_members"
+    )
+
+
+def detect_file_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encoding, byte-order mark and line ending of each landed CSV."""
+    return L.inspect(L.extract_csv(_landed(spark, tables_dir))).select("file_id", "encoding", "has_bom", "line_ending")
+
+
+def landed_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, unknown and reordered headers of each landed CSV."""
+    return L.header_check(L.inspect(L.extract_csv(_landed(spark, tables_dir))))
+
+
+def parse_landed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every data line of every landed CSV, bound by header name."""
+    return L.parse_rows(L.extract_csv(_landed(spark, tables_dir)))
+
+
+def plan_changed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load or skip decision of each landed file of the real mode."""
+    inspected = L.with_fingerprint(L.extract_csv(_landed(spark, tables_dir)))
+    ledger = TB.read_table(spark, tables_dir, "ingest_ledger")
+    present = B.present_files(TB.read_bronze_table(spark, tables_dir))
+    return I.plan_changed_files(inspected, ledger, present, "real", force=False)
+
+
+def _ingest(spark: SparkSession, tables_dir: str, label: str, force: bool = False):
+    bronze_path, ledger_path = _workspace(spark, tables_dir, label)
+    result = I.ingest(
+        spark, _landed(spark, tables_dir), bronze_path, ledger_path, "real", force, _run_time(spark, tables_dir)
+    )
+    return result, bronze_path, ledger_path
+
+
+def ingest_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze after ingesting the real-mode landed files."""
+    _, bronze_path, _ = _ingest(spark, tables_dir, "ingest")
+    return B.read_bronze(spark, bronze_path)
+
+
+def update_ingest_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger after ingesting the real-mode landed files."""
+    _, _, ledger_path = _ingest(spark, tables_dir, "ledger")
+    return B.read_ledger(spark, ledger_path)
+
+
+def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-file outcome of ingesting the real-mode landed files."""
+    result, _, _ = _ingest(spark, tables_dir, "report")
+    return result.report
+
+
+def force_reload_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze after reloading every real-mode landed file."""
+    _, bronze_path, _ = _ingest(spark, tables_dir, "force", force=True)
+    return B.read_bronze(spark, bronze_path)
+
+
+def switch_ingest_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze after switching it to the real mode."""
+    bronze_path, ledger_path = _workspace(spark, tables_dir, "switch")
+    I.switch_mode(spark, bronze_path, ledger_path, "real")
+    return B.read_bronze(spark, bronze_path)
+
+
+def rerun_no_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report of a second ingest over the same landed files: nothing loads."""
+    result, bronze_path, ledger_path = _ingest(spark, tables_dir, "rerun")
+    later = _run_time(spark, tables_dir) + dt.timedelta(days=1)
+    second = I.ingest(spark, _landed(spark, tables_dir), bronze_path, ledger_path, "real", False, later)
+    return second.report
