@@ -570,3 +570,37 @@ select g.product, g.raw_unit,
        g.n_rows, u.n_units_for_product
 from g join u on g.product is not distinct from u.product""".replace("\n, g as", ", g as", 1),
 )
+
+
+# ---------------------------------------------------------------- checks
+
+PRICE_RANGE_VIOLATIONS_SQL = with_ctes(
+    STAGED_CTE,
+    WINNERS_CTE,
+    VALIDATED_CTE,
+    body="""
+select observation_id, product, observed_on, sale_price from validated
+where sale_price < 0.5 or sale_price > 25""",
+)
+
+NEGATIVE_MARGIN_SHARE_SQL = with_ctes(
+    STAGED_CTE,
+    WINNERS_CTE,
+    VALIDATED_CTE,
+    body="""
+, c as (select count(*) filter (where has_margin) as with_margin,
+               count(*) filter (where has_margin and is_negative_margin) as negative from validated)
+select with_margin, negative, round((negative::double / with_margin::double) * 10000) / 10000 + 0.0 as share
+from c where with_margin > 0 and negative::double / with_margin::double > 0.05""".replace("\n, c as", ", c as", 1),
+)
+
+EXCLUSION_RATE_SQL = with_ctes(
+    STAGED_CTE,
+    WINNERS_CTE,
+    VALIDATED_CTE,
+    body="""
+, c as (select (select count(*) from staged) as staged, (select count(*) from validated) as valid)
+select staged, valid, staged - valid as excluded,
+       round(((staged - valid)::double / staged::double) * 10000) / 10000 + 0.0 as rate
+from c where staged > 0 and (staged - valid)::double / staged::double > 0.05""".replace("\n, c as", ", c as", 1),
+)

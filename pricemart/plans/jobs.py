@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemart import tables as TB
+from pricemart.operators import quality as Q
 from pricemart.plans import ingest as I
+from pricemart.plans import marts as P
 from pricemart.sources import bronze as B
 from pricemart.sources import landing as L
 from pricemart.plans import analytics as A
@@ -381,3 +383,48 @@ def rerun_no_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     later = _run_time(spark, tables_dir) + dt.timedelta(days=1)
     second = I.ingest(spark, _landed(spark, tables_dir), bronze_path, ledger_path, "real", False, later)
     return second.report
+
+
+# ---------------------------------------------------------------- checks and publication
+
+
+def price_range_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price facts outside the plausible fuel price range."""
+    return Q.price_range_violations(M.fact_price(validated(spark, tables_dir)))
+
+
+def negative_margin_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warning row when too many observations sell below purchase price."""
+    return Q.negative_margin_share(validated(spark, tables_dir))
+
+
+def exclusion_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warning row when validation drops too many staged rows."""
+    s = staged(spark, tables_dir)
+    return Q.exclusion_rate(s, M.validate_observations(s))
+
+
+def check_source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age of the newest bronze load, as of the newest landed file."""
+    return Q.check_freshness(TB.read_bronze_table(spark, tables_dir), _run_time(spark, tables_dir))
+
+
+def build_and_check_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check report of a full build over the bronze table; marts are published
+    to a fresh folder when no error-level check fails."""
+    target = TB.scratch_dir(spark, "marts")
+    result = P.build_and_check_marts(
+        spark, TB.read_bronze_table(spark, tables_dir), TB.read_states(spark, tables_dir), target
+    )
+    return result.report
+
+
+def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check report of the scheduled refresh: ingest the real-mode landed
+    files, then build, check and publish from the refreshed bronze."""
+    _, bronze_path, _ = _ingest(spark, tables_dir, "refresh")
+    target = TB.scratch_dir(spark, "refresh-marts")
+    result = P.build_and_check_marts(
+        spark, B.read_bronze(spark, bronze_path), TB.read_states(spark, tables_dir), target
+    )
+    return result.report
