@@ -19,6 +19,8 @@ from pricemart.plans import ingest as I
 from pricemart.plans import marts as P
 from pricemart.sources import bronze as B
 from pricemart.sources import landing as L
+from pricemart.streaming import landed as SL
+from pricemart.streaming import observations as S
 from pricemart.plans import analytics as A
 from pricemart.plans import models as M
 
@@ -428,3 +430,44 @@ def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, B.read_bronze(spark, bronze_path), TB.read_states(spark, tables_dir), target
     )
     return result.report
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _observation_stream(spark: SparkSession, tables_dir: str, label: str) -> S.ObservationStores:
+    """Stream the bronze table, one source file's rows per landing file, into
+    fresh stores, several files per micro-batch."""
+    ws = TB.scratch_dir(spark, label)
+    source = f"{ws}/landing"
+    TB.read_bronze_table(spark, tables_dir).repartition(4, "source_file").write.parquet(source)
+    stores = S.ObservationStores(spark, f"{ws}/stores", TB.read_states(spark, tables_dir))
+    S.run_observation_stream(spark, source, stores, f"{ws}/checkpoint", files_per_batch=1)
+    return stores
+
+
+def stream_validated_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The validated set kept current by the bronze stream."""
+    return _observation_stream(spark, tables_dir, "stream-validated").validated()
+
+
+def stream_weekly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly summary kept current by the bronze stream."""
+    return _observation_stream(spark, tables_dir, "stream-summary").weekly_summary()
+
+
+def stream_station_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current station attributes kept by the bronze stream."""
+    return _observation_stream(spark, tables_dir, "stream-stations").stations()
+
+
+def stream_ingest_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze after streaming the real-mode landed files in landing order."""
+    bronze_path, ledger_path = _workspace(spark, tables_dir, "stream-ingest")
+    I.switch_mode(spark, bronze_path, ledger_path, "real")
+    ws = bronze_path.rsplit("/", 1)[0]
+    source = f"{ws}/landing"
+    _landed(spark, tables_dir).orderBy("landed_at", "file_id").coalesce(1).write.parquet(source)
+    loader = SL.LandedFileLoader(spark, bronze_path, ledger_path, "real")
+    SL.run_landed_stream(spark, source, loader, f"{ws}/checkpoint")
+    return B.read_bronze(spark, bronze_path)
