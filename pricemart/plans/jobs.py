@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pricemart import tables as TB
 from pricemart.operators import quality as Q
+from pricemart.plans import incremental as V
 from pricemart.plans import ingest as I
 from pricemart.plans import marts as P
 from pricemart.sources import bronze as B
@@ -471,3 +472,58 @@ def stream_ingest_landed_files(spark: SparkSession, tables_dir: str) -> DataFram
     loader = SL.LandedFileLoader(spark, bronze_path, ledger_path, "real")
     SL.run_landed_stream(spark, source, loader, f"{ws}/checkpoint")
     return B.read_bronze(spark, bronze_path)
+
+
+# ---------------------------------------------------------------- incremental maintenance
+
+
+def _ingest_with_changes(spark: SparkSession, tables_dir: str, label: str, before):
+    """Ingest into a fresh workspace; `before(bronze_path)` runs first, and the
+    staged rows of changed files before and after the run are returned."""
+    bronze_path, ledger_path = _workspace(spark, tables_dir, label)
+    before(bronze_path)
+    seen: dict = {}
+
+    def capture(plan, other):
+        loads = [r.csv_name for r in plan.where(F.col("action") == "load").select("csv_name").collect()]
+        seen["loads"] = loads
+        changed = set(loads) | set(other)
+        old = M.stage_observations(B.read_bronze(spark, bronze_path).where(F.col("source_file").isin(sorted(changed))))
+        seen["old"] = old.select(*M.OBSERVATION_KEY).checkpoint()
+
+    I.ingest(
+        spark, _landed(spark, tables_dir), bronze_path, ledger_path, "real", False, _run_time(spark, tables_dir), capture
+    )
+    staged_after = M.stage_observations(B.read_bronze(spark, bronze_path))
+    new = staged_after.where(F.col("source_file").isin(seen["loads"])).select(*M.OBSERVATION_KEY)
+    changed_keys = seen["old"].unionByName(new)
+    return bronze_path, staged_after, changed_keys
+
+
+def incremental_fact_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published price fact after merging one ingest's changes into it."""
+    holder: dict = {}
+
+    def publish_first(bronze_path):
+        holder["fact"] = fact_path = bronze_path.rsplit("/", 1)[0] + "/fact"
+        V.publish_fact(M.fact_price(M.validate_observations(M.stage_observations(B.read_bronze(spark, bronze_path)))), fact_path)
+
+    _, staged_after, changed_keys = _ingest_with_changes(spark, tables_dir, "fact-merge", publish_first)
+    ids = V.observation_ids(changed_keys).checkpoint()
+    V.merge_fact(spark, holder["fact"], staged_after, ids)
+    return V.read_fact(spark, holder["fact"])
+
+
+def merge_station_brand_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored brand history after merging one ingest's changes into it."""
+    holder: dict = {}
+
+    def publish_first(bronze_path):
+        holder["history"] = path = bronze_path.rsplit("/", 1)[0] + "/history"
+        valid = M.validate_observations(M.stage_observations(B.read_bronze(spark, bronze_path)))
+        V.publish_history(A.station_brand_history(valid), path)
+
+    _, staged_after, changed_keys = _ingest_with_changes(spark, tables_dir, "history-merge", publish_first)
+    stations_changed = changed_keys.select("tax_id").distinct().checkpoint()
+    V.merge_history(spark, holder["history"], M.validate_observations(staged_after), stations_changed)
+    return V.read_history(spark, holder["history"])
