@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from pricemart.functions import columns as C
 from pricemart.operators.dedup import top_one_per_group
+from pricemart.operators.graph import connected_components
 from pricemart.plans.models import OBSERVATION_KEY, WINNER_ORDER, is_valid
 
 # Brand label the survey uses for stations that fly no brand.
@@ -479,6 +480,28 @@ def brand_runs(daily: DataFrame) -> DataFrame:
     )
 
 
+def station_groups_by_address(stations: DataFrame) -> DataFrame:
+    """Stations that are probably one site: linked through an equal address
+    (postcode digits and street number) or through the same company root in
+    the same state and city, transitively. The group id is its least tax id."""
+    number = F.upper(C.strip(F.col("street_number")))
+    by_address = stations.where(F.col("postcode").isNotNull() & F.col("street_number").isNotNull()).select(
+        F.col("tax_id").alias("node"),
+        F.array(F.lit("address"), F.regexp_replace("postcode", "[^0-9]", ""), number).alias("key"),
+    )
+    by_company = stations.where(F.col("state").isNotNull() & F.col("city").isNotNull()).select(
+        F.col("tax_id").alias("node"),
+        F.array(F.lit("company"), F.substring("tax_id", 1, 8), F.col("state"), F.col("city")).alias("key"),
+    )
+    groups = connected_components(by_address.unionByName(by_company))
+    everyone = stations.select("tax_id").distinct()
+    labelled = everyone.join(groups.withColumnRenamed("node", "tax_id"), "tax_id", "left").select(
+        "tax_id", F.coalesce(F.col("component"), F.col("tax_id")).alias("group_id")
+    )
+    size = F.count(F.lit(1)).over(Window.partitionBy("group_id"))
+    return labelled.withColumn("group_size", size)
+
+
 # ---------------------------------------------------------------- files and observations
 
 

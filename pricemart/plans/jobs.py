@@ -192,6 +192,11 @@ def brand_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.brand_share_by_state(stations(spark, tables_dir))
 
 
+def station_groups_by_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations linked through shared addresses or company sites."""
+    return A.station_groups_by_address(stations(spark, tables_dir))
+
+
 def station_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Survey coverage of each station."""
     return A.station_activity(validated(spark, tables_dir))
