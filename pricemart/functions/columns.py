@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 # Whitespace class used when collapsing runs: space, tab, LF, form feed, CR.
 WHITESPACE_RUN = "[ \t\n\f\r]+"
 
+# The Unicode space separators (general category Zs): space, no-break space,
+# ogham space mark, en quad through hair space (U+2000-U+200A), narrow
+# no-break space, medium mathematical space, ideographic space.
+SPACE_SEPARATORS = "".join(
+    chr(c) for c in [0x0020, 0x00A0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0x205F, 0x3000]
+)
+
 # Written in place of a NULL part when building a surrogate key, so that
 # NULL and the empty string give different keys.
 NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
@@ -30,8 +37,9 @@ def _col(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing Unicode space separators (NBSP included,
-    tabs not), the trim the survey data needs."""
-    return F.regexp_replace(_col(c), r"^\p{Zs}+|\p{Zs}+\z", "")
+    tabs not), the trim the survey data needs. A character-set trim, not a
+    regular expression, so it stays cheap in generated code."""
+    return F.trim(_col(c), F.lit(SPACE_SEPARATORS))
 
 
 def trim_text(c: Column | str) -> Column:

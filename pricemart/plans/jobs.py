@@ -79,8 +79,11 @@ def build_fact_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_weekly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weekly price summary per state and product."""
-    return summary(spark, tables_dir)
+    """Weekly price summary per state and product, written as a table that
+    is replaced in full, and read back."""
+    path = TB.scratch_dir(spark, "weekly-summary")
+    summary(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- analyses
@@ -160,15 +163,22 @@ def weekly_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.weekly_price_trend(summary(spark, tables_dir))
 
 
+def located_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Located facts materialised in the checkpoint directory, for jobs that
+    read them twice (rows and their own group statistics): one scan and one
+    deduplication shuffle instead of two."""
+    return located(spark, tables_dir).checkpoint()
+
+
 def station_price_vs_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each observation against its state's weekly median."""
-    loc = located(spark, tables_dir)
+    loc = located_once(spark, tables_dir)
     return A.station_price_vs_market(loc, M.weekly_summary(loc))
 
 
 def price_outliers_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations beyond the weekly interquartile fences."""
-    loc = located(spark, tables_dir)
+    loc = located_once(spark, tables_dir)
     return A.price_outliers_weekly(loc, M.weekly_summary(loc))
 
 
@@ -289,7 +299,7 @@ def next_week_price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations scored against their station's usual prices."""
-    return A.price_anomaly_model(located(spark, tables_dir))
+    return A.price_anomaly_model(located_once(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- landed files and ingest
