@@ -190,7 +190,10 @@ def latest_summary_weeks(summary: DataFrame, n: int = 10) -> DataFrame:
 
 
 def state_price_ranking_latest_week(summary: DataFrame) -> DataFrame:
-    """States ranked by median price per product in the summary's latest week."""
+    """States ranked by median price per product in the summary's latest week.
+    The summary (small: weeks x states x products) is materialised once for
+    the latest-week lookup and the ranking."""
+    summary = summary.checkpoint()
     latest = summary.select(F.max("week")).scalar()
     week = summary.where(F.col("week") == latest)
     w = Window.partitionBy("product").orderBy(F.col("median_price").asc(), F.col("state").asc())
@@ -200,7 +203,9 @@ def state_price_ranking_latest_week(summary: DataFrame) -> DataFrame:
 
 
 def cheapest_stations_latest_week(located: DataFrame, n: int = 3) -> DataFrame:
-    """The n cheapest stations per city and product in the latest surveyed week."""
+    """The n cheapest stations per city and product in the latest surveyed
+    week. `located` is read twice (latest date, then that week's rows), so
+    pass a materialised frame."""
     latest = C.week_start(located.select(F.max("observed_on")).scalar())
     per_station = (
         located.where(F.col("week") == latest)
@@ -419,9 +424,13 @@ def station_activity(validated: DataFrame) -> DataFrame:
 
 
 def stale_stations(validated: DataFrame, days: int = 28) -> DataFrame:
-    """Stations whose last visit is more than `days` before the newest observation."""
-    as_of = validated.select(F.max("observed_on")).scalar()
-    last = validated.groupBy("tax_id").agg(F.max("observed_on").alias("last_observed_on"))
+    """Stations whose last visit is more than `days` before the newest observation.
+
+    The per-station last visits (one row per station) are materialised once;
+    the newest observation overall is their maximum.
+    """
+    last = validated.groupBy("tax_id").agg(F.max("observed_on").alias("last_observed_on")).checkpoint()
+    as_of = last.select(F.max("last_observed_on")).scalar()
     since = F.datediff(as_of, F.col("last_observed_on")).cast("bigint")
     return last.withColumn("days_since", since).where(F.col("days_since") > days)
 

@@ -145,7 +145,7 @@ def state_price_ranking_latest_week(spark: SparkSession, tables_dir: str) -> Dat
 
 def cheapest_stations_latest_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three cheapest stations per city and product in the latest week."""
-    return A.cheapest_stations_latest_week(located(spark, tables_dir))
+    return A.cheapest_stations_latest_week(located_once(spark, tables_dir))
 
 
 def price_dispersion_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
