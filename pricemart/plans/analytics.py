@@ -596,24 +596,29 @@ def price_corrections(staged: DataFrame) -> DataFrame:
     """Keys re-published by several files with different prices, and the price
     that finally wins validation.
 
-    The winner is picked in the same aggregation, with the winner order as a
-    struct compared field by field (NULL lowest), so no join back to the
-    validated layer is needed.
+    "Two or more distinct values" is "min differs from max", so one plain
+    aggregation over all staged rows finds the candidate keys and their
+    winner (the winner order as a struct compared field by field, NULL
+    lowest); exact distinct counts are then taken over candidate keys only.
     """
     order = F.struct(*[F.col(c) for c in WINNER_ORDER])
-    g = (
-        staged.where(_complete_key())
-        .withColumn("__valid", is_valid(staged))
+    rows = staged.where(_complete_key()).withColumn("__valid", is_valid(staged))
+    per_key = rows.groupBy(*OBSERVATION_KEY).agg(
+        F.min("source_file").alias("__first_file"),
+        F.max("source_file").alias("__last_file"),
+        F.min("sale_price").alias("min_price"),
+        F.max("sale_price").alias("max_price"),
+        F.max_by(F.struct("sale_price", "__valid"), order).alias("__winner"),
+    )
+    candidates = per_key.where(
+        (F.col("__first_file") != F.col("__last_file")) & (F.col("min_price") != F.col("max_price"))
+    ).checkpoint()
+    counts = (
+        rows.join(candidates.select(*OBSERVATION_KEY), OBSERVATION_KEY, "left_semi")
         .groupBy(*OBSERVATION_KEY)
-        .agg(
-            F.countDistinct("source_file").alias("n_files"),
-            F.countDistinct("sale_price").alias("n_prices"),
-            F.min("sale_price").alias("min_price"),
-            F.max("sale_price").alias("max_price"),
-            F.max_by(F.struct("sale_price", "__valid"), order).alias("__winner"),
-        )
+        .agg(F.countDistinct("source_file").alias("n_files"), F.countDistinct("sale_price").alias("n_prices"))
     )
-    return g.where((F.col("n_files") >= 2) & (F.col("n_prices") >= 2)).select(
+    return candidates.join(counts, OBSERVATION_KEY).select(
         *OBSERVATION_KEY,
         "n_files",
         "n_prices",
