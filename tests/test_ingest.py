@@ -128,3 +128,32 @@ def test_missing_output_reloads(spark, store):
         "overwrite").parquet(ledger)
     r = I.ingest(spark, _landed(spark, [("real", "gone.csv", data)]), bronze, ledger, "real", False, T0)
     assert [(x.reason, x.rows_written) for x in r.report.collect()] == [("missing_output", 1)]
+
+
+def test_stream_loads_last_changed_version_in_landing_order(spark, store):
+    from pricemart.streaming import landed as SL
+
+    bronze, ledger = store
+    v1 = _csv(HEADER, [LINE_A])
+    v2 = _csv(HEADER, [LINE_A, LINE_B])
+    spark.createDataFrame([("real", "roll.csv", hashlib.sha256(v1).hexdigest())], LEDGER_SCHEMA).write.mode(
+        "overwrite").parquet(ledger)
+    landed = _landed(spark, [("real", "roll.csv", v1), ("real", "roll.csv", v2), ("real", "roll.csv", v2),
+                             ("real", "other.csv", v1)])
+    root = tempfile.mkdtemp(prefix="pricemart-landed-stream-")
+    landed.orderBy("landed_at").coalesce(1).write.parquet(f"{root}/in/part=1")
+    loader = SL.LandedFileLoader(spark, bronze, ledger, "real")
+    SL.run_landed_stream(spark, f"{root}/in/*", loader, f"{root}/ckpt")
+    roll = B.read_bronze(spark, bronze).where("source_file = 'roll.csv'")
+    assert roll.count() == 2
+    assert {r.ingested_at for r in roll.select("ingested_at").distinct().collect()} == {T0 + dt.timedelta(minutes=1)}
+    entries = {r.source_file: r.sha256 for r in B.read_ledger(spark, ledger).collect()}
+    assert entries == {"roll.csv": hashlib.sha256(v2).hexdigest(), "other.csv": hashlib.sha256(v1).hexdigest()}
+
+    # A later batch bringing the first bytes back replaces the rows again.
+    again = _landed(spark, [("real", "roll.csv", v1)]).withColumn("landed_at", F.lit(T0 + dt.timedelta(hours=1)))
+    again.write.parquet(f"{root}/in/part=2")
+    SL.run_landed_stream(spark, f"{root}/in/*", loader, f"{root}/ckpt")
+    roll = B.read_bronze(spark, bronze).where("source_file = 'roll.csv'")
+    assert roll.count() == 1
+    assert roll.first().ingested_at == T0 + dt.timedelta(hours=1)
