@@ -113,6 +113,12 @@ def month_start(c: Column | str) -> Column:
     return F.trunc(_col(c), "month")
 
 
+def timestamp_ntz_literal(value) -> Column:
+    """A wall-clock timestamp literal without time zone. Built from text so
+    neither the Python process's nor the session's zone can shift it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def round_half_away(x: Column, digits: int) -> Column:
     """Round a double half away from zero at `digits` decimals.
 

@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricemart.functions.columns import round_half_away
+from pricemart.functions.columns import round_half_away, timestamp_ntz_literal
 
 ERROR = "error"
 WARN = "warn"
@@ -116,7 +116,7 @@ def check_freshness(
 ) -> DataFrame:
     """Age of the newest load against warn and error thresholds."""
     newest = bronze.agg(F.max("ingested_at").alias("newest_ingested_at"))
-    age = F.timestamp_diff("SECOND", F.col("newest_ingested_at"), F.lit(now).cast("timestamp_ntz"))
+    age = F.timestamp_diff("SECOND", F.col("newest_ingested_at"), timestamp_ntz_literal(now))
     status = (
         F.when(F.col("age_seconds") > error_days * 86400, "error")
         .when(F.col("age_seconds") > warn_days * 86400, "warn")
