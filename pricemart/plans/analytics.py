@@ -319,6 +319,69 @@ def price_outliers_weekly(located: DataFrame, summary: DataFrame, k: float = 1.5
     )
 
 
+def chain_price_vs_market(located: DataFrame, summary: DataFrame, min_stations: int = 1) -> DataFrame:
+    """Each company's weekly median against its state's market median.
+
+    A company is a tax-id root (its first 8 characters); raise `min_stations`
+    to keep only chains with that many stations among the located facts. Per (week, state,
+    product, chain): rows, stations, the chain's exact truncated median, the
+    market median of the weekly summary, and the premium exact and relative.
+    """
+    root = F.substring("tax_id", 1, 8)
+    facts = located.withColumn("company_root", root)
+    chains = (
+        facts.groupBy("company_root")
+        .agg(F.countDistinct("tax_id").alias("__n"))
+        .where(F.col("__n") >= min_stations)
+        .select("company_root")
+    )
+    g = (
+        facts.join(chains, "company_root", "left_semi")
+        .groupBy("week", "state", "product", "company_root")
+        .agg(
+            F.count(F.lit(1)).alias("n_observations"),
+            F.countDistinct("tax_id").alias("n_stations"),
+            C.truncated_median(F.col("sale_price")).alias("chain_median"),
+        )
+    )
+    s = summary.select("week", "state", "product", F.col("median_price").alias("market_median"))
+    j = g.join(s, _same(g, s, ["week", "state", "product"]), "inner").select(g["*"], "market_median")
+    premium = (F.col("chain_median") - F.col("market_median")).cast("decimal(11,3)")
+    return j.select(
+        "week",
+        "state",
+        "product",
+        "company_root",
+        "n_observations",
+        "n_stations",
+        "chain_median",
+        "market_median",
+        premium.alias("premium"),
+        C.ratio(premium, F.col("market_median"), 4).alias("rel_premium"),
+    )
+
+
+def inspection_priority_by_city(located: DataFrame, summary: DataFrame, k: float = 1.5) -> DataFrame:
+    """Cities ranked per week and product by the share of their observations
+    priced above the upper interquartile fence of their state's week.
+
+    Only cities with at least one such observation appear; rank 1 is the
+    highest share, ties by more flagged observations, then state and city.
+    """
+    j = _with_summary(located, summary, ["p25_price", "p75_price"])
+    fence = F.col("p75_price") + F.lit(Decimal(str(k))) * (F.col("p75_price") - F.col("p25_price"))
+    g = j.groupBy("week", "state", "city", "product").agg(
+        F.count(F.lit(1)).alias("n_observations"), F.count_if(F.col("sale_price") > fence).alias("n_high")
+    )
+    g = g.where(F.col("n_high") > 0).withColumn("high_share", (F.col("n_high") / F.col("n_observations")).cast("double"))
+    w = Window.partitionBy("week", "product").orderBy(
+        F.col("high_share").desc(), F.col("n_high").desc(), F.col("state").asc(), F.col("city").asc()
+    )
+    return g.withColumn("rank", F.row_number().over(w).cast("bigint")).select(
+        "week", "product", "rank", "state", "city", "n_observations", "n_high", "high_share"
+    )
+
+
 def brand_price_premium(located: DataFrame) -> DataFrame:
     """Median price of each brand against unbranded stations in the same
     state, week and product."""

@@ -604,3 +604,41 @@ select staged, valid, staged - valid as excluded,
        round(((staged - valid)::double / staged::double) * 10000) / 10000 + 0.0 as rate
 from c where staged > 0 and (staged - valid)::double / staged::double > 0.05""".replace("\n, c as", ", c as", 1),
 )
+
+
+# ---------------------------------------------------------------- market comparisons
+
+CHAIN_PRICE_VS_MARKET_SQL = with_ctes(
+    *_WITH_SUMMARY,
+    body=f"""
+, c as (select substr(tax_id, 1, 8) as company_root from located group by 1 having count(distinct tax_id) >= 1),
+g as (
+  select week, state, product, substr(tax_id, 1, 8) as company_root, count(*) as n_observations,
+         count(distinct tax_id) as n_stations, {_q('sale_price', 0.5)} as chain_median
+  from located where substr(tax_id, 1, 8) in (select company_root from c)
+  group by 1, 2, 3, 4)
+select g.week, g.state, g.product, g.company_root, g.n_observations, g.n_stations, g.chain_median,
+       s.median_price as market_median, (g.chain_median - s.median_price)::decimal(11,3) as premium,
+       case when s.median_price > 0 then
+         round(((g.chain_median - s.median_price)::double / s.median_price::double) * 10000) / 10000 + 0.0 end
+         as rel_premium
+from g join summary s on g.week = s.week and g.state = s.state and g.product is not distinct from s.product""".replace(
+        "\n, c as", ", c as", 1
+    ),
+)
+
+INSPECTION_PRIORITY_BY_CITY_SQL = with_ctes(
+    *_WITH_SUMMARY,
+    body="""
+, g as (
+  select l.week, l.state, l.city, l.product, count(*) as n_observations,
+         count(*) filter (where l.sale_price > s.p75_price + 1.5 * (s.p75_price - s.p25_price)) as n_high
+  from located l join summary s
+    on l.week = s.week and l.state = s.state and l.product is not distinct from s.product
+  group by 1, 2, 3, 4)
+select week, product,
+       row_number() over (partition by week, product
+                          order by n_high::double / n_observations desc, n_high desc, state, city) as rank,
+       state, city, n_observations, n_high, n_high::double / n_observations as high_share
+from g where n_high > 0""".replace("\n, g as", ", g as", 1),
+)

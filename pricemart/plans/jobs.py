@@ -182,6 +182,18 @@ def price_outliers_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.price_outliers_weekly(loc, M.weekly_summary(loc))
 
 
+def chain_price_vs_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station chains' weekly medians against their state's market."""
+    loc = located_once(spark, tables_dir)
+    return A.chain_price_vs_market(loc, M.weekly_summary(loc))
+
+
+def inspection_priority_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities ranked by their share of prices above the weekly upper fence."""
+    loc = located_once(spark, tables_dir)
+    return A.inspection_priority_by_city(loc, M.weekly_summary(loc))
+
+
 def brand_price_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Brand medians against unbranded stations."""
     return A.brand_price_premium(located(spark, tables_dir))
