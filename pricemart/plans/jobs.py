@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 
 from pricemart import tables as TB
 from pricemart.operators import quality as Q
+from pricemart.plans import analytics as A
 from pricemart.plans import incremental as V
 from pricemart.plans import ingest as I
 from pricemart.plans import marts as P
+from pricemart.plans import models as M
 from pricemart.sources import bronze as B
 from pricemart.sources import landing as L
 from pricemart.streaming import landed as SL
 from pricemart.streaming import observations as S
-from pricemart.plans import analytics as A
-from pricemart.plans import models as M
 
 
 # ---------------------------------------------------------------- layers
@@ -464,13 +464,13 @@ def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _observation_stream(spark: SparkSession, tables_dir: str, label: str) -> S.ObservationStores:
-    """Stream the bronze table, one source file's rows per landing file, into
-    fresh stores, several files per micro-batch."""
+    """Stream the bronze table, laid out as four landing files grouped by
+    source file, into fresh stores, two landing files per micro-batch."""
     ws = TB.scratch_dir(spark, label)
     source = f"{ws}/landing"
     TB.read_bronze_table(spark, tables_dir).repartition(4, "source_file").write.parquet(source)
     stores = S.ObservationStores(spark, f"{ws}/stores", TB.read_states(spark, tables_dir))
-    S.run_observation_stream(spark, source, stores, f"{ws}/checkpoint", files_per_batch=1)
+    S.run_observation_stream(spark, source, stores, f"{ws}/checkpoint", files_per_batch=2)
     return stores
 
 

@@ -157,3 +157,11 @@ def test_stream_loads_last_changed_version_in_landing_order(spark, store):
     roll = B.read_bronze(spark, bronze).where("source_file = 'roll.csv'")
     assert roll.count() == 1
     assert roll.first().ingested_at == T0 + dt.timedelta(hours=1)
+
+
+def test_missing_ledger_reloads_everything(spark, store):
+    bronze, _ = store
+    missing = tempfile.mkdtemp(prefix="pricemart-no-ledger-") + "/ledger"
+    r = I.ingest(spark, _landed(spark, [("real", "old.csv", _csv(HEADER, [LINE_B]))]), bronze, missing, "real", False, T0)
+    assert [(x.reason, x.rows_written) for x in r.report.collect()] == [("new", 1)]
+    assert B.read_ledger(spark, missing).count() == 1
