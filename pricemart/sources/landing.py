@@ -185,13 +185,14 @@ def header_check(inspected: DataFrame) -> DataFrame:
     )
 
 
-def parse_rows(extracted: DataFrame, width: int | None = None) -> DataFrame:
+def parse_rows(extracted: DataFrame, width: int | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per CSV data line of every extracted file, fields bound by
     header name, absent columns and empty fields NULL, text kept verbatim.
 
     Lines end at LF or CR LF; blank lines carry no data. Each file's lines are
     split and parsed within the task that holds the file; `width` is the
     number of fields parsed per line (by default the widest header needed).
+    File-level columns named in `carry` are repeated on every row.
     """
     files = extracted.where(F.col("csv").isNotNull())
     enc = encoding_of(F.col("csv"))
@@ -206,6 +207,7 @@ def parse_rows(extracted: DataFrame, width: int | None = None) -> DataFrame:
     lines = files.select(
         "file_id",
         "csv_name",
+        *carry,
         *[f"__pos_{c}" for _, c in KNOWN_HEADERS],
         F.posexplode(F.split(decode_text(F.col("csv"), F.col("__enc")), "\n")).alias("__line_no", "__line"),
     )
@@ -217,4 +219,4 @@ def parse_rows(extracted: DataFrame, width: int | None = None) -> DataFrame:
     values = [
         F.when(F.col(f"__pos_{c}") > 0, F.get(fields, F.col(f"__pos_{c}") - 1)).alias(c) for _, c in KNOWN_HEADERS
     ]
-    return parsed.select("file_id", "csv_name", *values)
+    return parsed.select("file_id", "csv_name", *values, *carry)
