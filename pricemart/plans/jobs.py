@@ -183,7 +183,7 @@ def price_outliers_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def chain_price_vs_market(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Station chains' weekly medians against their state's market."""
+    """Each company's (tax-id root) weekly median against its state's market median."""
     loc = located_once(spark, tables_dir)
     return A.chain_price_vs_market(loc, M.weekly_summary(loc))
 
