@@ -642,3 +642,19 @@ select week, product,
        state, city, n_observations, n_high, n_high::double / n_observations as high_share
 from g where n_high > 0""".replace("\n, g as", ", g as", 1),
 )
+
+
+# ---------------------------------------------------------------- bronze housekeeping
+
+SWITCH_INGEST_MODE_SQL = """
+select * from fuel_obs
+where source_file not in (select source_file from ingest_ledger where mode <> 'real')"""
+
+CHECK_SOURCE_FRESHNESS_SQL = """
+with t as (select (select max(ingested_at) from fuel_obs) as newest_ingested_at,
+                  (select max(landed_at) from landed_files) as now)
+select newest_ingested_at, date_diff('second', newest_ingested_at, now) as age_seconds,
+       case when date_diff('second', newest_ingested_at, now) > 120 * 86400 then 'error'
+            when date_diff('second', newest_ingested_at, now) > 45 * 86400 then 'warn'
+            else 'pass' end as status
+from t"""
