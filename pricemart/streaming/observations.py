@@ -10,7 +10,8 @@ stores under one folder:
   partitioned by week so a batch rewrites only the weeks it touches;
 - `summary/`: weekly groups (without the week-on-week change, which is
   derived on read because it links neighbouring weeks);
-- `stations/`: latest attributes per station.
+- `stations/`: latest attributes per station, refreshed from the rewritten
+  weeks (see `_refresh_stations`).
 
 The merge is "top one per key over stored rows plus batch rows", which is
 idempotent, so a batch replayed after a restart changes nothing; progress
@@ -103,7 +104,7 @@ class ObservationStores:
             .parquet(self.winners_path)
         )
         self._refresh_summary(merged)
-        self._refresh_stations(fresh.select("tax_id").distinct())
+        self._refresh_stations(merged)
 
     def _refresh_summary(self, touched_winners: DataFrame) -> None:
         """Recompute the summary groups of the touched weeks from the stored
@@ -117,15 +118,62 @@ class ObservationStores:
             groups = kept.unionByName(groups)
         groups.checkpoint().write.mode("overwrite").parquet(self.summary_path)
 
-    def _refresh_stations(self, touched: DataFrame) -> None:
-        """Recompute the latest attributes of stations touched by the batch
-        from all their stored valid rows."""
-        rows = self.validated().join(touched, "tax_id", "left_semi")
-        latest = M.dim_station(rows)
-        if _exists(self.spark, self.stations_path):
-            kept = self.stations().join(touched, "tax_id", "left_anti")
-            latest = kept.unionByName(latest)
-        latest.checkpoint().write.mode("overwrite").parquet(self.stations_path)
+    def _refresh_stations(self, merged: DataFrame) -> None:
+        """Bring the latest attributes of the stations touched by the batch up
+        to date, reading only the rewritten weeks in the common case.
+
+        `merged` holds every current winner of the weeks the batch touched, so
+        the touched stations are those with a row in it. For each of them:
+
+        - no stored row: the best valid row of the touched weeks;
+        - stored latest row in an untouched week: the later of that row and
+          the best row of the touched weeks (different weeks never tie);
+        - stored latest row in a touched week: the best row of the touched
+          weeks if it is at least as late; otherwise the latest row was
+          corrected away and only then are the station's stored winners read.
+        """
+        new_best = M.dim_station(merged.where(M.is_valid(merged)))
+        cols = new_best.columns
+        if not _exists(self.spark, self.stations_path):
+            new_best.checkpoint().write.mode("overwrite").parquet(self.stations_path)
+            return
+        touched = merged.select("tax_id").distinct()
+        weeks = merged.select(F.col("week").alias("__week")).distinct().withColumn("__touched", F.lit(True))
+        stored = self.stations()
+        mine = stored.join(touched, "tax_id", "left_semi")
+        mine = mine.join(weeks, C.week_start("last_observed_on") == F.col("__week"), "left").select(
+            *cols, F.coalesce(F.col("__touched"), F.lit(False)).alias("__latest_touched")
+        )
+
+        untouched = mine.where(~F.col("__latest_touched")).select(*cols)
+        later_of_two = dedup_latest(
+            untouched.unionByName(new_best.join(untouched.select("tax_id"), "tax_id", "left_semi")),
+            ["tax_id"],
+            ["last_observed_on"],
+        )
+
+        was_touched = mine.where(F.col("__latest_touched")).select(
+            "tax_id", F.col("last_observed_on").alias("__stored_on")
+        )
+        candidates = was_touched.join(new_best, "tax_id", "left")
+        still_latest = candidates.where(F.col("last_observed_on") >= F.col("__stored_on")).select(*cols)
+        lost = (
+            candidates.where(F.col("last_observed_on").isNull() | (F.col("last_observed_on") < F.col("__stored_on")))
+            .select("tax_id")
+            .checkpoint()
+        )
+        parts = [
+            stored.join(touched, "tax_id", "left_anti").select(*cols),
+            new_best.join(mine.select("tax_id"), "tax_id", "left_anti"),
+            later_of_two.select(*cols),
+            still_latest,
+        ]
+        if not lost.isEmpty():
+            parts.append(M.dim_station(self.validated().join(lost, "tax_id", "left_semi")).select(*cols))
+        result = parts[0]
+        for part in parts[1:]:
+            result = result.unionByName(part)
+        result.checkpoint().write.mode("overwrite").parquet(self.stations_path)
 
 
 def run_observation_stream(

@@ -33,3 +33,33 @@ def test_stream_restart_matches_batch(spark, sf_small):
     stations = M.dim_station(valid)
     assert normalise(map(tuple, stores.stations().select(*stations.columns).collect())) == normalise(
         map(tuple, stations.collect()))
+
+
+def test_station_falls_back_when_its_latest_row_is_corrected_away(spark):
+    import datetime as dt
+
+    from pricemart.tables import BRONZE_SCHEMA
+
+    def row(date, price, file, loaded, name):
+        return ("SE", "SP", "CITY", name, "11111111000111", "Rua", "1", None, "B", "01000-000", "GNV", date, price,
+                None, "R$/m³", "ALFA", file, loaded)
+
+    t1, t2, t3 = dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1)
+    root = tempfile.mkdtemp(prefix="pricemart-stream-fallback-")
+    states = spark.createDataFrame([("SP", "São Paulo", "Sudeste")], "state string, state_name string, region string")
+    stores = S.ObservationStores(spark, f"{root}/stores", states)
+    batches = [
+        [row("02/01/2024", "5,0", "a.csv", t1, "OLD NAME"), row("20/01/2024", "5,1", "a.csv", t1, "NEW NAME")],
+        # A newer file withdraws the 20 January price: that observation becomes invalid.
+        [row("20/01/2024", "0", "b.csv", t2, "NEW NAME")],
+        # An older visit arriving late changes nothing about the latest row.
+        [row("01/01/2024", "4,9", "c.csv", t3, "OLDEST NAME")],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, BRONZE_SCHEMA).write.parquet(f"{root}/in/part={i}")
+        S.run_observation_stream(spark, f"{root}/in/*", stores, f"{root}/ckpt")
+    got = stores.stations().collect()
+    assert [(r.station_name, r.last_observed_on) for r in got] == [("OLD NAME", dt.date(2024, 1, 2))]
+    everything = spark.read.parquet(f"{root}/in/*").select(*BRONZE_SCHEMA.fieldNames())
+    want = M.dim_station(M.validate_observations(M.stage_observations(everything))).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
