@@ -165,3 +165,11 @@ def test_missing_ledger_reloads_everything(spark, store):
     r = I.ingest(spark, _landed(spark, [("real", "old.csv", _csv(HEADER, [LINE_B]))]), bronze, missing, "real", False, T0)
     assert [(x.reason, x.rows_written) for x in r.report.collect()] == [("new", 1)]
     assert B.read_ledger(spark, missing).count() == 1
+
+
+def test_first_ingest_into_a_new_store(spark):
+    root = tempfile.mkdtemp(prefix="pricemart-new-store-")
+    landed = _landed(spark, [("real", "a.csv", _csv(HEADER, [LINE_A, LINE_B]))])
+    r = I.ingest(spark, landed, f"{root}/bronze", f"{root}/ledger", "real", False, T0)
+    assert [(x.reason, x.rows_written) for x in r.report.collect()] == [("new", 2)]
+    assert B.read_bronze(spark, f"{root}/bronze").count() == 2
