@@ -475,13 +475,17 @@ def brand_share_by_state(stations: DataFrame) -> DataFrame:
 
 
 def station_activity(validated: DataFrame) -> DataFrame:
-    """First and last visit, distinct days, weeks and products per station."""
+    """First and last visit, distinct days, weeks and products per station.
+
+    Distinct days, weeks and products are sets bounded by the calendar and the
+    product list, so one hash aggregation counts them without expanding rows.
+    """
     return validated.groupBy("tax_id").agg(
         F.min("observed_on").alias("first_observed_on"),
         F.max("observed_on").alias("last_observed_on"),
-        F.countDistinct("observed_on").alias("n_days"),
-        F.countDistinct(C.week_start("observed_on")).alias("n_weeks"),
-        F.countDistinct("product").alias("n_products"),
+        F.size(F.collect_set("observed_on")).cast("bigint").alias("n_days"),
+        F.size(F.collect_set(C.week_start("observed_on"))).cast("bigint").alias("n_weeks"),
+        F.size(F.collect_set("product")).cast("bigint").alias("n_products"),
         F.count(F.lit(1)).alias("n_observations"),
     )
 
@@ -500,11 +504,12 @@ def stale_stations(validated: DataFrame, days: int = 28) -> DataFrame:
 
 def station_groups_by_company(validated: DataFrame) -> DataFrame:
     """Branches grouped by the company root of the tax id, with their reach."""
+    located = F.when(F.col("state").isNotNull() & F.col("city").isNotNull(), F.struct("state", "city"))
     return validated.withColumn("company_root", F.substring("tax_id", 1, 8)).groupBy("company_root").agg(
-        F.countDistinct("tax_id").alias("n_stations"),
-        F.countDistinct("state").alias("n_states"),
-        F.countDistinct("state", "city").alias("n_locations"),
-        F.countDistinct("brand").alias("n_brands"),
+        F.size(F.collect_set("tax_id")).cast("bigint").alias("n_stations"),
+        F.size(F.collect_set("state")).cast("bigint").alias("n_states"),
+        F.size(F.collect_set(located)).cast("bigint").alias("n_locations"),
+        F.size(F.collect_set("brand")).cast("bigint").alias("n_brands"),
         F.count(F.lit(1)).alias("n_observations"),
     )
 
@@ -659,29 +664,26 @@ def price_corrections(staged: DataFrame) -> DataFrame:
     """Keys re-published by several files with different prices, and the price
     that finally wins validation.
 
-    "Two or more distinct values" is "min differs from max", so one plain
-    aggregation over all staged rows finds the candidate keys and their
-    winner (the winner order as a struct compared field by field, NULL
-    lowest); exact distinct counts are then taken over candidate keys only.
+    One aggregation per key: the distinct files and prices are small sets
+    (bounded by the files that carry a key and by the price grid), so their
+    sizes replace distinct counts without expanding the rows; the winner is
+    picked in the same pass, with the winner order as a struct compared field
+    by field (NULL lowest).
     """
     order = F.struct(*[F.col(c) for c in WINNER_ORDER])
-    rows = staged.where(_complete_key()).withColumn("__valid", is_valid(staged))
-    per_key = rows.groupBy(*OBSERVATION_KEY).agg(
-        F.min("source_file").alias("__first_file"),
-        F.max("source_file").alias("__last_file"),
-        F.min("sale_price").alias("min_price"),
-        F.max("sale_price").alias("max_price"),
-        F.max_by(F.struct("sale_price", "__valid"), order).alias("__winner"),
-    )
-    candidates = per_key.where(
-        (F.col("__first_file") != F.col("__last_file")) & (F.col("min_price") != F.col("max_price"))
-    ).checkpoint()
-    counts = (
-        rows.join(candidates.select(*OBSERVATION_KEY), OBSERVATION_KEY, "left_semi")
+    per_key = (
+        staged.where(_complete_key())
+        .withColumn("__valid", is_valid(staged))
         .groupBy(*OBSERVATION_KEY)
-        .agg(F.countDistinct("source_file").alias("n_files"), F.countDistinct("sale_price").alias("n_prices"))
+        .agg(
+            F.size(F.collect_set("source_file")).cast("bigint").alias("n_files"),
+            F.size(F.collect_set("sale_price")).cast("bigint").alias("n_prices"),
+            F.min("sale_price").alias("min_price"),
+            F.max("sale_price").alias("max_price"),
+            F.max_by(F.struct("sale_price", "__valid"), order).alias("__winner"),
+        )
     )
-    return candidates.join(counts, OBSERVATION_KEY).select(
+    return per_key.where((F.col("n_files") >= 2) & (F.col("n_prices") >= 2)).select(
         *OBSERVATION_KEY,
         "n_files",
         "n_prices",
