@@ -21,6 +21,7 @@ def _row(file, state, city, tax, product, date, sale, purchase, unit, brand, reg
             purchase, unit, brand, file, loaded)
 
 
+# Invented survey rows for the test: two files, duplicates, a correction, bad values.
 ROWS = [
     _row("a.csv", "SP", "SÃO PAULO", "11111111000111", "GASOLINA", "01/01/2024", "5,50", None, "R$/litro", "ALFA"),
     _row("a.csv", "SP", " são   paulo ", " 22222222000122 ", "gasolina", "07/01/2024", "5,102", "5,20", "R$/litro", "beta"),

@@ -19,6 +19,7 @@ def test_components_are_transitive(spark):
 def test_station_groups_link_addresses_and_sites(spark):
     cols = "tax_id string, station_name string, street string, street_number string, district string, " \
            "postcode string, city string, state string, current_brand string, last_observed_on date"
+    # Invented stations for the test.
     rows = [
         ("11111111000101", None, None, " 10 ", None, "01000-000", "A", "SP", None, None),
         ("22222222000102", None, None, "10", None, "01000000", "B", "SP", None, None),

@@ -54,6 +54,7 @@ def _landed(spark, files):
 def store(spark):
     root = tempfile.mkdtemp(prefix="pricemart-ingest-test-")
     bronze, ledger = f"{root}/bronze", f"{root}/ledger"
+    # Invented bronze rows for the test; "amostra.csv" is recorded as a sample file.
     old = [("SE", "SP", "X", "P", "1", None, None, None, None, None, "GNV", "01/01/2024", "1,0", None, "u", "b",
             "old.csv", dt.datetime(2024, 1, 1)),
            ("SE", "SP", "X", "P", "1", None, None, None, None, None, "GNV", "01/01/2024", "1,0", None, "u", "b",

@@ -44,6 +44,7 @@ def test_station_falls_back_when_its_latest_row_is_corrected_away(spark):
         return ("SE", "SP", "CITY", name, "11111111000111", "Rua", "1", None, "B", "01000-000", "GNV", date, price,
                 None, "R$/m³", "ALFA", file, loaded)
 
+    # Invented visits of one station for the test.
     t1, t2, t3 = dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1)
     root = tempfile.mkdtemp(prefix="pricemart-stream-fallback-")
     states = spark.createDataFrame([("SP", "São Paulo", "Sudeste")], "state string, state_name string, region string")
