@@ -114,3 +114,26 @@ def test_result_independent_of_partitioning(spark, layers):
     a = M.validate_observations(M.stage_observations(bronze.repartition(7))).collect()
     b = M.validate_observations(M.stage_observations(bronze.coalesce(1))).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b)) == sorted(map(tuple, valid.collect()))
+
+
+def test_error_blocks_publication_and_keeps_earlier_marts(spark):
+    import tempfile
+
+    from pricemart.plans import marts as P
+
+    states = spark.createDataFrame([("SP", "São Paulo", "Sudeste"), ("RJ", "Rio de Janeiro", "Sudeste")],
+                                   "state string, state_name string, region string")
+    target = tempfile.mkdtemp(prefix="pricemart-marts-test-")
+    good = P.build_and_check_marts(spark, spark.createDataFrame(ROWS, BRONZE_SCHEMA), states, target)
+    assert good.published
+    before = spark.read.parquet(f"{target}/fact_price").count()
+    # Made-up injected price far outside the plausible range.
+    bad_rows = ROWS + [_row("b.csv", "SP", "SÃO PAULO", "44444444000144", "GASOLINA", "20/01/2024", "99,000", None,
+                            "R$ / litro", "ALFA")]
+    bad = P.build_and_check_marts(spark, spark.createDataFrame(bad_rows, BRONZE_SCHEMA), states, target)
+    assert not bad.published
+    report = {(r.model, r.check): (r.failures, r.status) for r in bad.report.collect()}
+    assert report[("fact_price", "price_range")] == (1, "error")
+    assert report[("staged", "exclusion_rate")][1] == "warn"
+    assert len(report) == 29
+    assert spark.read.parquet(f"{target}/fact_price").count() == before
