@@ -108,6 +108,39 @@ def weekly_summary_rollup(located: DataFrame) -> DataFrame:
     return g.select("week", "product", level.alias("level"), "region", "state", "n_observations", "median_price")
 
 
+def regional_price_gap(located: DataFrame) -> DataFrame:
+    """Per week and product, the most and least expensive region by exact
+    truncated median and the gap between them (weeks with two or more regions).
+    Ties go to the region name first in code-point order."""
+    g = located.where(F.col("region").isNotNull()).groupBy("week", "product", "region").agg(
+        C.truncated_median(F.col("sale_price")).alias("median")
+    )
+    by_week = Window.partitionBy("week", "product")
+    ranked = (
+        g.withColumn("__top", F.row_number().over(by_week.orderBy(F.col("median").desc(), F.col("region").asc())))
+        .withColumn("__bottom", F.row_number().over(by_week.orderBy(F.col("median").asc(), F.col("region").asc())))
+        .withColumn("n_regions", F.count(F.lit(1)).over(by_week))
+    )
+    out = ranked.where((F.col("n_regions") >= 2) & ((F.col("__top") == 1) | (F.col("__bottom") == 1))).groupBy(
+        "week", "product", "n_regions"
+    ).agg(
+        F.max(F.when(F.col("__top") == 1, F.col("region"))).alias("top_region"),
+        F.max(F.when(F.col("__top") == 1, F.col("median"))).alias("top_median"),
+        F.max(F.when(F.col("__bottom") == 1, F.col("region"))).alias("bottom_region"),
+        F.max(F.when(F.col("__bottom") == 1, F.col("median"))).alias("bottom_median"),
+    )
+    return out.select(
+        "week",
+        "product",
+        F.col("n_regions").cast("bigint").alias("n_regions"),
+        "top_region",
+        "top_median",
+        "bottom_region",
+        "bottom_median",
+        (F.col("top_median") - F.col("bottom_median")).cast("decimal(11,3)").alias("gap"),
+    )
+
+
 def ethanol_gasoline_ratio(summary: DataFrame) -> DataFrame:
     """Ethanol to gasoline median ratio per week and state where both are surveyed."""
     pair = summary.where(F.col("product").isin("ETANOL", "GASOLINA")).groupBy("week", "state").agg(

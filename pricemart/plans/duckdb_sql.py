@@ -658,3 +658,20 @@ select newest_ingested_at, date_diff('second', newest_ingested_at, now) as age_s
             when date_diff('second', newest_ingested_at, now) > 45 * 86400 then 'warn'
             else 'pass' end as status
 from t"""
+
+REGIONAL_PRICE_GAP_SQL = with_ctes(
+    *_BASE,
+    body=f"""
+, g as (select week, product, region, {_q('sale_price', 0.5)} as median
+        from located where region is not null group by 1, 2, 3),
+r as (select *, row_number() over (partition by week, product order by median desc, region) as top,
+             row_number() over (partition by week, product order by median, region) as bottom,
+             count(*) over (partition by week, product) as n_regions from g)
+select week, product, n_regions,
+       max(case when top = 1 then region end) as top_region, max(case when top = 1 then median end) as top_median,
+       max(case when bottom = 1 then region end) as bottom_region,
+       max(case when bottom = 1 then median end) as bottom_median,
+       (max(case when top = 1 then median end) - max(case when bottom = 1 then median end))::decimal(11,3) as gap
+from r where n_regions >= 2 and (top = 1 or bottom = 1)
+group by week, product, n_regions""".replace("\n, g as", ", g as", 1),
+)

@@ -113,6 +113,11 @@ def weekly_summary_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.weekly_summary_rollup(located(spark, tables_dir))
 
 
+def regional_price_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most and least expensive region per week and product, and the gap."""
+    return A.regional_price_gap(located(spark, tables_dir))
+
+
 def ethanol_gasoline_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ethanol to gasoline price ratio per week and state."""
     return A.ethanol_gasoline_ratio(summary(spark, tables_dir))
