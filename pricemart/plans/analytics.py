@@ -352,6 +352,36 @@ def price_outliers_weekly(located: DataFrame, summary: DataFrame, k: float = 1.5
     )
 
 
+def station_price_position(located: DataFrame) -> DataFrame:
+    """Each station's average position within its city's weekly price
+    distribution per product: 0 cheapest, 1 dearest, mid-rank for ties
+    ((prices below + half the equal prices) / observations).
+
+    Positions come from a per-group price histogram (one row per distinct
+    price, bounded by the price grid) with a running count, joined back to
+    the observations, so a city holding a large share of rows never lands
+    in one window partition.
+    """
+    group = ["week", "state", "city", "product"]
+    hist = located.groupBy(*group, "sale_price").agg(F.count(F.lit(1)).alias("__eq"))
+    by_price = Window.partitionBy(*group).orderBy("sale_price")
+    below = F.coalesce(F.sum("__eq").over(by_price.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    total = F.sum("__eq").over(Window.partitionBy(*group))
+    keys = group + ["sale_price"]
+    hist = hist.select(
+        *[F.col(k).alias(f"__h_{k}") for k in keys],
+        ((below + F.col("__eq") * 0.5) / total).cast("double").alias("__position"),
+    )
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"__h_{k}"))
+        cond = term if cond is None else cond & term
+    j = located.select("tax_id", *keys).join(hist, cond, "inner")
+    return j.groupBy("tax_id", "product").agg(
+        F.count(F.lit(1)).alias("n_observations"), F.avg("__position").alias("avg_position")
+    )
+
+
 def chain_price_vs_market(located: DataFrame, summary: DataFrame, min_stations: int = 1) -> DataFrame:
     """Each company's weekly median against its state's market median.
 

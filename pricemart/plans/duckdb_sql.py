@@ -675,3 +675,17 @@ select week, product, n_regions,
 from r where n_regions >= 2 and (top = 1 or bottom = 1)
 group by week, product, n_regions""".replace("\n, g as", ", g as", 1),
 )
+
+STATION_PRICE_POSITION_SQL = with_ctes(
+    *_BASE,
+    body="""
+, p as (
+  select tax_id, product,
+         ((rank() over (partition by week, state, city, product order by sale_price) - 1)
+          + 0.5 * count(*) over (partition by week, state, city, product, sale_price))::double
+         / count(*) over (partition by week, state, city, product) as position
+  from located)
+select tax_id, product, count(*) as n_observations, avg(position) as avg_position from p group by 1, 2""".replace(
+        "\n, p as", ", p as", 1
+    ),
+)

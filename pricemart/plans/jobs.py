@@ -187,6 +187,11 @@ def price_outliers_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.price_outliers_weekly(loc, M.weekly_summary(loc))
 
 
+def station_price_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations' average position within their city's weekly prices."""
+    return A.station_price_position(located_once(spark, tables_dir))
+
+
 def chain_price_vs_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each company's (tax-id root) weekly median against its state's market median."""
     loc = located_once(spark, tables_dir)
