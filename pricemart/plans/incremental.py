@@ -108,12 +108,18 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*HISTORY_COLUMNS)
 
 
-def merge_history(spark: SparkSession, path: str, validated: DataFrame, changed_stations: DataFrame) -> None:
+def merge_history(spark: SparkSession, path: str, staged: DataFrame, changed_stations: DataFrame) -> None:
     """Recompute the brand runs of changed stations from all their validated
     rows and replace their rows in the stored history; runs may be extended,
-    split, closed or opened."""
+    split, closed or opened.
+
+    The tax id is part of the observation key, so keeping only the changed
+    stations' staged rows before deduplication gives exactly their validated
+    rows, and only those rows are shuffled.
+    """
     stations = changed_stations.select("tax_id").distinct()
-    fresh = A.station_brand_history(validated.join(stations, "tax_id", "left_semi")).withColumn("bucket", _bucket())
+    validated = M.validate_observations(staged.join(stations, "tax_id", "left_semi"))
+    fresh = A.station_brand_history(validated).withColumn("bucket", _bucket())
     buckets = stations.select(_bucket().alias("bucket")).distinct()
     old = spark.read.parquet(path).join(buckets, "bucket", "left_semi")
     kept = old.join(stations, "tax_id", "left_anti")

@@ -562,5 +562,5 @@ def merge_station_brand_history(spark: SparkSession, tables_dir: str) -> DataFra
 
     _, staged_after, changed_keys = _ingest_with_changes(spark, tables_dir, "history-merge", publish_first)
     stations_changed = changed_keys.select("tax_id").distinct().checkpoint()
-    V.merge_history(spark, holder["history"], M.validate_observations(staged_after), stations_changed)
+    V.merge_history(spark, holder["history"], staged_after, stations_changed)
     return V.read_history(spark, holder["history"])
