@@ -1,0 +1 @@
+"""Fuel-price survey pipeline and analytics on Apache Spark."""

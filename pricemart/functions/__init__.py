@@ -1,0 +1 @@
+"""Column expressions that type and normalise raw survey text."""

@@ -1,0 +1 @@
+"""Reusable DataFrame operators: deduplication, size-checked joins, quality checks, components."""

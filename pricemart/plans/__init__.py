@@ -1,0 +1 @@
+"""Models, analyses, ingest, publication and incremental maintenance as DataFrame plans."""

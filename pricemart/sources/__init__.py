@@ -1,0 +1 @@
+"""Landed files, the bronze store and the ingest ledger."""

@@ -1,0 +1 @@
+"""Structured Streaming maintenance of the validated set, summaries, stations and bronze."""
