@@ -14,7 +14,6 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricemart.operators import quality as Q
 from pricemart.plans import models as M

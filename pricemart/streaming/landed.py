@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from pricemart.plans import ingest as I
 from pricemart.sources import bronze as B
-from pricemart.sources import landing as L
 
 LANDED_SCHEMA = "file_id bigint, mode string, file_name string, landed_at timestamp_ntz, content binary"
 

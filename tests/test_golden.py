@@ -6,7 +6,6 @@ from decimal import Decimal
 import pytest
 
 from pricemart.operators import quality as Q
-from pricemart.plans import analytics as A
 from pricemart.plans import models as M
 from pricemart.tables import BRONZE_SCHEMA
 
