@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricemart.tables import checkpoint_root
+
 
 def connected_components(memberships: DataFrame, max_passes: int = 1000) -> DataFrame:
     """(node, key) memberships -> (node, component), the component being the
     least node (by code point) reachable through shared keys."""
+    checkpoint_root(memberships.sparkSession)
     edges = memberships.select("node", "key").distinct().checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_passes):

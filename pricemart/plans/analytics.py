@@ -24,6 +24,7 @@ from pricemart.functions import columns as C
 from pricemart.operators.dedup import top_one_per_group
 from pricemart.operators.graph import connected_components
 from pricemart.plans.models import OBSERVATION_KEY, WINNER_ORDER, is_valid
+from pricemart.tables import checkpoint_root
 
 # Brand label the survey uses for stations that fly no brand.
 UNBRANDED = "BRANCA"
@@ -226,6 +227,7 @@ def state_price_ranking_latest_week(summary: DataFrame) -> DataFrame:
     """States ranked by median price per product in the summary's latest week.
     The summary (small: weeks x states x products) is materialised once for
     the latest-week lookup and the ranking."""
+    checkpoint_root(summary.sparkSession)
     summary = summary.checkpoint()
     latest = summary.select(F.max("week")).scalar()
     week = summary.where(F.col("week") == latest)
@@ -492,6 +494,7 @@ def robust_weekly_median(located: DataFrame, k: float = 3.0) -> DataFrame:
         F.count(F.lit(1)).alias("w")
     )
     totals = prices.groupBy(*keys).agg(F.sum("w").alias("n_total"))
+    checkpoint_root(located.sparkSession)
     current = prices.withColumn("r", F.lit(0).cast("bigint")).checkpoint()
     finished: list[DataFrame] = []
     group = Window.partitionBy(*keys)
@@ -559,6 +562,7 @@ def stale_stations(validated: DataFrame, days: int = 28) -> DataFrame:
     The per-station last visits (one row per station) are materialised once;
     the newest observation overall is their maximum.
     """
+    checkpoint_root(validated.sparkSession)
     last = validated.groupBy("tax_id").agg(F.max("observed_on").alias("last_observed_on")).checkpoint()
     as_of = last.select(F.max("last_observed_on")).scalar()
     since = F.datediff(as_of, F.col("last_observed_on")).cast("bigint")

@@ -22,6 +22,7 @@ from pricemart.functions import columns as C
 from pricemart.plans import analytics as A
 from pricemart.plans import models as M
 from pricemart.sources import bronze as B
+from pricemart.tables import checkpoint_root
 
 HISTORY_BUCKETS = 64
 
@@ -65,6 +66,7 @@ def merge_fact(spark: SparkSession, path: str, staged: DataFrame, changed_ids: D
     all of their staged rows: new keys are inserted, changed ones replaced and
     keys without a valid winner removed.
     """
+    checkpoint_root(spark)
     keyed = staged.withColumn("observation_id", C.surrogate_key(*M.OBSERVATION_KEY))
     touched_rows = keyed.join(changed_ids, "observation_id", "left_semi").drop("observation_id")
     fresh = M.fact_price(M.validate_observations(touched_rows)).withColumn("observed_month", _month())
@@ -117,6 +119,7 @@ def merge_history(spark: SparkSession, path: str, staged: DataFrame, changed_sta
     stations' staged rows before deduplication gives exactly their validated
     rows, and only those rows are shuffled.
     """
+    checkpoint_root(spark)
     stations = changed_stations.select("tax_id").distinct()
     validated = M.validate_observations(staged.join(stations, "tax_id", "left_semi"))
     fresh = A.station_brand_history(validated).withColumn("bucket", _bucket())

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricemart.operators import quality as Q
 from pricemart.plans import models as M
+from pricemart.tables import checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +51,7 @@ class BuildResult:
 
 def build_models(bronze: DataFrame, states: DataFrame) -> Models:
     """All models over `bronze`, with the shared and aggregated ones materialised."""
+    checkpoint_root(bronze.sparkSession)
     staged = M.stage_observations(bronze)
     validated = M.validate_observations(staged).checkpoint()
     return Models(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pricemart.plans import ingest as I
 from pricemart.sources import bronze as B
+from pricemart.tables import checkpoint_root
 
 LANDED_SCHEMA = "file_id bigint, mode string, file_name string, landed_at timestamp_ntz, content binary"
 
@@ -28,6 +29,7 @@ class LandedFileLoader:
         self.mode = mode
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        checkpoint_root(self.spark)
         landed = batch.where(F.col("mode") == self.mode)
         if landed.isEmpty():
             return
@@ -77,6 +79,7 @@ def run_landed_stream(
 ) -> None:
     """Load every landed file available under `source_path` and stop;
     restarting with the same checkpoint location resumes where it stopped."""
+    checkpoint_root(spark)
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -27,7 +27,7 @@ from pricemart.functions import columns as C
 from pricemart.operators.dedup import dedup_latest
 from pricemart.operators.joins import attach_region
 from pricemart.plans import models as M
-from pricemart.tables import BRONZE_SCHEMA
+from pricemart.tables import BRONZE_SCHEMA, checkpoint_root
 
 WINNER_COLUMNS = M.STAGED_COLUMNS + ["week"]
 
@@ -86,6 +86,7 @@ class ObservationStores:
     # ------------------------------------------------------------ merge
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        checkpoint_root(self.spark)
         staged = M.stage_observations(batch.select(*BRONZE_SCHEMA.fieldNames()))
         fresh = M.observation_winners(staged).withColumn("week", C.week_start("observed_on")).checkpoint()
         if fresh.isEmpty():
@@ -187,6 +188,7 @@ def run_observation_stream(
 
     Restarting with the same checkpoint location resumes after the last
     committed batch."""
+    checkpoint_root(spark)
     reader = spark.readStream.schema(BRONZE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
