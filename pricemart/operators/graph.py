@@ -1,10 +1,12 @@
-"""Connected components of "shares a key" relations.
+"""Connected components of links and of "shares a key" relations.
 
-Nodes that share a key are linked; components are found by propagating the
-least node label through the node-key bipartite graph, one hop per pass.
-Pairs of nodes are never formed, so a key shared by millions of nodes costs
-one partial aggregate, not a quadratic blow-up. Each pass is checkpointed
-and the loop stops when no label changes.
+Components are found by alternating star contraction. One half-step links all
+larger neighbours of a node to its least neighbour, the other does the same
+with the node and its smaller neighbours. Paths shorten by a factor at each
+step, so the number of passes grows with the logarithm of the longest chain.
+Nodes that share a key are linked through the key's least node: pairs of nodes
+are never formed, so a key shared by millions of nodes costs one partial
+aggregate.
 """
 
 from __future__ import annotations
@@ -15,22 +17,35 @@ from pyspark.sql import functions as F
 from pricemart.tables import checkpoint_root
 
 
-def connected_components(memberships: DataFrame, max_passes: int = 1000) -> DataFrame:
-    """(node, key) memberships -> (node, component), the component being the
-    least node (by code point) reachable through shared keys."""
-    checkpoint_root(memberships.sparkSession)
-    edges = memberships.select("node", "key").distinct().checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_passes):
-        per_key = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        per_node = edges.join(per_key, "key").groupBy("node").agg(F.min("key_label").alias("reached"))
-        updated = (
-            labels.join(per_node, "node", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        moved = updated.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = updated
-        if moved.isEmpty():
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_passes} passes")
+def linked_components(links: DataFrame) -> DataFrame:
+    """(`a`, `b`) links -> (`node`, `component`), the component being the least
+    node reachable. Links to null or to the node itself count for nothing, so
+    a node without another link is not in the result."""
+    checkpoint_root(links.sparkSession)
+    pair = lambda a, b: (F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+    stars = links.where("a != b").select(*pair("a", "b")).distinct().checkpoint()
+    mark = None
+    while True:
+        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("least"))
+        large = both.join(least, "a").where("b > a").select("b", F.least("a", "least").alias("least")).where("b != least")
+        large = large.select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("least"))
+        moved = large.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        stars = moved.unionByName(least.select("a", F.col("least").alias("b"))).distinct().checkpoint()
+        # The same set of links as before: every node points at its component.
+        now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == mark:
+            roots = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+        mark = now
+
+
+def connected_components(memberships: DataFrame) -> DataFrame:
+    """(`node`, `key`) memberships -> (`node`, `component`), the component being
+    the least node (by code point) reachable through shared keys."""
+    held = memberships.select("node", "key").distinct()
+    least = held.groupBy("key").agg(F.min("node").alias("least"))
+    links = held.join(least, "key").select(F.col("node").alias("a"), F.col("least").alias("b"))
+    found = linked_components(links)
+    return held.select("node").distinct().join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
