@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.llm import common, compression_quality, content_sort, exact_topk as topk, mixing, sentencepiece_codec, token_counts
+from pricemart.llm import common, compression_quality, content_sort, exact_topk as topk, mixing, near_duplicates, sentencepiece_codec, token_counts
 from pricemart.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -83,3 +83,15 @@ def mix_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def tokenize_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The mixed documents as SentencePiece tokens."""
     return sentencepiece_codec.encode_documents(docs, common.tokenizer_file(PIECE_MODEL), carry=("doc_id", "source"))
+
+
+def near_document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles."""
+    found = near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, percent=85)
+    kept = F.coalesce(F.col("id") == F.col("component_id"), F.lit(False))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", kept.alias("kept"))
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group that shares at least 80 % of its five-word shingles."""
+    return near_duplicates.drop_near_duplicates(docs, shingle=5, percent=80)
