@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.llm import common, compression_quality, content_sort, exact_topk as topk, mixing, near_duplicates, sentencepiece_codec, token_counts
+from pricemart.llm import (
+    common,
+    compression_quality,
+    content_sort,
+    license_scan,
+    line_templates,
+    mixing,
+    near_duplicates,
+    sentencepiece_codec,
+    token_counts,
+)
+from pricemart.llm import exact_topk as topk
 from pricemart.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -95,3 +106,13 @@ def near_document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group that shares at least 80 % of its five-word shingles."""
     return near_duplicates.drop_near_duplicates(docs, shingle=5, percent=80)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return license_scan.scan_licenses(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs in 20 different texts."""
+    return line_templates.drop_recurring_lines(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
