@@ -39,8 +39,8 @@ TEMPLATES = [
 #: Share of a template's words that a line must have.
 CONTAINMENT = 0.8
 
-#: Everything that is ASCII and neither a letter nor a digit parts words.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What parts words in a lower-case text: all of ASCII but letters and digits.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def _strings(values: list[str]) -> Column:
@@ -70,22 +70,28 @@ def scan_licenses(docs: DataFrame, containment: float = CONTAINMENT, id_column:
     spark = docs.sparkSession
     templates = [(label, sorted(set(text.split()))) for label, text in TEMPLATES]
     needed = [ceil(containment * len(words) - 1e-9) for _, words in templates]
-    vocabulary = _strings(sorted({w for _, words in templates for w in words}))
-
-    # One pass over the texts keeps, of each line, its words that templates have.
-    lines = F.transform(F.split(ascii_lower(F.coalesce(F.col(text_column), F.lit(""))), "\n"), lambda line: F.regexp_extract_all(line, F.lit(WORD), F.lit(0)))
-    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), lines.alias("lines"))
-    words = F.flatten("lines")
-    first_words = _strings([phrase.split()[0] for phrase in PHRASES])
-    held = F.filter(F.transform("lines", lambda line: F.array_intersect(line, vocabulary)), lambda line: F.size(line) >= min(needed))
+    vocabulary = _strings(sorted({w for _, words in templates for w in words} | {w for phrase in PHRASES for w in phrase.split()}))
+
+    # One pass over the texts keeps, of each line, its words that templates
+    # have. Texts that lack them as a whole aren't looked at line by line.
+    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), ascii_lower(F.coalesce(F.col(text_column), F.lit(""))).alias("text"))
+    rows = rows.select("id", "text", F.split("text", BETWEEN_WORDS).alias("words"))
+    rows = rows.select("id", "text", "words", F.array_intersect("words", vocabulary).alias("known"))
+    has = lambda words, need: F.size(F.array_intersect("known", _strings(words))) >= need
+    may_match = reduce(Column.__or__, [has(words, need) for (_, words), need in zip(templates, needed, strict=True)])
+    has_phrase = reduce(Column.__or__, [has(sorted(set(phrase.split())), len(set(phrase.split()))) for phrase in PHRASES])
+    lines = F.transform(F.split("text", "\n"), lambda line: F.array_intersect(F.split(line, BETWEEN_WORDS), vocabulary))
+    # A text that begins or ends between words is cut into an empty string there.
+    outer = F.when(F.element_at("words", 1) == "", 1).otherwise(0) + F.when((F.element_at("words", -1) == "") & (F.size("words") > 1), 1).otherwise(0)
     rows = rows.select(
         F.monotonically_increasing_id().alias("row"),
         "id",
-        F.aggregate("lines", F.lit(0).cast("bigint"), lambda n, line: n + F.size(line)).alias("n_words"),
-        F.when(F.exists("lines", lambda line: F.arrays_overlap(line, first_words)), _phrase_starts(words)).alias("starts"),
-        held.alias("held"),
+        (F.size("words") - outer).cast("bigint").alias("n_words"),
+        F.when(has_phrase, F.array_remove("words", "")).alias("words"),
+        F.when(may_match, F.filter(lines, lambda line: F.size(line) >= min(needed))).alias("held"),
     )
-    rows = stored(rows, "license-words")
+    starts = F.when(F.col("words").isNotNull(), _phrase_starts(F.col("words"))).alias("starts")
+    rows = stored(rows.select("row", "id", "n_words", starts, "held"), "license-words")
 
     blocks = rows.select("row", F.explode("held").alias("words"))
     # As many rows as the templates have words.

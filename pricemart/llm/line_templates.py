@@ -28,7 +28,8 @@ FIXED_SHARE, AGREEMENT = 0.6, 0.5
 
 def _masked(line: Column) -> Column:
     """The line with every token that holds a digit as a wildcard."""
-    return F.regexp_replace(F.trim(line), r"(?<!\S)(?=\S*\d)\S+", WILDCARD)
+    line = F.trim(line)
+    return F.when(line.rlike(r"\d"), F.regexp_replace(line, r"(?<!\S)(?=\S*\d)\S+", WILDCARD)).otherwise(line)
 
 
 def _line_hash(line: Column) -> Column:
