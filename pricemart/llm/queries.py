@@ -13,6 +13,7 @@ from pricemart.llm import (
     line_templates,
     mixing,
     near_duplicates,
+    ngram_trie,
     sentencepiece_codec,
     token_counts,
 )
@@ -116,3 +117,9 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines whose template recurs in 20 different texts."""
     return line_templates.drop_recurring_lines(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a bigram model of four of five folds."""
+    held_out = common.id_fold(F.col("doc_id")) == 1
+    return ngram_trie.score_documents(read_table(spark, tables_dir, "documents"), held_out).withColumnRenamed("id", "doc_id")
