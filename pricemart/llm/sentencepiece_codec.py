@@ -28,8 +28,8 @@ MARK = "▁"  # stands for a space in the pieces
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 
-#: Distinct words remembered in a task.
-CACHE_WORDS = 200_000
+#: Distinct words remembered in a task, and encoded at a time.
+CACHE_WORDS, BATCH_WORDS = 300_000, 10_000
 
 
 @dataclass
@@ -112,9 +112,12 @@ def build_tokenizer(model: SentencePieceModel):
 class Codec:
     """Encodes and decodes texts with one SentencePiece model."""
 
-    def __init__(self, data: bytes):
+    def __init__(self, data: bytes, threads: int = 2):
+        import os
+
         import sentencepiece
 
+        os.environ.setdefault("RAYON_NUM_THREADS", str(threads))  # read by the tokenizers library when it first runs
         self.model = read_model(data)
         self.tokenizer, self.normalize = build_tokenizer(self.model)
         self.original = sentencepiece.SentencePieceProcessor(model_proto=data)
@@ -135,18 +138,20 @@ class Codec:
         return text.replace(" ", MARK) if self.model.escape_spaces else text
 
     def learn(self, words: set[str]) -> None:
-        """Encode words that are new, all in one go, and verify each."""
+        """Encode words that are new, many at a time, and verify each."""
+        if len(self.cache) > CACHE_WORDS:
+            self.cache.clear()
         fresh = [w for w in words if w not in self.cache]
-        if len(self.cache) + len(fresh) > CACHE_WORDS:
-            self.cache, fresh = {}, list(words)
-        # The library puts the first mark before a text itself.
-        bare = [w[1:] if self.model.dummy_prefix and w[0] == MARK else None for w in fresh]
-        checks = iter(self.original.encode([b for b in bare if b], num_threads=1))
-        for word, b, found in zip(fresh, bare, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
-            ids = found.ids
-            if b and (right := next(checks)) != ids:
-                ids, self.corrected = right, self.corrected + 1
-            self.cache[word] = tuple(ids)
+        for i in range(0, len(fresh), BATCH_WORDS):
+            batch = fresh[i : i + BATCH_WORDS]
+            # The library puts the first mark before a text itself.
+            bare = [w[1:] if self.model.dummy_prefix and w[0] == MARK else "" for w in batch]
+            checks = iter(self.original.encode([b for b in bare if b], num_threads=1))
+            for word, b, found in zip(batch, bare, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False), strict=True):
+                ids = found.ids
+                if b and (right := next(checks)) != ids:
+                    ids, self.corrected = right, self.corrected + 1
+                self.cache[word] = tuple(ids)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         from itertools import chain
@@ -173,7 +178,7 @@ def encode_documents(docs: DataFrame, model: bytes, carry: tuple[str, ...] = ("d
         import numpy as np
 
         codec = None
-        for batch in pieces(batches, "__text"):
+        for batch in pieces(batches, "__text", 1 << 20):
             codec = codec or Codec(model)
             texts = batch.column("__text").to_pylist()
             ids = codec.encode(texts)

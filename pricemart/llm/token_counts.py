@@ -21,8 +21,8 @@ from pricemart.llm.common import pieces
 
 CHUNK_CHARS, OVERLAP_CHARS = 32_768, 512
 
-#: Distinct words remembered in a task.
-CACHE_WORDS = 500_000
+#: Distinct words remembered in a task, and encoded at a time.
+CACHE_WORDS, BATCH_WORDS = 500_000, 10_000
 
 SPACE = " \t\n\v\f\r"
 
@@ -60,10 +60,13 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id"
     tokenizer must drop white space. A null text counts as empty."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import os
+
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("RAYON_NUM_THREADS", "1")  # the tasks run side by side already
         tokenizer, known = None, {}
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 2 << 20):
             tokenizer = tokenizer or Tokenizer.from_str(tokenizer_json)
             texts = batch.column("text").to_pylist()
             short = [t.split() if len(t) <= CHUNK_CHARS else None for t in texts]
@@ -71,8 +74,10 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id"
             if len(known) > CACHE_WORDS:
                 known.clear()
             fresh = [w for w in words if w not in known]
-            found = tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)
-            known.update(zip(fresh, map(len, found), strict=True))
+            for i in range(0, len(fresh), BATCH_WORDS):
+                batch_words = fresh[i : i + BATCH_WORDS]
+                found = tokenizer.encode_batch_fast([w.decode() for w in batch_words], add_special_tokens=False)
+                known.update(zip(batch_words, map(len, found), strict=True))
             counts = [
                 count_in_chunks(tokenizer, text.decode()) if ws is None else sum(map(known.__getitem__, ws))
                 for text, ws in zip(texts, short, strict=True)
