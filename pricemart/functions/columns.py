@@ -69,7 +69,8 @@ def parse_day_first_date(c: Column | str, strict: bool = True) -> Column:
     setting; lenient mode gives NULL instead.
     """
     text = strip(c)
-    parsed = F.try_to_date(text, "d/M/yyyy")
+    # The pattern alone would accept more digits than a day or month has.
+    parsed = F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), F.try_to_date(text, "d/M/yyyy"))
     if not strict:
         return parsed
     return F.when(
@@ -82,7 +83,8 @@ def parse_comma_decimal(c: Column | str) -> Column:
     """Comma-decimal text to DECIMAL(10,3): trimmed, '' is NULL, comma becomes
     point, anything that is not a plain number is NULL."""
     text = F.nullif(strip(c), F.lit(""))
-    return F.replace(text, F.lit(","), F.lit(".")).try_cast("decimal(10,3)")
+    number = F.replace(text, F.lit(","), F.lit("."))
+    return F.when(~number.rlike("[eE]"), number.try_cast("decimal(10,3)"))
 
 
 def normalize_unit(c: Column | str) -> Column:

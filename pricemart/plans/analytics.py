@@ -489,8 +489,9 @@ def robust_weekly_median(located: DataFrame, k: float = 3.0) -> DataFrame:
     changing leave the loop; the loop ends when no group drops anything.
     Every pass is checkpointed, so lineage stays one pass deep.
     """
-    keys = ["week", "state", "product"]
-    prices = located.groupBy(*keys, (F.col("sale_price") * 1000).cast("bigint").alias("p")).agg(
+    # One struct as key: joins then match groups whose state or product is NULL.
+    keys = ["group"]
+    prices = located.groupBy(F.struct("week", "state", "product").alias("group"), (F.col("sale_price") * 1000).cast("bigint").alias("p")).agg(
         F.count(F.lit(1)).alias("w")
     )
     totals = prices.groupBy(*keys).agg(F.sum("w").alias("n_total"))
@@ -522,7 +523,7 @@ def robust_weekly_median(located: DataFrame, k: float = 3.0) -> DataFrame:
     for part in finished[1:]:
         final = final.unionByName(part)
     return final.join(totals, keys).select(
-        *keys,
+        "group.*",
         (F.col("m") / F.lit(1000.0)).alias("robust_median"),
         F.col("n_kept").cast("bigint").alias("n_kept"),
         (F.col("n_total") - F.col("n_kept")).cast("bigint").alias("n_dropped"),
@@ -692,8 +693,8 @@ def exclusion_breakdown_by_file(staged: DataFrame) -> DataFrame:
 def tax_id_format_profile(bronze: DataFrame) -> DataFrame:
     """How each file writes tax ids: bare, masked, padded, missing or other."""
     raw = F.col("tax_id")
-    bare = r"^[0-9]{14}$"
-    masked = r"^[0-9]{2}\.[0-9]{3}\.[0-9]{3}/[0-9]{4}-[0-9]{2}$"
+    bare = r"^[0-9]{14}\z"
+    masked = r"^[0-9]{2}\.[0-9]{3}\.[0-9]{3}/[0-9]{4}-[0-9]{2}\z"
     stripped = C.strip(raw)
     fmt = (
         F.when(raw.isNull(), "missing")
@@ -800,7 +801,9 @@ def file_overlap_matrix(staged: DataFrame) -> DataFrame:
 
 
 def search_city_values(staged: DataFrame, pattern: str = "%ÁGUAS%") -> DataFrame:
-    """Distinct staged city names matching a LIKE pattern."""
+    """Distinct staged city names matching a pattern: '%' stands for any run of
+    characters, '_' for one, everything else for itself."""
+    pattern = pattern.replace("\\", "\\\\")
     return staged.where(F.col("city").isNotNull() & F.col("city").like(pattern)).select("city").distinct()
 
 

@@ -40,8 +40,9 @@ assert [c for _, c in KNOWN_HEADERS] == RAW_COLUMNS
 # CSV dialect of the survey files.
 CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"'}
 
-# Bytes read from the start of a file to find its header line.
-HEADER_PROBE_BYTES = 1 << 16
+# One CSV record: fields that are quoted, line breaks included, or plain.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"[^;\n]*+|[^;\n]*+)'
+RECORD = rf"(?=[^\n]){_FIELD}(?:;{_FIELD})*+"
 
 EXTRACTED_SCHEMA = (
     "file_id bigint, mode string, file_name string, landed_at timestamp_ntz, "
@@ -122,16 +123,15 @@ def has_bom(csv: Column) -> Column:
     return F.when(csv.isNotNull(), F.substring(csv, 1, 3) == F.unhex(F.lit("EFBBBF")))
 
 
-def _head_text(csv: Column) -> Column:
-    """The first bytes of the file decoded byte for byte (positions of CR and
-    LF are the same in every supported encoding)."""
-    return F.decode(F.substring(csv, 1, HEADER_PROBE_BYTES), "ISO-8859-1")
+def _first_line_end(csv: Column) -> Column:
+    """Position of the first LF byte, 0 without one. Bytes are read as Latin-1,
+    where each is one character."""
+    return F.instr(F.decode(csv, "ISO-8859-1"), "\n")
 
 
 def line_ending(csv: Column) -> Column:
-    head = _head_text(csv)
-    lf = F.instr(head, "\n")
-    crlf = (lf > 1) & (F.substring(head, lf - 1, 1) == F.lit("\r"))
+    lf = _first_line_end(csv)
+    crlf = (lf > 1) & (F.substring(csv, lf - 1, F.lit(1)) == F.lit(b"\r"))
     return F.when(csv.isNotNull(), F.when(crlf, F.lit("CRLF")).otherwise(F.lit("LF")))
 
 
@@ -143,8 +143,9 @@ def decode_text(csv: Column, encoding: Column) -> Column:
 
 def header_names(csv: Column, encoding: Column) -> Column:
     """The header row's names in file order (surrounding quotes removed)."""
-    head = decode_text(F.substring(csv, 1, HEADER_PROBE_BYTES), encoding)
-    first = F.regexp_replace(F.substring_index(head, "\n", 1), "\r$", "")
+    lf = _first_line_end(csv)
+    line = F.substring(csv, F.lit(1), F.when(lf > 0, lf - 1).otherwise(F.octet_length(csv)))
+    first = F.regexp_replace(decode_text(line, encoding), "\r$", "")
     return F.transform(F.split(first, ";"), lambda x: F.regexp_replace(x, '^"(.*)"$', "$1"))
 
 
@@ -185,8 +186,14 @@ def header_check(inspected: DataFrame) -> DataFrame:
     )
 
 
+def split_records(text: Column) -> Column:
+    """The records of a CSV text, header first. A line break between quotes
+    belongs to its field; texts without quotes are cut at line breaks."""
+    return F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(RECORD), F.lit(0))).otherwise(F.split(text, "\n"))
+
+
 def parse_rows(extracted: DataFrame, width: int | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
-    """One row per CSV data line of every extracted file, fields bound by
+    """One row per CSV data record of every extracted file, fields bound by
     header name, absent columns and empty fields NULL, text kept verbatim.
 
     Lines end at LF or CR LF; blank lines carry no data. Each file's lines are
@@ -204,12 +211,12 @@ def parse_rows(extracted: DataFrame, width: int | None = None, carry: tuple[str,
             F.max(F.greatest(*[F.col(f"__pos_{c}") for _, c in KNOWN_HEADERS]))
         ).first()[0] or 1
     schema = ", ".join(f"f{i} string" for i in range(width))
-    lines = files.select(
+    lines = files.withColumn("__text", decode_text(F.col("csv"), F.col("__enc"))).select(
         "file_id",
         "csv_name",
         *carry,
         *[f"__pos_{c}" for _, c in KNOWN_HEADERS],
-        F.posexplode(F.split(decode_text(F.col("csv"), F.col("__enc")), "\n")).alias("__line_no", "__line"),
+        F.posexplode(split_records(F.col("__text"))).alias("__line_no", "__line"),
     )
     lines = lines.withColumn("__line", F.regexp_replace("__line", "\r$", "")).where(
         (F.col("__line_no") > 0) & (F.col("__line") != "")

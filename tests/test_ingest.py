@@ -174,3 +174,38 @@ def test_first_ingest_into_a_new_store(spark):
     r = I.ingest(spark, landed, f"{root}/bronze", f"{root}/ledger", "real", False, T0)
     assert [(x.reason, x.rows_written) for x in r.report.collect()] == [("new", 2)]
     assert B.read_bronze(spark, f"{root}/bronze").count() == 2
+
+
+def test_whole_file_is_read_whatever_its_header_and_quotes(spark):
+    # Made-up files: an accent across byte 65,536, a header beyond it, line breaks in quotes.
+    plain = _csv(HEADER, [LINE_A, LINE_B])
+    accents = plain + "É".encode() * 70_000 + b"\n"
+    wide = _csv(["filler" * 12_000, *HEADER], [["", *LINE_A], ["", *LINE_B]])
+    broken = list(LINE_A)
+    broken[5] = 'Rua "A"\nfundos; casa'
+    quoted = _csv(HEADER, [broken, LINE_B])
+    landed = _landed(spark, [("real", "a.csv", accents), ("real", "b.csv", wide), ("real", "c.csv", quoted)])
+    rows = L.parse_rows(L.extract_csv(landed)).collect()
+    streets = {n: [r.street for r in rows if r.csv_name == n] for n in ("a.csv", "b.csv", "c.csv")}
+    assert streets["a.csv"][:2] == [LINE_A[5], LINE_B[5]] and len(streets["a.csv"]) == 3
+    assert streets["b.csv"] == [LINE_A[5], LINE_B[5]]
+    assert sorted(streets["c.csv"]) == sorted([broken[5], LINE_B[5]])
+    assert [r.brand for r in rows if r.csv_name == "b.csv"] == ["ALFA", "BRANCA"]
+
+
+def test_rows_of_oddly_named_files_can_be_removed(spark):
+    path = tempfile.mkdtemp(prefix="pricemart-names-test-") + "/bronze"
+    names = ["a b.csv", "a#1.csv", "a:1.csv", "a%20.csv", "ação.csv", "kept.csv"]
+    rows = [(*["x"] * 16, name, dt.datetime(2024, 1, 1)) for name in names]
+    B.create_bronze(spark.createDataFrame(rows, BRONZE_SCHEMA), path)
+    assert B.empty_files(spark, path, names[:-1]) == sorted(names[:-1])
+    assert [r.source_file for r in B.read_bronze(spark, path).collect()] == ["kept.csv"]
+
+
+def test_last_landed_of_equally_named_files_counts(spark):
+    root = tempfile.mkdtemp(prefix="pricemart-twice-test-")
+    landed = _landed(spark, [("real", "x.csv", _csv(HEADER, [LINE_A])), ("real", "x.zip", _zip([("y.csv", _csv(HEADER, [LINE_A, LINE_B]))]))])
+    first = I.ingest(spark, landed, f"{root}/bronze", f"{root}/ledger", run_time=T0)
+    assert {(r.file_id, r.action, r.rows_written) for r in first.report.collect()} == {(1, "skip", 0), (2, "load", 2)}
+    assert B.read_ledger(spark, f"{root}/ledger").count() == 1
+    assert I.ingest(spark, landed, f"{root}/bronze", f"{root}/ledger", run_time=T0).files_loaded == 0
