@@ -175,10 +175,13 @@ def encode_documents(docs: DataFrame, model: bytes, carry: tuple[str, ...] = ("d
     out = out.add("token_ids", T.ArrayType(T.IntegerType())).add("n_tokens", T.IntegerType()).add("restored", T.BooleanType())
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import gc
+
         import numpy as np
 
+        gc.disable()  # hundreds of thousands of remembered words, none in a cycle
         codec = None
-        for batch in pieces(batches, "__text", 1 << 20):
+        for batch in pieces(batches, "__text", 2 << 20):
             codec = codec or Codec(model)
             texts = batch.column("__text").to_pylist()
             ids = codec.encode(texts)
@@ -189,6 +192,7 @@ def encode_documents(docs: DataFrame, model: bytes, carry: tuple[str, ...] = ("d
             columns = [batch.column(c) for c in range(batch.num_columns - 1)]
             columns += [pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)), pa.array(sizes), pa.array(same)]
             yield pa.RecordBatch.from_arrays(columns, [*carry, "token_ids", "n_tokens", "restored"])
+        gc.enable()
 
     rows = docs.select(*[F.col(f"`{c}`") for c in carry], F.coalesce(F.col(text_column), F.lit("")).alias("__text"))
     return rows.mapInArrow(encoded, out)
