@@ -15,6 +15,7 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 
 #: Distinct words remembered in a task, and encoded at a time.
-CACHE_WORDS, BATCH_WORDS = 300_000, 10_000
+CACHE_WORDS, BATCH_WORDS = 200_000, 4_000
 
 
 @dataclass
@@ -121,7 +122,7 @@ class Codec:
         self.model = read_model(data)
         self.tokenizer, self.normalize = build_tokenizer(self.model)
         self.original = sentencepiece.SentencePieceProcessor(model_proto=data)
-        self.cache: dict[str, tuple[int, ...]] = {}
+        self.cache: dict[str, bytes] = {}  # tokens as 32-bit numbers
         self.corrected = 0
         spans_words = any(MARK in text.lstrip(MARK) for text, _, _ in self.model.pieces)
         self.words = re.compile("(?s).+" if spans_words else f"{MARK}*[^{MARK}]+|{MARK}+")
@@ -151,17 +152,15 @@ class Codec:
                 ids = found.ids
                 if b and (right := next(checks)) != ids:
                     ids, self.corrected = right, self.corrected + 1
-                self.cache[word] = tuple(ids)
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        from itertools import chain
+                self.cache[word] = struct.pack(f"={len(ids)}i", *ids)
 
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         cut = [self.words.findall(self.marked(text)) for text in texts]
-        self.learn(set(chain.from_iterable(cut)))
-        return [list(chain.from_iterable(map(self.cache.__getitem__, words))) for words in cut]
+        self.learn(set().union(*cut))
+        return [np.frombuffer(b"".join(map(self.cache.__getitem__, words)), "int32") for words in cut]
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join(map(self.bytes.__getitem__, ids)).decode(errors="replace")
+    def decode(self, ids: list[int] | np.ndarray) -> str:
+        text = b"".join(map(self.bytes.__getitem__, np.asarray(ids, "int32").tolist())).decode(errors="replace")
         return text[1:] if self.model.dummy_prefix and text[:1] == " " else text
 
 
@@ -177,17 +176,15 @@ def encode_documents(docs: DataFrame, model: bytes, carry: tuple[str, ...] = ("d
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import gc
 
-        import numpy as np
-
         gc.disable()  # hundreds of thousands of remembered words, none in a cycle
         codec = None
-        for batch in pieces(batches, "__text", 2 << 20):
+        for batch in pieces(batches, "__text", 1 << 20):
             codec = codec or Codec(model)
             texts = batch.column("__text").to_pylist()
             ids = codec.encode(texts)
             sizes = np.array([len(x) for x in ids], "int32")
             offsets = np.concatenate([[0], np.cumsum(sizes)]).astype("int32")
-            flat = np.fromiter((i for x in ids for i in x), "int32", offsets[-1])
+            flat = np.concatenate(ids)
             same = [codec.decode(x) == codec.normalize(t) for x, t in zip(ids, texts, strict=True)]
             columns = [batch.column(c) for c in range(batch.num_columns - 1)]
             columns += [pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)), pa.array(sizes), pa.array(same)]

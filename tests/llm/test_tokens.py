@@ -85,7 +85,7 @@ def test_unigram_model_matches_library(fallback):
     assert len(read_model(data).pieces) == len(pieces)
     codec, library = Codec(data), sentencepiece.SentencePieceProcessor(model_proto=data)
     texts = ["abba bab ab", "babab  a", "", "ab b"] + ["xyz ab é"] * fallback
-    assert codec.encode(texts) == library.encode(texts)
+    assert [ids.tolist() for ids in codec.encode(texts)] == library.encode(texts)
     assert codec.corrected == 0
 
 
