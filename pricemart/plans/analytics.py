@@ -394,20 +394,13 @@ def chain_price_vs_market(located: DataFrame, summary: DataFrame, min_stations:
     """
     root = F.substring("tax_id", 1, 8)
     facts = located.withColumn("company_root", root)
-    chains = (
-        facts.groupBy("company_root")
-        .agg(F.countDistinct("tax_id").alias("__n"))
-        .where(F.col("__n") >= min_stations)
-        .select("company_root")
-    )
-    g = (
-        facts.join(chains, "company_root", "left_semi")
-        .groupBy("week", "state", "product", "company_root")
-        .agg(
-            F.count(F.lit(1)).alias("n_observations"),
-            F.countDistinct("tax_id").alias("n_stations"),
-            C.truncated_median(F.col("sale_price")).alias("chain_median"),
-        )
+    if min_stations > 1:
+        stations = facts.groupBy("company_root").agg(F.countDistinct("tax_id").alias("__n"))
+        facts = facts.join(stations.where(F.col("__n") >= min_stations), "company_root", "left_semi")
+    g = facts.groupBy("week", "state", "product", "company_root").agg(
+        F.count(F.lit(1)).alias("n_observations"),
+        F.countDistinct("tax_id").alias("n_stations"),
+        C.truncated_median(F.col("sale_price")).alias("chain_median"),
     )
     s = summary.select("week", "state", "product", F.col("median_price").alias("market_median"))
     j = g.join(s, _same(g, s, ["week", "state", "product"]), "inner").select(g["*"], "market_median")
@@ -643,8 +636,10 @@ def station_groups_by_address(stations: DataFrame) -> DataFrame:
     labelled = everyone.join(groups.withColumnRenamed("node", "tax_id"), "tax_id", "left").select(
         "tax_id", F.coalesce(F.col("component"), F.col("tax_id")).alias("group_id")
     )
-    size = F.count(F.lit(1)).over(Window.partitionBy("group_id"))
-    return labelled.withColumn("group_size", size)
+    labelled = labelled.checkpoint()
+    # Counted and joined back, so a huge group never meets in one task.
+    sizes = labelled.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labelled.join(sizes, "group_id").select("tax_id", "group_id", "group_size")
 
 
 # ---------------------------------------------------------------- files and observations
@@ -905,35 +900,30 @@ def price_anomaly_model(located: DataFrame, k: float = 3.0, min_history: int = 5
     prices; an observation is anomalous when it lies beyond k interquartile
     ranges outside them (a station's own fences, unlike the fixed plausible
     range). Stations with fewer than `min_history` observations of the
-    product are scored against the state's weekly quartiles instead.
+    product are scored against the state's weekly quartiles instead. An
+    interquartile range below one cent counts as one cent.
     """
-    model = located.groupBy("tax_id", "product").agg(
-        F.count(F.lit(1)).alias("n_history"), *_quartile_columns()
-    ).select("tax_id", "product", "n_history", *_quartiles_out())
-    m = model.select(
-        "tax_id",
-        "product",
-        "n_history",
-        F.col("median_price").alias("typical_price"),
-        F.col("p25_price").alias("m_p25"),
-        F.col("p75_price").alias("m_p75"),
-    )
-    j = located.join(m, _same(located, m, ["tax_id", "product"]), "inner").select(
-        located["*"], "n_history", "typical_price", "m_p25", "m_p75"
-    )
-    iqr = F.col("m_p75") - F.col("m_p25")
-    spread = F.greatest(iqr.cast("double"), F.lit(0.01))
-    score = (F.col("sale_price") - F.col("typical_price")).cast("double") / spread
-    kk = F.lit(Decimal(str(k)))
-    beyond = (F.col("sale_price") < F.col("m_p25") - kk * iqr) | (F.col("sale_price") > F.col("m_p75") + kk * iqr)
-    return j.select(
+
+    def with_quartiles(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        """Add the count and quartiles of each row's group; NULL keys are a group too."""
+        stats = located.groupBy(F.struct(*keys).alias("__key")).agg(F.count(F.lit(1)).alias("n"), *_quartile_columns())
+        stats = stats.select("__key", F.struct("n", *_quartiles_out()).alias(name))
+        return rows.withColumn("__key", F.struct(*keys)).join(stats, "__key").drop("__key")
+
+    scored = with_quartiles(with_quartiles(located, "own", "tax_id", "product"), "market", "week", "state", "product")
+    scored = scored.withColumn("usual", F.when(F.col("own.n") >= min_history, F.col("own")).otherwise(F.col("market")))
+    low, typical, high = (F.col(f"usual.{c}") for c in ("p25_price", "median_price", "p75_price"))
+    spread = F.greatest(high - low, F.lit(Decimal("0.010")))
+    score = (F.col("sale_price") - typical).cast("double") / spread.cast("double")
+    reach = F.lit(Decimal(str(k))) * spread
+    return scored.select(
         "observation_id",
         "tax_id",
         "product",
         "observed_on",
         "sale_price",
-        "typical_price",
-        F.col("n_history").cast("bigint").alias("n_history"),
+        typical.alias("typical_price"),
+        F.col("own.n").alias("n_history"),
         F.round(score, 4).alias("score"),
-        (beyond & (F.col("n_history") >= min_history)).alias("is_anomaly"),
+        ((F.col("sale_price") < low - reach) | (F.col("sale_price") > high + reach)).alias("is_anomaly"),
     )
