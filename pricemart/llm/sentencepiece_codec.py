@@ -4,16 +4,18 @@ The model file is read directly: its pieces, scores and normaliser settings
 rebuild the same tokenizer for the tokenizers library, which encodes many
 texts at once in several threads. No piece has a word mark inside, so a text's
 tokens are those of its words one after the other. Each distinct word is
-encoded once per task and compared with what the SentencePiece library gives;
+remembered by the Python worker and compared with what the SentencePiece library gives;
 where the two differ, SentencePiece's answer is used and counted.
 """
 
 from __future__ import annotations
 
+import gc
 import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ MARK = "▁"  # stands for a space in the pieces
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 
-#: Distinct words remembered in a task, and encoded at a time.
+#: Distinct words remembered in a Python worker, and encoded at a time.
 CACHE_WORDS, BATCH_WORDS = 200_000, 4_000
 
 
@@ -133,8 +135,7 @@ class Codec:
         ]
 
     def marked(self, text: str) -> str:
-        """The normalised text as it is cut into pieces."""
-        text = self.normalize(text)
+        """A normalised text as it is cut into pieces."""
         text = " " + text if text and self.model.dummy_prefix else text
         return text.replace(" ", MARK) if self.model.escape_spaces else text
 
@@ -155,6 +156,9 @@ class Codec:
                 self.cache[word] = struct.pack(f"={len(ids)}i", *ids)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return self.encode_normalized([self.normalize(text) for text in texts])
+
+    def encode_normalized(self, texts: list[str]) -> list[np.ndarray]:
         cut = [self.words.findall(self.marked(text)) for text in texts]
         self.learn(set().union(*cut))
         return [np.frombuffer(b"".join(map(self.cache.__getitem__, words)), "int32") for words in cut]
@@ -164,6 +168,15 @@ class Codec:
         return text[1:] if self.model.dummy_prefix and text[:1] == " " else text
 
 
+@lru_cache(maxsize=1)
+def shared_codec(model: bytes) -> Codec:
+    """One codec, and the words it remembers, for all tasks of a Python worker:
+    building one takes half a second, and each leaves its worker larger."""
+    codec = Codec(model)
+    gc.freeze()  # the model's pieces stay; collections need not visit them
+    return codec
+
+
 def encode_documents(docs: DataFrame, model: bytes, carry: tuple[str, ...] = ("doc_id",), text_column: str = "text") -> DataFrame:
     """Encode every text with a SentencePiece model (the bytes of its file).
 
@@ -174,22 +187,17 @@ def encode_documents(docs: DataFrame, model: bytes, carry: tuple[str, ...] = ("d
     out = out.add("token_ids", T.ArrayType(T.IntegerType())).add("n_tokens", T.IntegerType()).add("restored", T.BooleanType())
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import gc
-
-        gc.disable()  # hundreds of thousands of remembered words, none in a cycle
-        codec = None
         for batch in pieces(batches, "__text", 1 << 20):
-            codec = codec or Codec(model)
-            texts = batch.column("__text").to_pylist()
-            ids = codec.encode(texts)
+            codec = shared_codec(model)
+            texts = [codec.normalize(text) for text in batch.column("__text").to_pylist()]
+            ids = codec.encode_normalized(texts)
             sizes = np.array([len(x) for x in ids], "int32")
             offsets = np.concatenate([[0], np.cumsum(sizes)]).astype("int32")
             flat = np.concatenate(ids)
-            same = [codec.decode(x) == codec.normalize(t) for x, t in zip(ids, texts, strict=True)]
+            same = [codec.decode(x) == t for x, t in zip(ids, texts, strict=True)]
             columns = [batch.column(c) for c in range(batch.num_columns - 1)]
             columns += [pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)), pa.array(sizes), pa.array(same)]
             yield pa.RecordBatch.from_arrays(columns, [*carry, "token_ids", "n_tokens", "restored"])
-        gc.enable()
 
     rows = docs.select(*[F.col(f"`{c}`") for c in carry], F.coalesce(F.col(text_column), F.lit("")).alias("__text"))
     return rows.mapInArrow(encoded, out)
@@ -199,7 +207,7 @@ def decode_documents(tokens: DataFrame, model: bytes, id_column: str = "doc_id",
     """(`id`, `text`) of encoded documents; a null list of tokens gives a null text."""
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(model)
+        codec = shared_codec(model)
         for batch in batches:
             texts = [None if x is None else codec.decode(x) for x in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string())], ["id", "text"])

@@ -6,12 +6,14 @@ behind white space such a place is a boundary that no token, normalisation or
 merge reaches across, so the counts of the left chunk up to it and of the
 right chunk from it on add up to the count of the whole. If an overlap has no
 such place, it is widened. Ordinary texts are shorter than a chunk; their
-words are encoded once per task and looked up after that.
+words are encoded once in a Python worker and looked up after that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from typing import TYPE_CHECKING
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,9 +21,12 @@ from pyspark.sql import functions as F
 
 from pricemart.llm.common import pieces
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 CHUNK_CHARS, OVERLAP_CHARS = 32_768, 512
 
-#: Distinct words remembered in a task, and encoded at a time.
+#: Distinct words remembered in a Python worker, and encoded at a time.
 CACHE_WORDS, BATCH_WORDS = 500_000, 10_000
 
 SPACE = " \t\n\v\f\r"
@@ -54,6 +59,14 @@ def count_in_chunks(tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int
     return total + int((left >= counted_to).sum())
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(tokenizer_json: str) -> tuple[Tokenizer, dict[bytes, int]]:
+    """One tokenizer, and the counts of words seen, for all tasks of a Python worker."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(tokenizer_json), {}
+
+
 def count_tokens(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(`id`, `n_bytes`, `n_tokens`) of every whole text, as the tokenizers
     library counts them with this tokenizer, without added special tokens. The
@@ -62,12 +75,9 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id"
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import os
 
-        from tokenizers import Tokenizer
-
         os.environ.setdefault("RAYON_NUM_THREADS", "1")  # the tasks run side by side already
-        tokenizer, known = None, {}
         for batch in pieces(batches, "text", 2 << 20):
-            tokenizer = tokenizer or Tokenizer.from_str(tokenizer_json)
+            tokenizer, known = shared_tokenizer(tokenizer_json)
             texts = batch.column("text").to_pylist()
             short = [t.split() if len(t) <= CHUNK_CHARS else None for t in texts]
             words = {w for ws in short if ws for w in ws}
