@@ -20,6 +20,7 @@ from pricemart.plans import incremental as V
 from pricemart.plans import ingest as I
 from pricemart.plans import marts as P
 from pricemart.plans import models as M
+from pricemart.plans import reports as R
 from pricemart.sources import bronze as B
 from pricemart.sources import landing as L
 from pricemart.streaming import landed as SL
@@ -325,6 +326,35 @@ def price_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.price_anomaly_model(located_once(spark, tables_dir))
 
 
+def low_competition_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities whose stations charge nearly the same high price week after week."""
+    loc = located_once(spark, tables_dir)
+    return R.low_competition_screen(A.city_weekly_summary(loc), M.weekly_summary(loc))
+
+
+def rebranding_price_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations' prices against the market before and after a change of brand."""
+    TB.checkpoint_root(spark)
+    valid = validated(spark, tables_dir).checkpoint()
+    loc = M.located_facts(valid, TB.read_states(spark, tables_dir))
+    return R.rebranding_price_effect(A.station_brand_history(valid), loc, M.weekly_summary(loc))
+
+
+def weekly_summary_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly summary as one record per state and product, also published
+    as a JSON document per state."""
+    TB.checkpoint_root(spark)
+    feed = R.summary_feed(summary(spark, tables_dir)).checkpoint()
+    R.publish_feed(feed, TB.scratch_dir(spark, "summary-feed"))
+    return feed
+
+
+def source_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods without a load for over 45 days, up to the present moment."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return R.source_outages(TB.read_bronze_table(spark, tables_dir), now)
+
+
 # ---------------------------------------------------------------- landed files and ingest
 
 
@@ -426,6 +456,14 @@ def rerun_no_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return second.report
 
 
+def weekly_summary_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What ingesting the landed files changes in the weekly summary."""
+    _, bronze_path, _ = _ingest(spark, tables_dir, "revisions")
+    valid = M.validate_observations(M.stage_observations(B.read_bronze(spark, bronze_path)))
+    new = M.weekly_summary(M.located_facts(valid, TB.read_states(spark, tables_dir)))
+    return R.summary_revisions(summary(spark, tables_dir), new)
+
+
 # ---------------------------------------------------------------- checks and publication
 
 
