@@ -28,9 +28,6 @@ from pricemart.llm.word_hashes import word_hashes
 #: Bytes of text in a block, and tokens of the corpus for each shard, about.
 BLOCK_BYTES, SHARD_TOKENS = 12 << 20, 4_000_000
 
-#: Pairs seen less often share their context's remaining probability.
-MIN_COUNT = 2
-
 #: Probabilities are stored as steps of this many powers of ten, 255 for zero.
 STEP = 0.03
 
@@ -118,26 +115,24 @@ class Trie:
 
     Built from rising pairs (context << 32 | word) and their counts. What a
     context has seen `n` times with `t` different words leaves t / (n + t) for
-    words it has not seen; rare pairs leave theirs too."""
+    words it has not seen."""
 
     def __init__(self, pairs: np.ndarray, counts: np.ndarray):
         context = pairs >> np.uint64(32)
         starts = np.flatnonzero(np.append(True, context[1:] != context[:-1])) if len(pairs) else np.empty(0, "int64")
         sizes = np.diff(np.append(starts, len(pairs)))
         total = (np.add.reduceat(counts, starts) if len(starts) else counts[:0]) + sizes
-        kept = counts >= MIN_COUNT
-        share = np.where(kept, counts / np.repeat(total, sizes), 0.0)
+        share = counts / np.repeat(total, sizes)
         self.contexts = EliasFano(context[starts])
         self.rest = mapped(to_code(1 - np.add.reduceat(share, starts)) if len(starts) else np.empty(0, "uint8"))
-        owner = np.repeat(np.arange(len(starts)), sizes)[kept]
-        words = (pairs & np.uint64(0xFFFFFFFF))[kept]
-        pointers = np.searchsorted(owner, np.arange(len(starts) + 1))
+        owner = np.repeat(np.arange(len(starts)), sizes)
+        words = pairs & np.uint64(0xFFFFFFFF)
+        pointers = np.append(starts, len(pairs))
         self.pointers = EliasFano(pointers.astype("uint64"))
         lasts = np.zeros(len(starts) + 1, "uint64")
-        filled = np.flatnonzero(pointers[1:] > pointers[:-1])
-        lasts[filled + 1] = words[pointers[filled + 1] - 1] + np.uint64(1)
+        lasts[1:] = words[pointers[1:] - 1] + np.uint64(1)
         self.words = EliasFano(words + np.cumsum(lasts)[owner])
-        self.codes = mapped(to_code(share[kept]))
+        self.codes = mapped(to_code(share))
 
     def look_up(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of each pair's own probability, and of what its context leaves to others."""

@@ -42,7 +42,7 @@ def _expected(rows):
             single = (1 - unseen) * one[b] / n if one[b] else unseen
             seen, total = two.get(a, {}), 0
             total = sum(seen.values()) + len(seen)
-            own = {w: c / total for w, c in seen.items() if c >= lm.MIN_COUNT}
+            own = {w: c / total for w, c in seen.items()}
             score += log10(own.get(b, 0) + (1 - sum(own.values())) * single)
         yield held, len(words), sum(one[w] > 0 for w in words), n, base, score
 
@@ -65,6 +65,12 @@ def test_scores_match_plain_model(spark, monkeypatch, size):
         assert abs(r.score - score) <= lm.STEP * n  # probabilities are stored in steps
 
 
+def test_phrase_seen_once_in_training_counts(spark):
+    rows = [(1, "red kites circle above quiet hills", None, False), (2, "red kites circle above quiet hills", None, True), (3, "hills quiet above circle kites red", None, True)]
+    found = {r.id: r.score for r in lm.score_documents(spark.createDataFrame(rows, SCHEMA), F.col("held")).collect()}
+    assert found[2] > found[3] + 3
+
+
 def test_empty_table_and_no_training(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert lm.score_documents(empty, F.col("held")).count() == 0
