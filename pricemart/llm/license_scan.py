@@ -1,9 +1,11 @@
 """Licence notices in texts, by phrase and by similarity to known notices.
 
-Besides fixed phrases, every line is held against notice templates as a set of
-words: a line carries a template when it has enough of its words. Words are
-ordered from rare to common over the whole corpus. A matching line must then
-have one of a template's first few words, which selects the pairs to look at;
+Besides fixed phrases, every block of a text is held against notice templates
+as a set of words: a block carries a template when it has enough of its words.
+Blocks are the lines, and overlapping runs of words across line breaks, so that
+a notice is seen whole however it is wrapped. Words are ordered from rare to
+common over the whole corpus. A matching block must then have one of a
+template's first few words, which selects the pairs to look at;
 how far along both orders that word stands bounds what the rest can add. No
 match is lost, and no text is compared with all templates.
 """
@@ -36,12 +38,20 @@ TEMPLATES = [
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 ]
 
-#: Share of a template's words that a line must have.
+#: Share of a template's words that a block must have.
 CONTAINMENT = 0.8
 
+#: A run of words starts after every so many words and is twice as long, so each
+#: stretch of a text as long as the longest template is whole in one.
+RUN_STEP = max(len(text.split()) for _, text in TEMPLATES)
+
 #: What parts words in a lower-case text: all of ASCII but letters and digits.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+#: Overlapping runs of words. Each match moves on by `RUN_STEP` words, its group has twice as many.
+WORD = r"(?:[^\x00-\x2F\x3A-\x60\x7B-\x7F]++[\x00-\x2F\x3A-\x60\x7B-\x7F]*+)"
+RUNS = rf"(?=({WORD}{{1,{2 * RUN_STEP}}}+)){WORD}{{1,{RUN_STEP}}}+"
+
 
 def _strings(values: list[str]) -> Column:
     return F.array(*[F.lit(v) for v in values]).cast("array<string>")
@@ -65,22 +75,23 @@ def scan_licenses(docs: DataFrame, containment: float = CONTAINMENT, id_column:
     phrases), `first_word` and `last_word` (their least and greatest start,
     null without any), `base_labels` and `labels` (distinct, sorted, joined by
     commas; empty without any) and `score` (1 with a phrase, else the largest
-    share of a template's words in a line, if it reaches `containment`, else
+    share of a template's words in a block, if it reaches `containment`, else
     0). A null text counts as empty. Repeated rows are scanned each."""
     spark = docs.sparkSession
     templates = [(label, sorted(set(text.split()))) for label, text in TEMPLATES]
     needed = [ceil(containment * len(words) - 1e-9) for _, words in templates]
     vocabulary = _strings(sorted({w for _, words in templates for w in words} | {w for phrase in PHRASES for w in phrase.split()}))
 
-    # One pass over the texts keeps, of each line, its words that templates
-    # have. Texts that lack them as a whole aren't looked at line by line.
+    # One pass over the texts keeps, of each block, its words that templates
+    # have. Texts that lack them as a whole aren't looked at block by block.
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), ascii_lower(F.coalesce(F.col(text_column), F.lit(""))).alias("text"))
     rows = rows.select("id", "text", F.split("text", BETWEEN_WORDS).alias("words"))
     rows = rows.select("id", "text", "words", F.array_intersect("words", vocabulary).alias("known"))
     has = lambda words, need: F.size(F.array_intersect("known", _strings(words))) >= need
     may_match = reduce(Column.__or__, [has(words, need) for (_, words), need in zip(templates, needed, strict=True)])
     has_phrase = reduce(Column.__or__, [has(sorted(set(phrase.split())), len(set(phrase.split()))) for phrase in PHRASES])
-    lines = F.transform(F.split("text", "\n"), lambda line: F.array_intersect(F.split(line, BETWEEN_WORDS), vocabulary))
+    blocks = F.concat(F.split("text", "\n"), F.regexp_extract_all("text", F.lit(RUNS), F.lit(1)))
+    blocks = F.transform(blocks, lambda block: F.array_intersect(F.split(block, BETWEEN_WORDS), vocabulary))
     # A text that begins or ends between words is cut into an empty string there.
     outer = F.when(F.element_at("words", 1) == "", 1).otherwise(0) + F.when((F.element_at("words", -1) == "") & (F.size("words") > 1), 1).otherwise(0)
     rows = rows.select(
@@ -88,7 +99,7 @@ def scan_licenses(docs: DataFrame, containment: float = CONTAINMENT, id_column:
         "id",
         (F.size("words") - outer).cast("bigint").alias("n_words"),
         F.when(has_phrase, F.array_remove("words", "")).alias("words"),
-        F.when(may_match, F.filter(lines, lambda line: F.size(line) >= min(needed))).alias("held"),
+        F.when(may_match, F.filter(blocks, lambda block: F.size(block) >= min(needed))).alias("held"),
     )
     starts = F.when(F.col("words").isNotNull(), _phrase_starts(F.col("words"))).alias("starts")
     rows = stored(rows.select("row", "id", "n_words", starts, "held"), "license-words")

@@ -2,7 +2,7 @@
 
 import re
 
-from pricemart.llm.license_scan import CONTAINMENT, PHRASES, TEMPLATES, scan_licenses
+from pricemart.llm.license_scan import CONTAINMENT, PHRASES, RUN_STEP, TEMPLATES, scan_licenses
 
 SCHEMA = "doc_id bigint, text string, row string, words string"
 
@@ -13,9 +13,10 @@ def _expected(text):
     words = word.findall(text)
     starts = [(i, label) for phrase, label in PHRASES.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()]
     best = {}
-    for line in text.split("\n"):
+    runs = [words[i : i + 2 * RUN_STEP] for i in range(0, len(words), RUN_STEP)]
+    for block in [word.findall(line) for line in text.split("\n")] + runs:
         for label, template in TEMPLATES:
-            share = len(set(word.findall(line)) & set(template.split())) / len(set(template.split()))
+            share = len(set(block) & set(template.split())) / len(set(template.split()))
             if share >= CONTAINMENT - 1e-9:
                 best[label] = max(share, best.get(label, 0))
     places, base = [i for i, _ in starts], {label for _, label in starts}
@@ -39,5 +40,19 @@ def test_matches_plain_scan(spark):
         assert abs(r.score - _expected(texts[r.id])[-1]) < 1e-9
 
 
+def test_wrapped_notices_are_found(spark):
+    # The usual layout of two licence files, also as a comment, after made-up words.
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+    texts = {label: [before + sign + notice.replace("\n", "\n" + sign) for before in ("", "word " * 30 + "\n", "a b\n\n") for sign in ("", " * ")] for label, notice in (("mit", mit), ("bsd", bsd))}
+    texts["mit"].append("\n".join(mit.split()))
+    rows = [(i, text, label, None) for i, (label, text) in enumerate((label, text) for label, held in texts.items() for text in held)]
+    found = {r.id: r.labels for r in scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: label for i, _, label, _ in rows}
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
