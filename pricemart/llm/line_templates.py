@@ -1,14 +1,18 @@
 """Boilerplate lines by log templates.
 
 Lines are sorted into a tree of fixed depth: first by their number of tokens,
-then by their leading tokens, with tokens that hold a digit as wildcards. In a
-leaf, positions at which most lines agree are the template's fixed fields, and
-the others are variable. A line goes when its template recurs in enough
-different texts.
+then by their leading tokens, with tokens that hold a digit as wildcards. The
+rest of a line is cut into segments, and lines of a leaf that share two of them
+form a group, so a leaf can hold many templates and unrelated lines don't hide
+them. In a group, positions at which most lines agree are the template's fixed
+fields, and the others are variable. A line goes when its template recurs in
+enough different texts.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +26,15 @@ DEPTH = 3
 #: Shorter lines are never dropped: headings, list marks and blank lines recur in any text.
 MIN_TOKENS = 4
 
-#: Share of a template's positions that must be fixed, and of a leaf's lines that must agree on one.
+#: Parts of a line after its leading tokens.
+SEGMENTS = 4
+
+#: Share of a line's positions that must be fixed fields, and of a group's lines that must agree on one.
 FIXED_SHARE, AGREEMENT = 0.6, 0.5
 
+#: Texts that lines must be in, at least, when all they surely share is their leading tokens.
+LOOSE_TEXTS = 20
+
 
 def _masked(line: Column) -> Column:
     """The line with every token that holds a digit as a wildcard."""
@@ -36,6 +46,20 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(_masked(line))
 
 
+def _groups(leaf: Column, words: Column, need: Column) -> Column:
+    """(`group`, `need`) of every group a line is in: one for each two segments, and its leaf."""
+    rest = F.size(words) - DEPTH
+    cuts = [F.floor(rest * i / SEGMENTS).cast("int") for i in range(SEGMENTS + 1)]
+    sizes = [b - a for a, b in zip(cuts, cuts[1:])]
+    parts = [F.xxhash64(F.slice(words, a + DEPTH + 1, size)) for a, size in zip(cuts, sizes)]
+    group = lambda key, need: F.struct(key.alias("group"), need.cast("int").alias("need"))
+    pairs = [
+        F.when((sizes[i] > 0) & (sizes[j] > 0), group(F.xxhash64(leaf, F.lit(i), F.lit(j), parts[i], parts[j]), need))
+        for i, j in combinations(range(SEGMENTS), 2)
+    ]
+    return F.array_compact(F.array(group(leaf, F.greatest(need, F.lit(LOOSE_TEXTS))), *pairs))
+
+
 def recurring_lines(docs: DataFrame, min_texts: int, text_column: str = "text") -> DataFrame:
     """(`line`) hashes of the masked lines whose template recurs in at least
     `min_texts` different texts. Copies of one text count once."""
@@ -47,19 +71,24 @@ def recurring_lines(docs: DataFrame, min_texts: int, text_column: str = "text")
     spread = stored(placed.groupBy("leaf", "line").agg(F.count_distinct("source").alias("texts")), "line-spread")
     same = spread.where(F.col("texts") >= min_texts).select("line")
 
-    # Leaves where different lines together reach the number: find what they have in common.
+    # Leaves where different lines together reach the number: find what groups of them have in common.
     leaves = spread.groupBy("leaf").agg(F.count("*").alias("variants"), F.sum("texts").alias("texts")).where((F.col("variants") > 1) & (F.col("texts") >= min_texts))
-    open_lines = stored(spread.join(leaves.select("leaf", "variants"), "leaf"), "line-variants")
+    open_lines = stored(spread.join(leaves.select("leaf"), "leaf"), "line-variants")
     worded = lines.select(F.xxhash64("masked").alias("line"), "masked").join(open_lines.select("line"), "line", "left_semi").dropDuplicates(["line"])
-    fields = open_lines.join(worded, "line").select("leaf", "line", "texts", "variants", F.posexplode(F.split("masked", r"\s+")).alias("place", "token"))
-    fields = stored(fields, "line-fields")
-    agreed = fields.groupBy("leaf", "place", "token", "variants").agg(F.count("*").alias("n")).where(F.col("n") > F.col("variants") * AGREEMENT)
-    fixed = agreed.groupBy("leaf").agg(F.count("*").alias("fixed"))
-    fits = fields.join(agreed.select("leaf", "place", F.col("token").alias("agreed")), ["leaf", "place"], "left")
-    fits = fits.groupBy("leaf", "line", "texts").agg(F.count("*").alias("tokens"), F.count_if(F.col("token") == F.col("agreed")).alias("equal"))
-    fits = fits.join(fixed, "leaf").where((F.col("equal") == F.col("fixed")) & (F.col("fixed") >= F.col("tokens") * FIXED_SHARE))
-    general = fits.groupBy("leaf").agg(F.sum("texts").alias("all_texts")).where(F.col("all_texts") >= min_texts)
-    return same.unionByName(fits.join(general, "leaf", "left_semi").select("line")).distinct()
+    worded = stored(worded.select("line", F.split("masked", r"\s+").alias("words")), "line-words")
+    members = open_lines.join(worded, "line").select("line", "texts", F.inline(_groups(F.col("leaf"), F.col("words"), F.lit(min_texts))))
+    members = stored(members, "line-groups")
+    groups = members.groupBy("group", "need").agg(F.count("*").alias("variants"), F.sum("texts").alias("texts")).where((F.col("variants") > 1) & (F.col("texts") >= F.col("need")))
+    members = members.select("group", "line").join(groups.select("group", "need", "variants"), "group")
+    fields = stored(members.join(worded, "line").select("group", "line", "need", "variants", F.posexplode("words").alias("place", "token")), "line-fields")
+    agreed = fields.groupBy("group", "place", "token", "variants").agg(F.count("*").alias("n")).where(F.col("n") > F.col("variants") * AGREEMENT)
+    fits = fields.join(agreed.select("group", "place", F.col("token").alias("agreed")), ["group", "place"], "left")
+    fits = fits.groupBy("group", "line", "need").agg(F.count("*").alias("tokens"), F.count_if(F.col("token") == F.col("agreed")).alias("equal"))
+    fits = stored(fits.where(F.col("equal") >= F.col("tokens") * FIXED_SHARE).select("group", "line", "need"), "line-fits")
+    # A text with several lines of a group counts once.
+    held = fits.join(placed.select("source", "line").distinct(), "line").select("group", "need", "source").distinct()
+    general = held.groupBy("group", "need").agg(F.count("*").alias("texts")).where(F.col("texts") >= F.col("need"))
+    return same.unionByName(fits.join(general, "group", "left_semi").select("line")).distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, min_texts: int = 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

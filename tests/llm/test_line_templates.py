@@ -42,5 +42,18 @@ def test_exact_templates_match_plain_counts(spark, sf_small):
         assert not left & recurring
 
 
+def test_unrelated_lines_do_not_hide_templates(spark):
+    # Made-up pages: two templates and other lines, all of nine words with the same start.
+    names = ["ann", "bob", "cid", "dee", "eve", "flo", "gus", "hal"]
+    kinds = ["This entry was posted by {} in the archive", "This entry was last changed when {} came home"]
+    rows = [(i * 10 + k, kind.format(name), None, None) for i, name in enumerate(names) for k, kind in enumerate(kinds)]
+    others = [(i + 500, "This entry was " + " ".join(f"{name}{'x' * n}" for n in range(6)), None, None) for i, name in enumerate(names)]
+    # One text with many lines of a kind isn't many texts.
+    others.append((900, "\n".join(f"You can see the {name} from our old house" for name in names), None, None))
+    found = {r.id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows + others, SCHEMA), min_texts=5).collect()}
+    assert all(found[r[0]] == "" for r in rows)
+    assert all(found[r[0]] == r[1] for r in others)
+
+
 def test_empty_table(spark):
     assert drop_recurring_lines(spark.createDataFrame([], SCHEMA)).count() == 0
