@@ -26,6 +26,9 @@ DEPTH = 3
 #: Shorter lines are never dropped: headings, list marks and blank lines recur in any text.
 MIN_TOKENS = 4
 
+#: Lines of so many tokens are passages: they recur from two different texts on.
+PASSAGE_TOKENS = 50
+
 #: Parts of a line after its leading tokens.
 SEGMENTS = 4
 
@@ -60,23 +63,28 @@ def _groups(leaf: Column, words: Column, need: Column) -> Column:
     return F.array_compact(F.array(group(leaf, F.greatest(need, F.lit(LOOSE_TEXTS))), *pairs))
 
 
+def _needed(tokens: Column, min_texts: int) -> Column:
+    """How many different texts a line of so many tokens must recur in."""
+    return F.when(tokens >= PASSAGE_TOKENS, min(min_texts, 2)).otherwise(min_texts)
+
+
 def recurring_lines(docs: DataFrame, min_texts: int, text_column: str = "text") -> DataFrame:
     """(`line`) hashes of the masked lines whose template recurs in at least
-    `min_texts` different texts. Copies of one text count once."""
+    `min_texts` different texts, or two for passages. Copies of one text count once."""
     texts = docs.where(F.col(text_column).isNotNull()).select(F.xxhash64(text_column).alias("source"), F.explode(F.split(text_column, "\n")).alias("line"))
     lines = texts.select("source", _masked(F.col("line")).alias("masked"))
     start = F.regexp_extract("masked", rf"^(?:\S+\s+){{{DEPTH - 1}}}\S+", 0)
     lines = lines.select("source", "masked", F.regexp_count("masked", F.lit(r"\S+")).alias("tokens"), start.alias("start")).where(F.col("tokens") >= MIN_TOKENS)
-    placed = stored(lines.select("source", F.xxhash64("masked").alias("line"), F.xxhash64("tokens", "start").alias("leaf")), "line-leaves")
-    spread = stored(placed.groupBy("leaf", "line").agg(F.count_distinct("source").alias("texts")), "line-spread")
-    same = spread.where(F.col("texts") >= min_texts).select("line")
+    placed = stored(lines.select("source", F.xxhash64("masked").alias("line"), F.xxhash64("tokens", "start").alias("leaf"), _needed(F.col("tokens"), min_texts).alias("need")), "line-leaves")
+    spread = stored(placed.groupBy("leaf", "line", "need").agg(F.count_distinct("source").alias("texts")), "line-spread")
+    same = spread.where(F.col("texts") >= F.col("need")).select("line")
 
     # Leaves where different lines together reach the number: find what groups of them have in common.
-    leaves = spread.groupBy("leaf").agg(F.count("*").alias("variants"), F.sum("texts").alias("texts")).where((F.col("variants") > 1) & (F.col("texts") >= min_texts))
+    leaves = spread.groupBy("leaf", "need").agg(F.count("*").alias("variants"), F.sum("texts").alias("texts")).where((F.col("variants") > 1) & (F.col("texts") >= F.col("need")))
     open_lines = stored(spread.join(leaves.select("leaf"), "leaf"), "line-variants")
     worded = lines.select(F.xxhash64("masked").alias("line"), "masked").join(open_lines.select("line"), "line", "left_semi").dropDuplicates(["line"])
     worded = stored(worded.select("line", F.split("masked", r"\s+").alias("words")), "line-words")
-    members = open_lines.join(worded, "line").select("line", "texts", F.inline(_groups(F.col("leaf"), F.col("words"), F.lit(min_texts))))
+    members = open_lines.join(worded, "line").select("line", "texts", F.inline(_groups(F.col("leaf"), F.col("words"), F.col("need"))))
     members = stored(members, "line-groups")
     groups = members.groupBy("group", "need").agg(F.count("*").alias("variants"), F.sum("texts").alias("texts")).where((F.col("variants") > 1) & (F.col("texts") >= F.col("need")))
     members = members.select("group", "line").join(groups.select("group", "need", "variants"), "group")
@@ -91,7 +99,7 @@ def recurring_lines(docs: DataFrame, min_texts: int, text_column: str = "text")
     return same.unionByName(fits.join(general, "group", "left_semi").select("line")).distinct()
 
 
-def drop_recurring_lines(docs: DataFrame, min_texts: int = 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, min_texts: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every document without its boilerplate lines.
 
     Returns one row per input row: `id`, `text`, `n_lines` and `n_dropped`. A

@@ -115,7 +115,7 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines whose template recurs in 20 different texts."""
+    """Every document without the lines whose template recurs in different texts."""
     return line_templates.drop_recurring_lines(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
 
 

@@ -55,5 +55,14 @@ def test_unrelated_lines_do_not_hide_templates(spark):
     assert all(found[r[0]] == r[1] for r in others)
 
 
+def test_passages_of_few_texts_go(spark):
+    # Made-up passages that two and three texts share.
+    passage, sentence = " ".join(f"word{'x' * n}" for n in range(50)), "a sentence that three texts share"
+    rows = [(i, f"own words of text {'x' * i}\n{passage if i < 3 else sentence}", None, None) for i in range(1, 6)]
+    rows.append((6, "a sentence that only one text has", None, None))
+    found = {r.id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: f"own words of text {'x' * i}" for i in range(1, 6)} | {6: rows[-1][1]}
+
+
 def test_empty_table(spark):
     assert drop_recurring_lines(spark.createDataFrame([], SCHEMA)).count() == 0
