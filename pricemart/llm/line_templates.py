@@ -23,8 +23,8 @@ WILDCARD = "<*>"
 #: Leading tokens that choose a leaf.
 DEPTH = 3
 
-#: Shorter lines are never dropped: headings, list marks and blank lines recur in any text.
-MIN_TOKENS = 4
+#: Lines without letters are never dropped: blank lines, numbers and list marks recur in any text.
+LETTER = r"\p{L}"
 
 #: Lines of so many tokens are passages: they recur from two different texts on.
 PASSAGE_TOKENS = 50
@@ -35,14 +35,18 @@ SEGMENTS = 4
 #: Share of a line's positions that must be fixed fields, and of a group's lines that must agree on one.
 FIXED_SHARE, AGREEMENT = 0.6, 0.5
 
-#: Texts that lines must be in, at least, when all they surely share is their leading tokens.
+#: Lines with fewer tokens may be headings or short sentences of many texts.
+SHORT_TOKENS = 4
+
+#: Texts that short lines must be in, at least, and lines that surely share their leading tokens only.
 LOOSE_TEXTS = 20
 
 
 def _masked(line: Column) -> Column:
-    """The line with every token that holds a digit as a wildcard."""
+    """The line with every token that holds a digit as a wildcard, if that leaves any letters."""
     line = F.trim(line)
-    return F.when(line.rlike(r"\d"), F.regexp_replace(line, r"(?<!\S)(?=\S*\d)\S+", WILDCARD)).otherwise(line)
+    worded = line.rlike(r"\d") & line.rlike(rf"(?<!\S)(?=[^\s\d]*{LETTER})[^\s\d]+(?!\S)")
+    return F.when(worded, F.regexp_replace(line, r"(?<!\S)(?=\S*\d)\S+", WILDCARD)).otherwise(line)
 
 
 def _line_hash(line: Column) -> Column:
@@ -65,22 +69,24 @@ def _groups(leaf: Column, words: Column, need: Column) -> Column:
 
 def _needed(tokens: Column, min_texts: int) -> Column:
     """How many different texts a line of so many tokens must recur in."""
-    return F.when(tokens >= PASSAGE_TOKENS, min(min_texts, 2)).otherwise(min_texts)
+    return F.when(tokens >= PASSAGE_TOKENS, min(min_texts, 2)).when(tokens < SHORT_TOKENS, max(min_texts, LOOSE_TEXTS)).otherwise(min_texts)
 
 
 def recurring_lines(docs: DataFrame, min_texts: int, text_column: str = "text") -> DataFrame:
     """(`line`) hashes of the masked lines whose template recurs in at least
-    `min_texts` different texts, or two for passages. Copies of one text count once."""
+    `min_texts` different texts, or two for passages and `LOOSE_TEXTS` for
+    short lines. Copies of one text count once."""
     texts = docs.where(F.col(text_column).isNotNull()).select(F.xxhash64(text_column).alias("source"), F.explode(F.split(text_column, "\n")).alias("line"))
     lines = texts.select("source", _masked(F.col("line")).alias("masked"))
     start = F.regexp_extract("masked", rf"^(?:\S+\s+){{{DEPTH - 1}}}\S+", 0)
-    lines = lines.select("source", "masked", F.regexp_count("masked", F.lit(r"\S+")).alias("tokens"), start.alias("start")).where(F.col("tokens") >= MIN_TOKENS)
-    placed = stored(lines.select("source", F.xxhash64("masked").alias("line"), F.xxhash64("tokens", "start").alias("leaf"), _needed(F.col("tokens"), min_texts).alias("need")), "line-leaves")
-    spread = stored(placed.groupBy("leaf", "line", "need").agg(F.count_distinct("source").alias("texts")), "line-spread")
+    lines = lines.select("source", "masked", F.regexp_count("masked", F.lit(r"\S+")).alias("tokens"), start.alias("start")).where(F.col("masked").rlike(LETTER))
+    placed = stored(lines.select("source", F.xxhash64("masked").alias("line"), F.xxhash64("tokens", "start").alias("leaf"), _needed(F.col("tokens"), min_texts).alias("need"), (F.col("tokens") < SHORT_TOKENS).alias("short")), "line-leaves")
+    spread = stored(placed.groupBy("leaf", "line", "need", "short").agg(F.count_distinct("source").alias("texts")), "line-spread")
     same = spread.where(F.col("texts") >= F.col("need")).select("line")
 
     # Leaves where different lines together reach the number: find what groups of them have in common.
-    leaves = spread.groupBy("leaf", "need").agg(F.count("*").alias("variants"), F.sum("texts").alias("texts")).where((F.col("variants") > 1) & (F.col("texts") >= F.col("need")))
+    # Those of short lines hold one wording each, or lines without a common start.
+    leaves = spread.where(~F.col("short")).groupBy("leaf", "need").agg(F.count("*").alias("variants"), F.sum("texts").alias("texts")).where((F.col("variants") > 1) & (F.col("texts") >= F.col("need")))
     open_lines = stored(spread.join(leaves.select("leaf"), "leaf"), "line-variants")
     worded = lines.select(F.xxhash64("masked").alias("line"), "masked").join(open_lines.select("line"), "line", "left_semi").dropDuplicates(["line"])
     worded = stored(worded.select("line", F.split("masked", r"\s+").alias("words")), "line-words")

@@ -64,5 +64,12 @@ def test_passages_of_few_texts_go(spark):
     assert found == {i: f"own words of text {'x' * i}" for i in range(1, 6)} | {6: rows[-1][1]}
 
 
+def test_short_lines_go_and_lines_without_letters_stay(spark):
+    # Made-up pages with a short footer, a row of numbers, and names that hold a digit.
+    rows = [(i, f"own{'x' * i} words\nAll rights reserved.\nPage {i}\n\n1 2 3 {i}\n---\nB{i}\nMenu", None, None) for i in range(1, 26)]
+    found = drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.id: r.text for r in found} == {i: f"own{'x' * i} words\n\n1 2 3 {i}\n---\nB{i}" for i in range(1, 26)}
+
+
 def test_empty_table(spark):
     assert drop_recurring_lines(spark.createDataFrame([], SCHEMA)).count() == 0
