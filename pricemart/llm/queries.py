@@ -11,6 +11,7 @@ from pricemart.llm import (
     content_sort,
     license_scan,
     line_templates,
+    merkle_manifest,
     mixing,
     near_duplicates,
     ngram_trie,
@@ -123,3 +124,15 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a bigram model of four of five folds."""
     held_out = common.id_fold(F.col("doc_id")) == 1
     return ngram_trie.score_documents(read_table(spark, tables_dir, "documents"), held_out).withColumnRenamed("id", "doc_id")
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in the manifest, and whether the manifest tells
+    that line breaks were lost in half of the documents."""
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    now = F.when(damaged, merkle_manifest.row_digest(*others, F.replace(F.col("text"), F.lit("\n"), F.lit(""))))
+    found = merkle_manifest.manifest(read_table(spark, tables_dir, "documents"), carry=("doc_id", now.alias("now")))
+    folded = merkle_manifest.fold(F.coalesce("row.now", "leaf"), F.col("proof"))
+    found = found.select("row.doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
