@@ -17,6 +17,7 @@ from pricemart.llm import (
     ngram_trie,
     sentencepiece_codec,
     token_counts,
+    vector_codes,
 )
 from pricemart.llm import exact_topk as topk
 from pricemart.tables import read_table
@@ -136,3 +137,12 @@ def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
     folded = merkle_manifest.fold(F.coalesce("row.now", "leaf"), F.col("proof"))
     found = found.select("row.doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root"))
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def coded_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as four bytes, its error, and the error of all vectors with its label."""
+    found, codebooks = vector_codes.fit_codes(read_table(spark, tables_dir, "embeddings"), carry=("vec_id", "label"))
+    found = found.withColumn("labelled", F.struct("row.label"))
+    by_label = common.stored(found.groupBy("labelled").agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256")
+    return found.join(by_label, "labelled").select("row.vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", digest)
