@@ -15,6 +15,7 @@ from pricemart.llm import (
     mixing,
     near_duplicates,
     ngram_trie,
+    secret_scan,
     sentencepiece_codec,
     token_counts,
     vector_codes,
@@ -146,3 +147,13 @@ def coded_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_label = common.stored(found.groupBy("labelled").agg(F.sum("error").alias("label_error")), "label-errors")
     digest = F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256")
     return found.join(by_label, "labelled").select("row.vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", digest)
+
+
+def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds secrets: counts of the fixed patterns, their digest, and all spans."""
+    found = secret_scan.scan_secrets(read_table(spark, tables_dir, "documents"))
+    patterns = (secret_scan.ASSIGN, secret_scan.ACCESS, secret_scan.HEX)
+    of_kind = lambda *kinds: F.filter("findings", lambda f: f["kind"].isin(*kinds))
+    spans = lambda findings: F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+    counts = [F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in patterns]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(spans(of_kind(*patterns)), 256).alias("base_sha256"), spans(F.col("findings")).alias("spans"))
