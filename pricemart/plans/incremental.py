@@ -2,15 +2,15 @@
 
 Instead of rebuilding the price fact or the brand history in full, only the
 observation keys whose bronze rows changed are recomputed, and only the
-table partitions holding them are rewritten:
+slices of the table holding them are rewritten:
 
-- the fact is partitioned by month of observation, so a batch of late or
+- the fact is sliced by month of observation, so a batch of late or
   corrected rows rewrites the months it touches;
-- the brand history is partitioned by a hash bucket of the station, and a
+- the brand history is sliced by a hash bucket of the station, and a
   touched station's history is recomputed from all its validated rows.
 
-Each rewritten partition is computed completely before it replaces the old
-one, so no observation id appears twice in the table at any point.
+All rewritten slices replace the old ones at once, so no observation id appears
+twice in the table at any point, and a merge that stops leaves it as it was.
 """
 
 from __future__ import annotations
@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from pricemart.functions import columns as C
 from pricemart.plans import analytics as A
 from pricemart.plans import models as M
-from pricemart.sources import bronze as B
+from pricemart.sources.versions import Change, VersionedTables
 from pricemart.tables import checkpoint_root
 
+FACT, HISTORY = "fact_price", "brand_history"
+
 HISTORY_BUCKETS = 64
 
 
@@ -36,26 +38,16 @@ def _month(col: str = "observed_on") -> Column:
     return F.trunc(F.col(col), "month")
 
 
-def _replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partition: str) -> None:
-    (
-        rows.checkpoint()
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
-
-
 # ---------------------------------------------------------------- price fact
 
 
 def publish_fact(fact: DataFrame, path: str) -> None:
-    """Write the price fact in full, partitioned by month of observation."""
-    fact.withColumn("observed_month", _month()).write.mode("overwrite").partitionBy("observed_month").parquet(path)
+    """Write the price fact in full, sliced by month of observation."""
+    VersionedTables(fact.sparkSession, path).commit(Change(FACT, fact.withColumn("observed_month", _month()), by="observed_month"))
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*M.FACT_COLUMNS)
+    return VersionedTables(spark, path).read(FACT).select(*M.FACT_COLUMNS)
 
 
 def merge_fact(spark: SparkSession, path: str, staged: DataFrame, changed_ids: DataFrame) -> None:
@@ -73,7 +65,8 @@ def merge_fact(spark: SparkSession, path: str, staged: DataFrame, changed_ids: D
     # Months that may change: those of every changed key in the new staged
     # rows, and those where the stored fact holds a changed key (its rows may
     # have disappeared from bronze altogether).
-    stored = spark.read.parquet(path)
+    store = VersionedTables(spark, path)
+    stored = store.read(FACT)
     months = (
         keyed.join(changed_ids, "observation_id", "left_semi")
         .where(F.col("observed_on").isNotNull())
@@ -84,12 +77,8 @@ def merge_fact(spark: SparkSession, path: str, staged: DataFrame, changed_ids: D
     )
     old = stored.join(months, "observed_month", "left_semi")
     kept = old.join(changed_ids, "observation_id", "left_anti")
-    new = kept.unionByName(fresh.select(*kept.columns)).checkpoint()
-    _replace_partitions(spark, new, path, "observed_month")
-    emptied = months.join(new.select("observed_month").distinct(), "observed_month", "left_anti")
-    B.empty_partitions(
-        spark, path, "observed_month", [str(r.observed_month) for r in emptied.collect()], new.drop("observed_month").schema
-    )
+    new = kept.unionByName(fresh.select(*kept.columns))
+    store.commit(Change(FACT, new, by="observed_month", emptied=[r.observed_month for r in months.collect()]))
 
 
 # ---------------------------------------------------------------- brand history
@@ -103,11 +92,11 @@ HISTORY_COLUMNS = ["tax_id", "valid_from", "brand", "valid_to", "n_days", "is_cu
 
 
 def publish_history(history: DataFrame, path: str) -> None:
-    history.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    VersionedTables(history.sparkSession, path).commit(Change(HISTORY, history.withColumn("bucket", _bucket()), by="bucket"))
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
+    return VersionedTables(spark, path).read(HISTORY).select(*HISTORY_COLUMNS)
 
 
 def merge_history(spark: SparkSession, path: str, staged: DataFrame, changed_stations: DataFrame) -> None:
@@ -124,9 +113,8 @@ def merge_history(spark: SparkSession, path: str, staged: DataFrame, changed_sta
     validated = M.validate_observations(staged.join(stations, "tax_id", "left_semi"))
     fresh = A.station_brand_history(validated).withColumn("bucket", _bucket())
     buckets = stations.select(_bucket().alias("bucket")).distinct()
-    old = spark.read.parquet(path).join(buckets, "bucket", "left_semi")
+    store = VersionedTables(spark, path)
+    old = store.read(HISTORY).join(buckets, "bucket", "left_semi")
     kept = old.join(stations, "tax_id", "left_anti")
-    new = kept.unionByName(fresh.select(*kept.columns)).checkpoint()
-    _replace_partitions(spark, new, path, "bucket")
-    emptied = buckets.join(new.select("bucket").distinct(), "bucket", "left_anti")
-    B.empty_partitions(spark, path, "bucket", [str(r.bucket) for r in emptied.collect()], new.drop("bucket").schema)
+    new = kept.unionByName(fresh.select(*kept.columns))
+    store.commit(Change(HISTORY, new, by="bucket", emptied=[r.bucket for r in buckets.collect()]))

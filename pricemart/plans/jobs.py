@@ -369,13 +369,12 @@ def _run_time(spark: SparkSession, tables_dir: str):
 
 
 def _workspace(spark: SparkSession, tables_dir: str, label: str) -> tuple[str, str]:
-    """A fresh bronze store and ledger seeded from the given tables."""
+    """A fresh bronze store and ledger on top of the given tables; bronze rows
+    are read where they are."""
     ws = TB.scratch_dir(spark, label)
     bronze_path, ledger_path = f"{ws}/bronze", f"{ws}/ledger"
-    B.create_bronze(TB.read_bronze_table(spark, tables_dir), bronze_path)
-    TB.read_table(spark, tables_dir, "ingest_ledger").select("mode", "source_file", "sha256").coalesce(1).write.parquet(
-        ledger_path
-    )
+    B.open_bronze(spark, bronze_path, TB.table_path(tables_dir, "fuel_obs"))
+    B.write_ledger(TB.read_table(spark, tables_dir, "ingest_ledger"), ledger_path)
     return bronze_path, ledger_path
 
 

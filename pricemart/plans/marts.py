@@ -5,7 +5,8 @@ The validated layer is the expensive part (a shuffle for deduplication) and
 feeds four models and several checks, so it is checkpointed once; the
 aggregated marts are checkpointed too, and the price fact stays a cheap
 projection of the checkpointed layer. All 29 checks run before anything is
-written; publication replaces each mart in full.
+written; publication replaces all marts together, so readers never see marts
+of two builds.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricemart.operators import quality as Q
 from pricemart.plans import models as M
+from pricemart.sources.versions import Change, VersionedTables
 from pricemart.tables import checkpoint_root
 
 log = logging.getLogger(__name__)
@@ -127,9 +129,15 @@ def quality_report(m: Models, negative_limit: float = 0.05, exclusion_limit: flo
 
 
 def publish(marts: dict[str, DataFrame], target: str) -> None:
-    """Replace each mart in full under `target/<name>`."""
-    for name, df in marts.items():
-        df.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{name}")
+    """Replace all marts in the store at `target` at once; a publication that
+    stops halfway leaves the earlier ones."""
+    spark = next(iter(marts.values())).sparkSession
+    VersionedTables(spark, target).commit(*[Change(name, df) for name, df in marts.items()])
+
+
+def read_mart(spark: SparkSession, target: str, name: str) -> DataFrame | None:
+    """A mart as last published to `target`, None before the first time."""
+    return VersionedTables(spark, target).read(name)
 
 
 def build_and_check_marts(spark: SparkSession, bronze: DataFrame, states: DataFrame, target: str) -> BuildResult:

@@ -5,6 +5,7 @@ Input tables are Parquet files named `<table>.parquet` inside one folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -55,9 +56,13 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read `<tables_dir>/<name>.parquet`."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def read_bronze_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,8 +78,9 @@ def read_states(spark: SparkSession, tables_dir: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints.
 
-    Uses the session's checkpoint directory; only when none is configured
-    (a local run or a test) does it create one and register it.
+    Uses the session's checkpoint directory. Only a local session without one
+    gets a temporary folder; on a cluster that would be a folder that other
+    machines can't see, so there it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -82,6 +88,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
             sc.setCheckpointDir(configured)
+        elif not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         else:
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="pricemart-checkpoints-"))
         current = sc.getCheckpointDir()

@@ -125,7 +125,7 @@ def test_error_blocks_publication_and_keeps_earlier_marts(spark):
     target = tempfile.mkdtemp(prefix="pricemart-marts-test-")
     good = P.build_and_check_marts(spark, spark.createDataFrame(ROWS, BRONZE_SCHEMA), states, target)
     assert good.published
-    before = spark.read.parquet(f"{target}/fact_price").count()
+    before = P.read_mart(spark, target, "fact_price").count()
     # Made-up injected price far outside the plausible range.
     bad_rows = ROWS + [_row("b.csv", "SP", "SÃO PAULO", "44444444000144", "GASOLINA", "20/01/2024", "99,000", None,
                             "R$ / litro", "ALFA")]
@@ -135,4 +135,4 @@ def test_error_blocks_publication_and_keeps_earlier_marts(spark):
     assert report[("fact_price", "price_range")] == (1, "error")
     assert report[("staged", "exclusion_rate")][1] == "warn"
     assert len(report) == 29
-    assert spark.read.parquet(f"{target}/fact_price").count() == before
+    assert P.read_mart(spark, target, "fact_price").count() == before
