@@ -145,16 +145,17 @@ def relative_change(cur: Column, prev: Column, digits: int = 4) -> Column:
     return ratio(cur - prev, prev, digits)
 
 
-def truncated_quantiles(price: Column, probs: tuple[float, ...] = (0.25, 0.5, 0.75)) -> Column:
+def truncated_quantiles(price: Column, probs: tuple[float, ...] = (0.25, 0.5, 0.75), times: Column | int = 1) -> Column:
     """Exact, linearly interpolated quantiles of a DECIMAL(10,3) price,
     truncated toward zero to 3 decimals.
 
     Works on the integer number of thousandths so interpolation is exact in
     double (fractions are multiples of 1/4), then truncates with a bigint cast.
+    Each price counts `times` times.
     Returns an array aligned with `probs`; use `quantile_at` to read it.
     """
     thousandths = (price * F.lit(1000)).cast("bigint")
-    return F.percentile(thousandths, list(probs))
+    return F.percentile(thousandths, list(probs), times)
 
 
 def quantile_at(quantiles: Column, i: int) -> Column:

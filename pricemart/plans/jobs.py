@@ -511,14 +511,16 @@ def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 
+def _as_stream(tables_dir: str, name: str) -> str:
+    """A table's path for a stream, which takes a single file only as a pattern."""
+    return TB.table_path(tables_dir, f"[{name[0]}]{name[1:]}")
+
+
 def _observation_stream(spark: SparkSession, tables_dir: str, label: str) -> S.ObservationStores:
-    """Stream the bronze table, laid out as four landing files grouped by
-    source file, into fresh stores, two landing files per micro-batch."""
+    """Stream the files of the bronze table, where they are, into fresh stores."""
     ws = TB.scratch_dir(spark, label)
-    source = f"{ws}/landing"
-    TB.read_bronze_table(spark, tables_dir).repartition(4, "source_file").write.parquet(source)
     stores = S.ObservationStores(spark, f"{ws}/stores", TB.read_states(spark, tables_dir))
-    S.run_observation_stream(spark, source, stores, f"{ws}/checkpoint", files_per_batch=2)
+    S.run_observation_stream(spark, _as_stream(tables_dir, "fuel_obs"), stores, f"{ws}/checkpoint")
     return stores
 
 
@@ -542,10 +544,8 @@ def stream_ingest_landed_files(spark: SparkSession, tables_dir: str) -> DataFram
     bronze_path, ledger_path = _workspace(spark, tables_dir, "stream-ingest")
     I.switch_mode(spark, bronze_path, ledger_path, "real")
     ws = bronze_path.rsplit("/", 1)[0]
-    source = f"{ws}/landing"
-    _landed(spark, tables_dir).orderBy("landed_at", "file_id").coalesce(1).write.parquet(source)
     loader = SL.LandedFileLoader(spark, bronze_path, ledger_path, "real")
-    SL.run_landed_stream(spark, source, loader, f"{ws}/checkpoint")
+    SL.run_landed_stream(spark, _as_stream(tables_dir, "landed_files"), loader, f"{ws}/checkpoint")
     return B.read_bronze(spark, bronze_path)
 
 

@@ -227,10 +227,21 @@ def weekly_summary(located: DataFrame) -> DataFrame:
     """Per (week, state, region, product): count, exact truncated quartiles,
     extremes and the change of the median against the previous observed week
     of the same (state, product), however far back."""
+    return summary_of_prices(located.withColumn("n", F.lit(1)))
+
+
+def price_counts(located: DataFrame) -> DataFrame:
+    """How often each price occurs in a (week, state, product). The quartiles of
+    a group follow from its counts, which are as few as its different prices."""
+    return located.groupBy("week", "state", "product", "sale_price").agg(F.count(F.lit(1)).alias("n"))
+
+
+def summary_of_prices(prices: DataFrame) -> DataFrame:
+    """`weekly_summary` of prices that occur `n` times each."""
     q = "__quartiles"
-    grouped = located.groupBy("week", "state", "region", "product").agg(
-        F.count(F.lit(1)).alias("n_observations"),
-        C.truncated_quantiles(F.col("sale_price")).alias(q),
+    grouped = prices.groupBy("week", "state", "region", "product").agg(
+        F.sum("n").alias("n_observations"),
+        C.truncated_quantiles(F.col("sale_price"), times=F.col("n")).alias(q),
         F.min("sale_price").alias("min_price"),
         F.max("sale_price").alias("max_price"),
     )

@@ -2,20 +2,21 @@
 dimension current while bronze rows stream in.
 
 Bronze rows arrive through a Structured Streaming file source in any order
-and batch split. Each micro-batch is merged by `foreachBatch` into three
-stores under one folder:
+and batch split. Each micro-batch is merged by `foreachBatch` into three tables
+that switch to their new version together:
 
-- `winners/`: the current winning row of every observation key, valid or
+- `winners`: the current winning row of every observation key, valid or
   not (an invalid newer row must still displace an older valid one),
-  partitioned by week so a batch rewrites only the weeks it touches;
-- `summary/`: weekly groups (without the week-on-week change, which is
-  derived on read because it links neighbouring weeks);
-- `stations/`: latest attributes per station, refreshed from the rewritten
-  weeks (see `_refresh_stations`).
-
-The merge is "top one per key over stored rows plus batch rows", which is
-idempotent, so a batch replayed after a restart changes nothing; progress
-lives in the query's checkpoint location.
+  sliced by week so a batch rewrites only the weeks it touches;
+- `prices`: how often each valid price occurs per week, state and product. A
+  batch adds the prices that won and takes away those they displaced, and
+  exact quartiles follow from the counts on read;
+- `stations`: latest attributes per station, refreshed from the rewritten
+  weeks (see `_current_stations`).
+
+The merge is "top one per key over stored rows plus batch rows". A batch that is
+replayed after a stop finds its rows either all merged, and changes nothing, or
+all missing; progress lives in the query's checkpoint location.
 """
 
 from __future__ import annotations
@@ -27,103 +28,84 @@ from pricemart.functions import columns as C
 from pricemart.operators.dedup import dedup_latest
 from pricemart.operators.joins import attach_region
 from pricemart.plans import models as M
+from pricemart.sources.versions import Change, VersionedTables
 from pricemart.tables import BRONZE_SCHEMA, checkpoint_root
 
+WINNERS, PRICES, STATIONS = "winners", "prices", "stations"
 WINNER_COLUMNS = M.STAGED_COLUMNS + ["week"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+def _prices(winners: DataFrame, sign: int) -> DataFrame:
+    """The valid prices of winners that have a location, counted with a sign."""
+    located = winners.where(M.is_valid(winners) & F.col("state").isNotNull() & F.col("city").isNotNull())
+    return M.price_counts(located).withColumn("n", F.col("n") * sign)
 
 
 class ObservationStores:
-    """The three stores kept by the stream, and how a batch merges into them."""
+    """The tables kept by the stream, and how a batch merges into them."""
 
     def __init__(self, spark: SparkSession, root: str, states: DataFrame):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.states = states
-
-    @property
-    def winners_path(self) -> str:
-        return f"{self.root}/winners"
-
-    @property
-    def summary_path(self) -> str:
-        return f"{self.root}/summary"
-
-    @property
-    def stations_path(self) -> str:
-        return f"{self.root}/stations"
+        self.tables = VersionedTables(spark, root)
 
     # ------------------------------------------------------------ reads
 
     def winners(self) -> DataFrame:
-        return self.spark.read.parquet(self.winners_path)
+        return self.tables.read(WINNERS)
 
     def validated(self) -> DataFrame:
         """The validated set: valid current winners with ids and margin flags."""
-        w = self.winners().select(*M.STAGED_COLUMNS)
+        return self._validated(self.winners())
+
+    @staticmethod
+    def _validated(winners: DataFrame) -> DataFrame:
+        w = winners.select(*M.STAGED_COLUMNS)
         return M.with_validation_columns(w.where(M.is_valid(w))).select(*M.VALIDATED_COLUMNS)
 
     def weekly_summary(self) -> DataFrame:
         """The summary with the change against the previous observed week."""
-        from pyspark.sql import Window
-
-        s = self.spark.read.parquet(self.summary_path)
-        prev = F.lag("median_price").over(Window.partitionBy("state", "product").orderBy("week"))
-        return s.withColumn("weekly_change", C.relative_change(F.col("median_price"), prev)).select(
-            *M.SUMMARY_COLUMNS
-        )
+        return M.summary_of_prices(attach_region(self.tables.read(PRICES), self.states))
 
     def stations(self) -> DataFrame:
-        return self.spark.read.parquet(self.stations_path)
+        return self.tables.read(STATIONS)
 
     # ------------------------------------------------------------ merge
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         checkpoint_root(self.spark)
         staged = M.stage_observations(batch.select(*BRONZE_SCHEMA.fieldNames()))
-        fresh = M.observation_winners(staged).withColumn("week", C.week_start("observed_on")).checkpoint()
-        if fresh.isEmpty():
+        fresh = M.observation_winners(staged).withColumn("week", C.week_start("observed_on")).select(*WINNER_COLUMNS).checkpoint()
+        weeks = [r.week for r in fresh.select("week").distinct().collect()]
+        if not weeks:
             return
-        weeks = fresh.select(F.col("week").alias("__week")).distinct()
-        if _exists(self.spark, self.winners_path):
-            old = self.winners().join(weeks, F.col("week").eqNullSafe(F.col("__week")), "left_semi")
-            merged = dedup_latest(old.unionByName(fresh), M.OBSERVATION_KEY, M.WINNER_ORDER)
+        before = self.tables.read(WINNERS)
+        if before is None:
+            merged, changes = fresh, _prices(fresh, 1)
+            stations = M.dim_station(merged.where(M.is_valid(merged)))
         else:
-            merged = fresh
-        merged = merged.select(*WINNER_COLUMNS).checkpoint()
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("week")
-            .parquet(self.winners_path)
+            touched = F.coalesce(F.col("week").isin([w for w in weeks if w]), F.lit(None in weeks))
+            key = F.struct(*M.OBSERVATION_KEY)
+            keys = fresh.select(key.alias("__key"))
+            old = before.where(touched).withColumn("__key", key)
+            rivals = old.join(keys, "__key", "left_semi").drop("__key")
+            winners = dedup_latest(rivals.unionByName(fresh), M.OBSERVATION_KEY, M.WINNER_ORDER).select(*WINNER_COLUMNS)
+            merged = old.join(keys, "__key", "left_anti").drop("__key").unionByName(winners).checkpoint()
+            changes = self.tables.read(PRICES).where(touched).unionByName(_prices(rivals, -1)).unionByName(_prices(winners, 1))
+            changes = changes.groupBy("week", "state", "product", "sale_price").agg(F.sum("n").alias("n")).where("n != 0")
+            stations = self._current_stations(merged, before.where(~touched))
+        self.tables.commit(
+            Change(WINNERS, merged, by="week", emptied=weeks),
+            Change(PRICES, changes, by="week", emptied=weeks),
+            Change(STATIONS, stations),
         )
-        self._refresh_summary(merged)
-        self._refresh_stations(merged)
-
-    def _refresh_summary(self, touched_winners: DataFrame) -> None:
-        """Recompute the summary groups of the touched weeks from the stored
-        winners of those weeks, keep the others."""
-        valid = touched_winners.where(M.is_valid(touched_winners))
-        located = valid.where(F.col("state").isNotNull() & F.col("city").isNotNull())
-        groups = M.weekly_summary(attach_region(located, self.states)).drop("weekly_change")
-        weeks = touched_winners.select("week").distinct()
-        if _exists(self.spark, self.summary_path):
-            kept = self.spark.read.parquet(self.summary_path).join(weeks, "week", "left_anti")
-            groups = kept.unionByName(groups)
-        groups.checkpoint().write.mode("overwrite").parquet(self.summary_path)
-
-    def _refresh_stations(self, merged: DataFrame) -> None:
-        """Bring the latest attributes of the stations touched by the batch up
-        to date, reading only the rewritten weeks in the common case.
-
-        `merged` holds every current winner of the weeks the batch touched, so
+
+    def _current_stations(self, merged: DataFrame, others: DataFrame) -> DataFrame:
+        """The latest attributes of all stations after a batch, reading only the
+        rewritten weeks in the common case.
+
+        `merged` holds every current winner of the weeks the batch touched, and
+        `others` those of all other weeks, so
         the touched stations are those with a row in it. For each of them:
 
         - no stored row: the best valid row of the touched weeks;
@@ -135,9 +117,6 @@ class ObservationStores:
         """
         new_best = M.dim_station(merged.where(M.is_valid(merged)))
         cols = new_best.columns
-        if not _exists(self.spark, self.stations_path):
-            new_best.checkpoint().write.mode("overwrite").parquet(self.stations_path)
-            return
         touched = merged.select("tax_id").distinct()
         weeks = merged.select(F.col("week").alias("__week")).distinct().withColumn("__touched", F.lit(True))
         stored = self.stations()
@@ -170,11 +149,11 @@ class ObservationStores:
             still_latest,
         ]
         if not lost.isEmpty():
-            parts.append(M.dim_station(self.validated().join(lost, "tax_id", "left_semi")).select(*cols))
+            parts.append(M.dim_station(self._validated(others.unionByName(merged)).join(lost, "tax_id", "left_semi")).select(*cols))
         result = parts[0]
         for part in parts[1:]:
             result = result.unionByName(part)
-        result.checkpoint().write.mode("overwrite").parquet(self.stations_path)
+        return result
 
 
 def run_observation_stream(

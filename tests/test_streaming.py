@@ -2,16 +2,18 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import normalise
 from pricemart import tables as TB
 from pricemart.plans import jobs
 from pricemart.plans import models as M
+from pricemart.sources.versions import VersionedTables
 from pricemart.streaming import observations as S
 
 
-def test_stream_restart_matches_batch(spark, sf_small):
+def test_stream_restart_matches_batch(spark, sf_small, monkeypatch):
     root = tempfile.mkdtemp(prefix="pricemart-stream-test-")
     bronze = TB.read_bronze_table(spark, sf_small)
     files = sorted(r.source_file for r in bronze.select("source_file").distinct().collect())
@@ -22,9 +24,18 @@ def test_stream_restart_matches_batch(spark, sf_small):
     stores = S.ObservationStores(spark, f"{root}/stores", TB.read_states(spark, sf_small))
     S.run_observation_stream(spark, f"{source}/*", stores, f"{root}/checkpoint")
     bronze.where(F.col("source_file").isin(second)).write.parquet(f"{source}/part=2")
+    # The first attempt at the second batch stops after all rows are written, before they count.
+    before = normalise(map(tuple, stores.weekly_summary().collect()))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(VersionedTables, "_log", lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            S.run_observation_stream(spark, f"{source}/*", stores, f"{root}/checkpoint")
+    assert normalise(map(tuple, stores.weekly_summary().collect())) == before
     S.run_observation_stream(spark, f"{source}/*", stores, f"{root}/checkpoint")
     # A third run with nothing new changes nothing.
+    version = stores.tables.version()
     S.run_observation_stream(spark, f"{source}/*", stores, f"{root}/checkpoint")
+    assert stores.tables.version() == version
 
     valid = jobs.validate_observations(spark, sf_small)
     assert normalise(map(tuple, stores.validated().collect())) == normalise(map(tuple, valid.collect()))
