@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -47,6 +48,21 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 <<
             yield batch.slice(start)
 
 
+def shared_in_worker(name: str, key: object, build: Callable[[], Any]) -> Any:
+    """What `build` makes, kept under `name` for all later tasks of this Python
+    worker as long as `key` is the same.
+
+    It hangs on the worker's own list of modules: functions travel with the job,
+    so anything that belongs to them is made anew for every task."""
+    import sys
+    import types
+
+    held = sys.modules.setdefault("_shared_in_worker", types.ModuleType("_shared_in_worker")).__dict__
+    if name not in held or held[name][0] != key:
+        held[name] = key, build()
+    return held[name][1]
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """The bytes of a tokenizer file in `folder`, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:

@@ -44,7 +44,7 @@ LOOSE_TEXTS = 20
 
 def _masked(line: Column) -> Column:
     """The line with every token that holds a digit as a wildcard, if that leaves any letters."""
-    line = F.trim(line)
+    line = F.btrim(line, F.lit(" \r"))
     worded = line.rlike(r"\d") & line.rlike(rf"(?<!\S)(?=[^\s\d]*{LETTER})[^\s\d]+(?!\S)")
     return F.when(worded, F.regexp_replace(line, r"(?<!\S)(?=\S*\d)\S+", WILDCARD)).otherwise(line)
 
@@ -94,11 +94,15 @@ def recurring_lines(docs: DataFrame, min_texts: int, text_column: str = "text")
     members = stored(members, "line-groups")
     groups = members.groupBy("group", "need").agg(F.count("*").alias("variants"), F.sum("texts").alias("texts")).where((F.col("variants") > 1) & (F.col("texts") >= F.col("need")))
     members = members.select("group", "line").join(groups.select("group", "need", "variants"), "group")
-    fields = stored(members.join(worded, "line").select("group", "line", "need", "variants", F.posexplode("words").alias("place", "token")), "line-fields")
-    agreed = fields.groupBy("group", "place", "token", "variants").agg(F.count("*").alias("n")).where(F.col("n") > F.col("variants") * AGREEMENT)
-    fits = fields.join(agreed.select("group", "place", F.col("token").alias("agreed")), ["group", "place"], "left")
-    fits = fits.groupBy("group", "line", "need").agg(F.count("*").alias("tokens"), F.count_if(F.col("token") == F.col("agreed")).alias("equal"))
-    fits = stored(fits.where(F.col("equal") >= F.col("tokens") * FIXED_SHARE).select("group", "line", "need"), "line-fits")
+    # A template is the set of its fixed fields, each a hash of its place and token. A group's
+    # fields are counted where its lines are first; only counts are dealt out, and no line is.
+    fields = F.transform("words", lambda word, place: F.xxhash64(place, word))
+    members = stored(members.join(worded.select("line", fields.alias("fields")), "line"), "line-fields")
+    agreed = members.select("group", "variants", F.explode("fields").alias("field")).groupBy("group", "variants", "field").agg(F.count("*").alias("n"))
+    templates = agreed.where(F.col("n") > F.col("variants") * AGREEMENT).groupBy("group").agg(F.collect_list("field").alias("template"))
+    equal = F.size(F.array_intersect("fields", "template"))
+    fits = members.join(templates, "group").where(equal >= F.size("fields") * FIXED_SHARE)
+    fits = stored(fits.select("group", "line", "need"), "line-fits")
     # A text with several lines of a group counts once.
     held = fits.join(placed.select("source", "line").distinct(), "line").select("group", "need", "source").distinct()
     general = held.groupBy("group", "need").agg(F.count("*").alias("texts")).where(F.col("texts") >= F.col("need"))

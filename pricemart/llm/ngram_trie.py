@@ -10,7 +10,7 @@ A shard of the trie holds whole contexts. One level has the contexts, one
 points at where each context's words begin, and one has these words, each
 offset by the last value of the context before it, which makes the level
 monotone and lets a word be searched within its context. All three are stored
-as Elias-Fano codes in memory-mapped files, with one byte for a probability.
+as Elias-Fano codes in memory-mapped files, with two bytes for a probability.
 """
 
 from __future__ import annotations
@@ -28,8 +28,11 @@ from pricemart.llm.word_hashes import word_hashes
 #: Bytes of text in a block, and tokens of the corpus for each shard, about.
 BLOCK_BYTES, SHARD_TOKENS = 12 << 20, 4_000_000
 
-#: Probabilities are stored as steps of this many powers of ten, 255 for zero.
-STEP = 0.03
+#: Bytes of text whose words are hashed at a time.
+HASHED_BYTES = 1 << 20
+
+#: Probabilities are stored as steps of this many powers of ten, down to 10**-65.
+STEP, ZERO = 0.001, 65_535
 
 END = np.uint64(0x5851F42D4C957F2D)  # stands after the last word of every text
 
@@ -69,7 +72,8 @@ class EliasFano:
     def __init__(self, values: np.ndarray):
         self.size = len(values)
         spread = int(values[-1]) // max(self.size, 1) if self.size else 0
-        self.low_type = next(t for t, most in (("uint8", 1 << 16), ("uint16", 1 << 32), ("uint32", 1 << 64)) if spread < most)
+        # Few enough low bits are left to the unary part for it to stay about as long as the sequence.
+        self.low_type = next(t for t, most in (("uint8", 1 << 10), ("uint16", 1 << 18), ("uint32", 1 << 64)) if spread < most)
         self.low_bits = np.uint64(np.dtype(self.low_type).itemsize * 8)
         self.low = mapped(values.astype(self.low_type))
         high = (values >> self.low_bits).astype("int64")
@@ -96,18 +100,19 @@ class EliasFano:
         found[found] = self.low[low[found]] == rest[found]
         return low, found
 
-    def values(self) -> np.ndarray:
-        high = np.flatnonzero(np.unpackbits(self.bits, count=self.n_bits)) - np.arange(self.size)
-        return high.astype("uint64") << self.low_bits | self.low.astype("uint64")
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The values at some places."""
+        high = np.searchsorted(self.begins, places, side="right") - 1
+        return high.astype("uint64") << self.low_bits | self.low[places].astype("uint64")
 
 
 def to_code(p: np.ndarray) -> np.ndarray:
     with np.errstate(divide="ignore"):
-        return np.where(p > 0, np.clip(np.rint(-np.log10(p) / STEP), 0, 254), 255).astype("uint8")
+        return np.where(p > 0, np.clip(np.rint(-np.log10(p) / STEP), 0, ZERO - 1), ZERO).astype("uint16")
 
 
 def from_code(code: np.ndarray) -> np.ndarray:
-    return np.where(code < 255, 10.0 ** (code.astype("float64") * -STEP), 0.0)
+    return np.where(code < ZERO, 10.0 ** (code.astype("float64") * -STEP), 0.0)
 
 
 class Trie:
@@ -124,7 +129,7 @@ class Trie:
         total = (np.add.reduceat(counts, starts) if len(starts) else counts[:0]) + sizes
         share = counts / np.repeat(total, sizes)
         self.contexts = EliasFano(context[starts])
-        self.rest = mapped(to_code(1 - np.add.reduceat(share, starts)) if len(starts) else np.empty(0, "uint8"))
+        self.rest = mapped(to_code(1 - np.add.reduceat(share, starts)) if len(starts) else np.empty(0, "uint16"))
         owner = np.repeat(np.arange(len(starts)), sizes)
         words = pairs & np.uint64(0xFFFFFFFF)
         pointers = np.append(starts, len(pairs))
@@ -137,24 +142,17 @@ class Trie:
     def look_up(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of each pair's own probability, and of what its context leaves to others."""
         at, known = self.contexts.successor(pairs >> np.uint64(32))
-        own, rest = np.full(len(pairs), 255, "uint8"), np.zeros(len(pairs), "uint8")
-        rest[known] = self.rest[at[known]]
-        pointers, words = self.pointers.values().astype("int64"), self.words.values()
-        known &= pointers[np.minimum(at + 1, len(pointers) - 1)] > pointers[np.minimum(at, len(pointers) - 1)]
-        at, asked = at[known], pairs[known] & np.uint64(0xFFFFFFFF)
-        # The offset of a context: its first word's value less that word is the sum before it.
-        offsets = self.offsets(pointers, words)[at]
-        place, equal = self.words.successor(asked + offsets)
-        equal &= place < pointers[at + 1]
+        own, rest = np.full(len(pairs), ZERO, "uint16"), np.zeros(len(pairs), "uint16")
+        at = at[known]
+        rest[known] = self.rest[at]
+        begin, end = self.pointers.at(at).astype("int64"), self.pointers.at(at + 1).astype("int64")
+        # A context adds to its words one more than the last value before it.
+        offset = np.where(begin > 0, self.words.at(np.maximum(begin, 1) - 1) + np.uint64(1), np.uint64(0))
+        place, equal = self.words.successor((pairs[known] & np.uint64(0xFFFFFFFF)) + offset)
+        equal &= place < end
         own[np.flatnonzero(known)[equal]] = self.codes[place[equal]]
         return own, rest
 
-    @staticmethod
-    def offsets(pointers: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """What each context adds to its words: one more than the last value before it."""
-        before = pointers[:-1]
-        return np.where(before > 0, words[np.maximum(before, 1) - 1] + np.uint64(1), np.uint64(0)) if len(words) else np.zeros(len(before), "uint64")
-
 
 def _dealt(block: int, keys: np.ndarray, shard: np.ndarray, counts: np.ndarray, shards: int) -> Iterator[dict]:
     """A block's rising keys and their counts, a row for each shard."""
@@ -214,7 +212,8 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
 
         block = TaskContext.get().partitionId() << 32
         for batch in pieces(batches, "text", BLOCK_BYTES):
-            words, sizes = word_hashes(batch.column("text"))
+            hashed = [word_hashes(part.column("text")) for part in pieces(iter([batch]), "text", HASHED_BYTES)]
+            words, sizes = (np.concatenate(x) for x in zip(*hashed, strict=True))
             words = np.insert(words, np.cumsum(sizes), END)
             sizes = sizes + 1
             held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
@@ -247,6 +246,8 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
 
     def word_answers(table: pa.Table) -> pa.Table:
         def answer(words: np.ndarray, total: np.ndarray, shard: int) -> Callable:
+            if len(words) * shards >= 1 << 32:
+                raise OverflowError("more different words than a pair of 32-bit numbers can hold")
             numbers = np.where(total > 0, np.arange(len(words)) * shards + shard + 1, 0)  # 0: not in training
             return lambda own, at: (numbers[at], total[at])
 
@@ -292,7 +293,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
         keys, inverse = np.unique(pairs, return_inverse=True)
         shard = np.where(keys >> np.uint64(32) > 0, by_context(keys), -1)
         own, rest = _gathered(right.filter(is_pair), shard)
-        own[shard < 0] = 255
+        own[shard < 0] = ZERO
         unseen = (n_once + 0.5) / (n_train + 1)
         single = np.where(counts > 0, (1 - unseen) * counts / max(n_train, 1), unseen)
         starts = np.cumsum(sizes) - sizes

@@ -15,7 +15,6 @@ import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricemart.llm.common import pieces
+from pricemart.llm.common import pieces, shared_in_worker
 
 MARK = "▁"  # stands for a space in the pieces
 
@@ -168,13 +167,16 @@ class Codec:
         return text[1:] if self.model.dummy_prefix and text[:1] == " " else text
 
 
-@lru_cache(maxsize=1)
 def shared_codec(model: bytes) -> Codec:
     """One codec, and the words it remembers, for all tasks of a Python worker:
     building one takes half a second, and each leaves its worker larger."""
-    codec = Codec(model)
-    gc.freeze()  # the model's pieces stay; collections need not visit them
-    return codec
+
+    def build() -> Codec:
+        codec = Codec(model)
+        gc.freeze()  # the model's pieces stay; collections need not visit them
+        return codec
+
+    return shared_in_worker("codec", model, build)
 
 
 def encode_documents(docs: DataFrame, model: bytes, carry: tuple[str, ...] = ("doc_id",), text_column: str = "text") -> DataFrame:

@@ -12,14 +12,13 @@ words are encoded once in a Python worker and looked up after that.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import TYPE_CHECKING
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemart.llm.common import pieces
+from pricemart.llm.common import pieces, shared_in_worker
 
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
@@ -59,12 +58,11 @@ def count_in_chunks(tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int
     return total + int((left >= counted_to).sum())
 
 
-@lru_cache(maxsize=1)
 def shared_tokenizer(tokenizer_json: str) -> tuple[Tokenizer, dict[bytes, int]]:
     """One tokenizer, and the counts of words seen, for all tasks of a Python worker."""
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(tokenizer_json), {}
+    return shared_in_worker("tokenizer", tokenizer_json, lambda: (Tokenizer.from_str(tokenizer_json), {}))
 
 
 def count_tokens(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -22,7 +22,7 @@ def test_elias_fano_finds_successors():
         at, found = coded.successor(wanted)
         assert (at == np.searchsorted(values, wanted)).all()
         assert (found == np.isin(wanted, values)).all()
-        assert (coded.values() == values).all()
+        assert (coded.at(np.arange(3000)) == values).all()
 
 
 def _expected(rows):
@@ -65,6 +65,13 @@ def test_scores_match_plain_model(spark, monkeypatch, size):
         assert abs(r.score - score) <= lm.STEP * n  # probabilities are stored in steps
 
 
+def test_rare_words_after_very_frequent_ones_keep_their_probability():
+    pairs = np.array([1 << 32 | 1, 1 << 32 | 2, 7 << 32 | 5], "uint64")
+    own, rest = lm.Trie(pairs, np.array([10**12, 1, 3])).look_up(np.array([1 << 32 | 2, 1 << 32 | 9, 5 << 32 | 5, 7 << 32 | 5], "uint64"))
+    assert lm.from_code(own) == pytest.approx([1e-12, 0, 0, 0.75], rel=0.01)
+    assert lm.from_code(rest) == pytest.approx([2e-12, 2e-12, 1, 0.25], rel=0.01)
+
+
 def test_phrase_seen_once_in_training_counts(spark):
     rows = [(1, "red kites circle above quiet hills", None, False), (2, "red kites circle above quiet hills", None, True), (3, "hills quiet above circle kites red", None, True)]
     found = {r.id: r.score for r in lm.score_documents(spark.createDataFrame(rows, SCHEMA), F.col("held")).collect()}
