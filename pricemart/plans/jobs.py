@@ -23,6 +23,8 @@ from pricemart.plans import models as M
 from pricemart.plans import reports as R
 from pricemart.sources import bronze as B
 from pricemart.sources import landing as L
+from pricemart.sources import quarantine as N
+from pricemart.sources.versions import VersionedTables
 from pricemart.streaming import landed as SL
 from pricemart.streaming import observations as S
 
@@ -400,6 +402,14 @@ def parse_landed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.parse_rows(L.extract_csv(_landed(spark, tables_dir)))
 
 
+def quarantine_landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the landed files that a build would stop at or drop, with the
+    reason; sound records go to a table of their own."""
+    store = VersionedTables(spark, TB.scratch_dir(spark, "quarantine"))
+    N.quarantine(L.extract_csv(_landed(spark, tables_dir)), store)
+    return store.read(N.QUARANTINED)
+
+
 def plan_changed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load or skip decision of each landed file of the real mode."""
     inspected = L.with_fingerprint(L.extract_csv(_landed(spark, tables_dir)))

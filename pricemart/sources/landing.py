@@ -192,6 +192,27 @@ def split_records(text: Column) -> Column:
     return F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(RECORD), F.lit(0))).otherwise(F.split(text, "\n"))
 
 
+def with_header_positions(extracted: DataFrame) -> DataFrame:
+    """Files that have a CSV, with its encoding, header names and the place of
+    each known header, from 1 (0: absent)."""
+    files = extracted.where(F.col("csv").isNotNull()).withColumn("__enc", encoding_of(F.col("csv")))
+    files = files.withColumn("__headers", header_names(F.col("csv"), F.col("__enc")))
+    return files.select("*", *[F.array_position(F.col("__headers"), h).alias(f"__pos_{c}") for h, c in KNOWN_HEADERS])
+
+
+def needed_width(files: DataFrame) -> int:
+    """How many fields of a record hold known columns, in any of the files."""
+    return files.select(F.max(F.greatest(*[F.col(f"__pos_{c}") for _, c in KNOWN_HEADERS]))).first()[0] or 1
+
+
+def bind_fields(lines: DataFrame, width: int) -> DataFrame:
+    """Add the raw columns of each record in `__line`, by header position."""
+    schema = ", ".join(f"f{i} string" for i in range(width))
+    parsed = lines.withColumn("__f", F.from_csv(F.col("__line"), schema, CSV_OPTIONS))
+    fields = F.array(*[F.col(f"__f.f{i}") for i in range(width)])
+    return parsed.select("*", *[F.when(F.col(f"__pos_{c}") > 0, F.get(fields, F.col(f"__pos_{c}") - 1)).alias(c) for c in RAW_COLUMNS])
+
+
 def parse_rows(extracted: DataFrame, width: int | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per CSV data record of every extracted file, fields bound by
     header name, absent columns and empty fields NULL, text kept verbatim.
@@ -201,16 +222,9 @@ def parse_rows(extracted: DataFrame, width: int | None = None, carry: tuple[str,
     number of fields parsed per line (by default the widest header needed).
     File-level columns named in `carry` are repeated on every row.
     """
-    files = extracted.where(F.col("csv").isNotNull())
-    enc = encoding_of(F.col("csv"))
-    files = files.withColumn("__enc", enc).withColumn("__headers", header_names(F.col("csv"), F.col("__enc")))
-    positions = [F.array_position(F.col("__headers"), h).alias(f"__pos_{c}") for h, c in KNOWN_HEADERS]
-    files = files.select("*", *positions)
+    files = with_header_positions(extracted)
     if width is None:
-        width = files.select(
-            F.max(F.greatest(*[F.col(f"__pos_{c}") for _, c in KNOWN_HEADERS]))
-        ).first()[0] or 1
-    schema = ", ".join(f"f{i} string" for i in range(width))
+        width = needed_width(files)
     lines = files.withColumn("__text", decode_text(F.col("csv"), F.col("__enc"))).select(
         "file_id",
         "csv_name",
@@ -221,9 +235,4 @@ def parse_rows(extracted: DataFrame, width: int | None = None, carry: tuple[str,
     lines = lines.withColumn("__line", F.regexp_replace("__line", "\r$", "")).where(
         (F.col("__line_no") > 0) & (F.col("__line") != "")
     )
-    parsed = lines.withColumn("__f", F.from_csv(F.col("__line"), schema, CSV_OPTIONS))
-    fields = F.array(*[F.col(f"__f.f{i}") for i in range(width)])
-    values = [
-        F.when(F.col(f"__pos_{c}") > 0, F.get(fields, F.col(f"__pos_{c}") - 1)).alias(c) for _, c in KNOWN_HEADERS
-    ]
-    return parsed.select("file_id", "csv_name", *values, *carry)
+    return bind_fields(lines, width).select("file_id", "csv_name", *RAW_COLUMNS, *carry)
