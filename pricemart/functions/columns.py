@@ -163,10 +163,11 @@ def quantile_at(quantiles: Column, i: int) -> Column:
     return _from_thousandths(F.get(quantiles, i))
 
 
-def truncated_median(price: Column) -> Column:
-    """Exact median truncated to 3 decimals, as DECIMAL(10,3)."""
+def truncated_median(price: Column, times: Column | int = 1) -> Column:
+    """Exact median truncated to 3 decimals, as DECIMAL(10,3). Each price counts
+    `times` times."""
     thousandths = (price * F.lit(1000)).cast("bigint")
-    return _from_thousandths(F.percentile(thousandths, 0.5))
+    return _from_thousandths(F.percentile(thousandths, 0.5, times))
 
 
 def _from_thousandths(x: Column) -> Column:

@@ -91,16 +91,18 @@ def distinct_stations_weekly(located: DataFrame) -> DataFrame:
 
 def weekly_summary_rollup(located: DataFrame) -> DataFrame:
     """Weekly count and exact median per product at state, region and country
-    level in one pass (grouping sets, one shuffle)."""
-    g = located.groupingSets(
+    level. Rows are counted per price first, so the grouping sets multiply only
+    these counts."""
+    prices = located.groupBy("week", "product", "region", "state", "sale_price").agg(F.count(F.lit(1)).alias("n"))
+    g = prices.groupingSets(
         [["week", "product", "region", "state"], ["week", "product", "region"], ["week", "product"]],
         "week",
         "product",
         "region",
         "state",
     ).agg(
-        F.count(F.lit(1)).alias("n_observations"),
-        C.truncated_median(F.col("sale_price")).alias("median_price"),
+        F.sum("n").alias("n_observations"),
+        C.truncated_median(F.col("sale_price"), F.col("n")).alias("median_price"),
         F.grouping_id().alias("__level"),
     )
     # grouping_id bits follow (week, product, region, state): 0 keeps all four,

@@ -106,7 +106,7 @@ def publish_feed(feed: DataFrame, path: str) -> None:
     the documents of the previous publication."""
     products = F.sort_array(F.collect_list(F.struct(*[c for c in feed.columns if c != "state"]))).alias("products")
     documents = feed.groupBy("state").agg(products).withColumn("folder", F.col("state"))
-    documents.write.mode("overwrite").partitionBy("folder").json(path)
+    documents.write.mode("overwrite").option("ignoreNullFields", False).partitionBy("folder").json(path)
 
 
 def source_outages(bronze: DataFrame, now: dt.datetime, warn_days: int = 45, error_days: int = 120) -> DataFrame:

@@ -62,6 +62,8 @@ def test_feed_documents_hold_the_feed(spark, tmp_path):
     inner = feed.drop("state").schema.simpleString()
     documents = spark.read.schema(f"state string, products array<{inner}>").json(path)
     assert documents.count() == 1
+    (text,) = [r.value for r in spark.read.text(path).collect()]
+    assert all(text.count(f'"{name}":') >= 2 for name in feed.drop("state").columns)  # also where it is null
     assert sorted(documents.selectExpr("state", "inline(products)").collect(), key=str) == sorted(feed.collect(), key=str)
     assert all(r.latest_week == r.weeks[-1] == dt.date(2024, 1, 8) and len(r.weeks) == 2 for r in feed.collect())
 
