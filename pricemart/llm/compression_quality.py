@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from pricemart.llm.common import pieces
 
-#: Labelled rows used to fit, at most, and characters read of each: enough for
-#: two dictionaries, and small enough for one machine.
-SAMPLE_ROWS, SAMPLE_CHARS = 10_000, 2_500
+#: Labelled rows used to fit, at most: enough for two dictionaries, and small
+#: enough for one machine. Their texts are used whole.
+SAMPLE_ROWS = 10_000
 WINDOW_BYTES = 1024
 DICTIONARY_BYTES = 112_640
 
@@ -34,11 +34,15 @@ class CompressionModel:
     weights: tuple[float, ...]
 
 
+def _windows(text: bytes) -> list[bytes]:
+    return [text[i : i + WINDOW_BYTES] for i in range(0, len(text), WINDOW_BYTES)]
+
+
 def _dictionary(texts: list[bytes]) -> bytes:
     import zstandard
 
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, [w for text in texts for w in _windows(text)]).as_bytes()
     except zstandard.ZstdError:  # too few texts to train on: they are the dictionary themselves
         return b"".join(texts)[-DICTIONARY_BYTES:]
 
@@ -54,8 +58,7 @@ def _features(model: CompressionModel):
 
     def features(text: bytes) -> tuple[float, float]:
         a = b = 0
-        for i in range(0, len(text), WINDOW_BYTES):
-            window = text[i : i + WINDOW_BYTES]
+        for window in _windows(text):
             a += len(good(window))
             b += len(bad(window))
         return (b - a) / max(a, b, 1), min(a, b) / max(len(text), 1)
@@ -75,14 +78,12 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
 
 
 def fit_compression_model(labelled: DataFrame, text_column: str = "text", label_column: str = "good") -> CompressionModel:
-    """Fit on `labelled` (a text and 0 or 1 each), SAMPLE_ROWS rows at most, an
-    excerpt of each. Every second row of a label trains its dictionary, the
-    others calibrate. With one label only, every text gets that label's share."""
-    n = F.greatest(F.length(text_column) - SAMPLE_CHARS, F.lit(0))
-    excerpt = F.col(text_column).substr(F.pmod(F.xxhash64(text_column), n + 1).cast("int") + 1, F.lit(SAMPLE_CHARS))
+    """Fit on `labelled` (a text and 0 or 1 each), SAMPLE_ROWS rows at most. Every
+    second row of a label trains its dictionary, the others calibrate. With one
+    label only, every text gets that label's share."""
     rows = labelled.where(F.col(text_column).isNotNull() & F.col(label_column).isin(0, 1)).limit(SAMPLE_ROWS)
     texts: dict[int, list[bytes]] = {0: [], 1: []}
-    for label, text in sorted(rows.select(F.col(label_column).cast("int"), excerpt).collect()):
+    for label, text in sorted(rows.select(F.col(label_column).cast("int"), text_column).collect()):
         if text:
             texts[label].append(text.encode())
     if min(map(len, texts.values())) < 4:
