@@ -21,7 +21,6 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,8 +50,9 @@ def _slice(by: str) -> Column:
     return F.coalesce(F.col(by).cast("string"), F.lit("null"))
 
 
-def _missing(error: AnalysisException) -> bool:
-    return error.getCondition() == "PATH_NOT_FOUND"
+def _exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
 class VersionedTables:
@@ -62,12 +62,9 @@ class VersionedTables:
     def _current(self) -> tuple[int, list[Entry]]:
         """The number and entries of the last complete version, 0 if there is none."""
         log = f"{self.root}/_log"
-        try:
-            files = self.spark.read.schema(LOG_SCHEMA).parquet(log).inputFiles()
-        except AnalysisException as error:
-            if not _missing(error):
-                raise
-            files = []
+        if not _exists(self.spark, log):
+            return 0, []
+        files = self.spark.read.schema(LOG_SCHEMA).parquet(log).inputFiles()
         version = max((int(re.search(r"version=(\d+)/[^/]*$", f)[1]) for f in files), default=0)
         if not version:
             return 0, []
