@@ -689,3 +689,118 @@ select tax_id, product, count(*) as n_observations, avg(position) as avg_positio
         "\n, p as", ", p as", 1
     ),
 )
+
+MATCHED_STATION_PRICE_INDEX_SQL = with_ctes(
+    *_BASE,
+    """
+prices as (
+  select week, state, product, tax_id, sum(sale_price)::double / count(*) as price
+  from located group by all
+),
+weeks as (
+  select week, state, product, count(*) as n_stations,
+         lag(week) over (partition by state, product order by week) as previous
+  from prices group by week, state, product
+),
+links as (
+  select w.week, w.state, w.product, w.n_stations, count(b.price) as n_matched,
+         coalesce(exp(avg(ln(a.price / b.price))), 1) as link
+  from weeks w
+  join prices a on a.week = w.week and a.state = w.state and a.product is not distinct from w.product
+  left join prices b on b.week = w.previous and b.state = w.state and b.product is not distinct from w.product
+                    and b.tax_id = a.tax_id
+  group by all
+)""",
+    body="""
+select *, 100 * exp(sum(ln(link)) over (partition by state, product order by week)) as price_index
+from links""",
+)
+
+ATYPICAL_WEEKLY_MOVES_SQL = with_ctes(
+    *_WITH_SUMMARY,
+    """
+moves as (
+  select week, state, product, weekly_change, round(weekly_change * 10000)::bigint as move
+  from summary where weekly_change is not null
+),
+history as (
+  select a.week, a.state, a.product, a.weekly_change, a.move,
+         quantile_cont(b.move, 0.25) as p25, quantile_cont(b.move, 0.75) as p75
+  from moves a join moves b on b.state = a.state and b.product is not distinct from a.product and b.week < a.week
+  group by all having count(*) >= 8
+),
+fences as (
+  select *, p25 - 1.5 * (p75 - p25) as low, p75 + 1.5 * (p75 - p25) as high from history
+),
+judged as (
+  select week, state, product, weekly_change,
+         ((low * 8)::bigint * 0.0000125)::decimal(20,7) as low_fence,
+         ((high * 8)::bigint * 0.0000125)::decimal(20,7) as high_fence,
+         case when move < low then 'low' when move > high then 'high' end as side
+  from fences
+)""",
+    body="""
+select *, count(*) over (partition by week, product, side) as n_states
+from judged where side is not null""",
+)
+
+# One summary for each load time, over all rows loaded until then.
+WEEKLY_MEDIAN_SETTLING_SQL = with_ctes(
+    STAGED_CTE,
+    "loads as (select distinct ingested_at as load from fuel_obs)",
+    f"""
+ranked as (
+  select l.load, s.*,
+         row_number() over (partition by l.load, tax_id, product, observed_on order by {_WINNER_ORDER}) as rn
+  from staged s join loads l on s.ingested_at <= l.load
+)""",
+    f"""
+published as (
+  select load, date_trunc('week', observed_on)::date as week, state, product, {_q('sale_price', 0.5)} as median_price
+  from ranked
+  where rn = 1 and sale_price > 0 and observed_on is not null and length(tax_id) = 14
+    and state is not null and city is not null
+  group by all
+)""",
+    """
+filled as (
+  select k.week, k.state, k.product, k.first_published, l.load, p.median_price
+  from (select week, state, product, min(load) as first_published from published group by all) k
+  join loads l on l.load >= k.first_published
+  left join published p on p.week = k.week and p.state = k.state and p.product is not distinct from k.product
+                       and p.load = l.load
+)""",
+    """
+compared as (
+  select *, load > first_published and median_price is distinct from
+            lag(median_price) over (partition by week, state, product order by load) as changed
+  from filled
+)""",
+    body="""
+select week, state, product, first_published,
+       max(median_price) filter (load = first_published) as first_median,
+       count(*) filter (changed) as n_changes, max(load) filter (changed) as last_changed,
+       max(median_price) filter (load = (select max(load) from loads)) as final_median
+from compared group by week, state, product, first_published""",
+)
+
+_REMAINING = (
+    STAGED_CTE.replace("from fuel_obs", "from fuel_obs where source_file <> (select source_file from withdrawn)"),
+    WINNERS_CTE,
+    VALIDATED_CTE,
+)
+
+# Facts over all rows against facts without the file that was loaded last.
+WITHDRAW_SOURCE_FILE_SQL = with_ctes(
+    "withdrawn as (select source_file from fuel_obs order by ingested_at desc, source_file desc limit 1)",
+    f"before as ({VALIDATE_OBSERVATIONS_SQL})",
+    f"after as ({with_ctes(*_REMAINING, body='select * from validated')})",
+    body="""
+select coalesce(b.observation_id, a.observation_id) as observation_id, coalesce(b.tax_id, a.tax_id) as tax_id,
+       coalesce(b.product, a.product) as product, coalesce(b.observed_on, a.observed_on) as observed_on,
+       case when a.observation_id is null then 'removed' when b.observation_id is null then 'added' else 'replaced' end
+         as outcome,
+       b.sale_price as old_price, a.sale_price as new_price, a.source_file as new_source_file
+from before b full join after a on a.observation_id = b.observation_id
+where b.source_file is distinct from a.source_file""",
+)

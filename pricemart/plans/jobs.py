@@ -21,6 +21,7 @@ from pricemart.plans import ingest as I
 from pricemart.plans import marts as P
 from pricemart.plans import models as M
 from pricemart.plans import reports as R
+from pricemart.plans import withdrawal as W
 from pricemart.sources import bronze as B
 from pricemart.sources import landing as L
 from pricemart.sources import quarantine as N
@@ -342,6 +343,21 @@ def rebranding_price_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.rebranding_price_effect(A.station_brand_history(valid), loc, M.weekly_summary(loc))
 
 
+def matched_station_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price index per state and product that follows the same stations from week to week."""
+    return R.matched_station_price_index(located(spark, tables_dir))
+
+
+def atypical_weekly_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly price moves out of line with the state's own history."""
+    return R.atypical_weekly_moves(summary(spark, tables_dir))
+
+
+def weekly_median_settling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each weekly median changed as later files were loaded, and when it last did."""
+    return R.weekly_median_settling(staged(spark, tables_dir))
+
+
 def weekly_summary_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weekly summary as one record per state and product, also published
     as a JSON document per state."""
@@ -473,6 +489,15 @@ def weekly_summary_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.summary_revisions(summary(spark, tables_dir), new)
 
 
+def withdraw_source_file(spark: SparkSession, tables_dir: str, source_file: str | None = None) -> DataFrame:
+    """Every price that changes when a source file, by default the newest, is
+    taken back out of bronze, the ledger and the marts."""
+    bronze_path, ledger_path = _workspace(spark, tables_dir, "withdraw")
+    source_file = source_file or W.newest_file(B.read_bronze(spark, bronze_path))
+    marts_path, states = TB.scratch_dir(spark, "withdraw-marts"), TB.read_states(spark, tables_dir)
+    return W.withdraw_source_file(spark, bronze_path, ledger_path, marts_path, states, source_file).changes
+
+
 # ---------------------------------------------------------------- checks and publication
 
 
