@@ -2,12 +2,13 @@
 
 Besides fixed phrases, every block of a text is held against notice templates
 as a set of words: a block carries a template when it has enough of its words.
-Blocks are the lines, and overlapping runs of words across line breaks, so that
-a notice is seen whole however it is wrapped. Words are ordered from rare to
-common over the whole corpus. A matching block must then have one of a
-template's first few words, which selects the pairs to look at;
-how far along both orders that word stands bounds what the rest can add. No
-match is lost, and no text is compared with all templates.
+Blocks are overlapping runs of words across line breaks, so that a notice is
+seen whole however it is wrapped. They are at most four times as long as the
+template, so its words don't count where they are scattered over a long line.
+Words are ordered from rare to common over the whole corpus. A matching block
+must then have one of a template's first few words, which selects the pairs to
+look at; how far along both orders that word stands bounds what the rest can
+add. No match is lost, and no text is compared with all templates.
 """
 
 from __future__ import annotations
@@ -41,16 +42,28 @@ TEMPLATES = [
 #: Share of a template's words that a block must have.
 CONTAINMENT = 0.8
 
-#: A run of words starts after every so many words and is twice as long, so each
-#: stretch of a text as long as the longest template is whole in one.
-RUN_STEP = max(len(text.split()) for _, text in TEMPLATES)
-
 #: What parts words in a lower-case text: all of ASCII but letters and digits.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-#: Overlapping runs of words. Each match moves on by `RUN_STEP` words, its group has twice as many.
+#: A word and what parts it from the next.
 WORD = r"(?:[^\x00-\x2F\x3A-\x60\x7B-\x7F]++[\x00-\x2F\x3A-\x60\x7B-\x7F]*+)"
-RUNS = rf"(?=({WORD}{{1,{2 * RUN_STEP}}}+)){WORD}{{1,{RUN_STEP}}}+"
+
+
+def templates_by_length() -> dict[int, list[tuple[str, list[str]]]]:
+    """The templates, each a label and its distinct words, by the number of words
+    of the longest one in their class. Each class reaches to twice the length of
+    the one before."""
+    classes: dict[int, list[tuple[str, str]]] = {}
+    for label, text in TEMPLATES:
+        classes.setdefault((len(text.split()) - 1).bit_length(), []).append((label, text))
+    return {max(len(text.split()) for _, text in held): [(label, sorted(set(text.split()))) for label, text in held] for held in classes.values()}
+
+
+def _runs(text: Column, length: int) -> Column:
+    """Runs of twice `length` words, one after every half `length`. A stretch half
+    as long again as `length` is whole in one of them."""
+    step = max(length // 2, 1)
+    return F.regexp_extract_all(text, F.lit(rf"(?=({WORD}{{1,{2 * length}}}+)){WORD}{{1,{step}}}+"), F.lit(1))
 
 
 def _strings(values: list[str]) -> Column:
@@ -78,9 +91,9 @@ def scan_licenses(docs: DataFrame, containment: float = CONTAINMENT, id_column:
     share of a template's words in a block, if it reaches `containment`, else
     0). A null text counts as empty. Repeated rows are scanned each."""
     spark = docs.sparkSession
-    templates = [(label, sorted(set(text.split()))) for label, text in TEMPLATES]
-    needed = [ceil(containment * len(words) - 1e-9) for _, words in templates]
-    vocabulary = _strings(sorted({w for _, words in templates for w in words} | {w for phrase in PHRASES for w in phrase.split()}))
+    classes = templates_by_length()
+    templates = [(length, label, words, ceil(containment * len(words) - 1e-9)) for length, held in classes.items() for label, words in held]
+    vocabulary = _strings(sorted({w for _, _, words, _ in templates for w in words} | {w for phrase in PHRASES for w in phrase.split()}))
 
     # One pass over the texts keeps, of each block, its words that templates
     # have. Texts that lack them as a whole aren't looked at block by block.
@@ -88,10 +101,16 @@ def scan_licenses(docs: DataFrame, containment: float = CONTAINMENT, id_column:
     rows = rows.select("id", "text", F.split("text", BETWEEN_WORDS).alias("words"))
     rows = rows.select("id", "text", "words", F.array_intersect("words", vocabulary).alias("known"))
     has = lambda words, need: F.size(F.array_intersect("known", _strings(words))) >= need
-    may_match = reduce(Column.__or__, [has(words, need) for (_, words), need in zip(templates, needed, strict=True)])
     has_phrase = reduce(Column.__or__, [has(sorted(set(phrase.split())), len(set(phrase.split()))) for phrase in PHRASES])
-    blocks = F.concat(F.split("text", "\n"), F.regexp_extract_all("text", F.lit(RUNS), F.lit(1)))
-    blocks = F.transform(blocks, lambda block: F.array_intersect(F.split(block, BETWEEN_WORDS), vocabulary))
+
+    def blocks_of(length: int) -> Column:
+        own = [(words, need) for of, _, words, need in templates if of == length]
+        known, least = _strings(sorted({w for words, _ in own for w in words})), min(need for _, need in own)
+        blocks = F.transform(_runs(F.col("text"), length), lambda block: F.array_intersect(F.split(block, BETWEEN_WORDS), known))
+        blocks = F.array_distinct(F.filter(blocks, lambda block: F.size(block) >= least))
+        blocks = F.transform(blocks, lambda block: F.struct(F.lit(length).alias("length"), block.alias("words")))
+        return F.when(reduce(Column.__or__, [has(words, need) for words, need in own]), blocks)
+
     # A text that begins or ends between words is cut into an empty string there.
     outer = F.when(F.element_at("words", 1) == "", 1).otherwise(0) + F.when((F.element_at("words", -1) == "") & (F.size("words") > 1), 1).otherwise(0)
     rows = rows.select(
@@ -99,27 +118,27 @@ def scan_licenses(docs: DataFrame, containment: float = CONTAINMENT, id_column:
         "id",
         (F.size("words") - outer).cast("bigint").alias("n_words"),
         F.when(has_phrase, F.array_remove("words", "")).alias("words"),
-        F.when(may_match, F.filter(blocks, lambda block: F.size(block) >= min(needed))).alias("held"),
+        F.flatten(F.array_compact(F.array(*[blocks_of(length) for length in classes]))).alias("held"),
     )
     starts = F.when(F.col("words").isNotNull(), _phrase_starts(F.col("words"))).alias("starts")
     rows = stored(rows.select("row", "id", "n_words", starts, "held"), "license-words")
 
-    blocks = rows.select("row", F.explode("held").alias("words"))
+    blocks = rows.select("row", F.inline("held"))
     # As many rows as the templates have words.
     counts = blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()
     frequency = {r["word"]: r["count"] for r in counts}
     rare_first = lambda words: sorted(words, key=lambda w: (frequency.get(w, 0), w))
-    order = _strings(rare_first({w for _, words in templates for w in words}))
+    order = _strings(rare_first({w for _, _, words, _ in templates for w in words}))
     index = [
-        F.struct(F.lit(word).alias("word"), F.lit(at).alias("at"), F.lit(label).alias("label"), F.lit(need).alias("need"), _strings(words).alias("template"))
-        for (label, words), need in zip(templates, needed, strict=True)
+        F.struct(F.lit(length).alias("length"), F.lit(word).alias("word"), F.lit(at).alias("at"), F.lit(label).alias("label"), F.lit(need).alias("need"), _strings(words).alias("template"))
+        for length, label, words, need in templates
         for at, word in enumerate(rare_first(words)[: len(words) - need + 1])
     ]
     index = spark.range(1).select(F.inline(F.array(*index)))
 
-    entries = blocks.select("row", F.array_intersect(order, F.col("words")).alias("words"))
-    entries = entries.select("row", "words", F.posexplode("words").alias("place", "word"))
-    pairs = entries.join(F.broadcast(index), "word").where(1 + F.least(F.size("template") - F.col("at"), F.size("words") - F.col("place")) - 1 >= F.col("need"))
+    entries = blocks.select("row", "length", F.array_intersect(order, F.col("words")).alias("words"))
+    entries = entries.select("row", "length", "words", F.posexplode("words").alias("place", "word"))
+    pairs = entries.join(F.broadcast(index), ["length", "word"]).where(1 + F.least(F.size("template") - F.col("at"), F.size("words") - F.col("place")) - 1 >= F.col("need"))
     overlap = F.size(F.array_intersect("words", "template"))
     matches = pairs.where(overlap >= F.col("need")).groupBy("row").agg(F.collect_set("label").alias("found"), F.max(overlap / F.size("template")).alias("share"))
 

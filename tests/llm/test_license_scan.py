@@ -2,7 +2,7 @@
 
 import re
 
-from pricemart.llm.license_scan import CONTAINMENT, PHRASES, RUN_STEP, TEMPLATES, scan_licenses
+from pricemart.llm.license_scan import CONTAINMENT, PHRASES, TEMPLATES, scan_licenses, templates_by_length
 
 SCHEMA = "doc_id bigint, text string, row string, words string"
 
@@ -13,12 +13,12 @@ def _expected(text):
     words = word.findall(text)
     starts = [(i, label) for phrase, label in PHRASES.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()]
     best = {}
-    runs = [words[i : i + 2 * RUN_STEP] for i in range(0, len(words), RUN_STEP)]
-    for block in [word.findall(line) for line in text.split("\n")] + runs:
-        for label, template in TEMPLATES:
-            share = len(set(block) & set(template.split())) / len(set(template.split()))
-            if share >= CONTAINMENT - 1e-9:
-                best[label] = max(share, best.get(label, 0))
+    for length, templates in templates_by_length().items():
+        for block in [words[i : i + 2 * length] for i in range(0, len(words), length // 2)]:
+            for label, template in templates:
+                share = len(set(block) & set(template)) / len(template)
+                if share >= CONTAINMENT - 1e-9:
+                    best[label] = max(share, best.get(label, 0))
     places, base = [i for i, _ in starts], {label for _, label in starts}
     score = 1.0 if starts else max(best.values(), default=0.0)
     return (len(words), len(starts), min(places, default=None), max(places, default=None), ",".join(sorted(base)), ",".join(sorted(base | set(best))), score)
@@ -54,5 +54,16 @@ modification, are permitted provided that the following conditions are met:"""
     assert found == {i: label for i, _, label, _ in rows}
 
 
+def test_scattered_words_are_no_notice(spark):
+    # Made-up text on one line: every template's words in turn, far apart from each other.
+    lines = [" ".join(f"{word} {'other ' * 50}" for word in template.split()) for _, template in TEMPLATES]
+    lines.append("She works under the dean at MIT and has held a driving license for years " + "and more " * 900)
+    found = scan_licenses(spark.createDataFrame([(i, line, None, None) for i, line in enumerate(lines)], SCHEMA)).collect()
+    assert {(r.labels, r.score) for r in found} == {("", 0.0)} and len(found) == len(lines)
+    # The same long line with a real notice in it.
+    (one,) = scan_licenses(spark.createDataFrame([(1, f"{lines[-1]} released under the MIT license {lines[-1]}", None, None)], SCHEMA)).collect()
+    assert (one.labels, one.score) == ("mit", 1.0)
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
