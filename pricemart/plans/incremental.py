@@ -1,11 +1,11 @@
 """Incremental maintenance of published tables after an ingest.
 
-Instead of rebuilding the price fact or the brand history in full, only the
-observation keys whose bronze rows changed are recomputed, and only the
-slices of the table holding them are rewritten:
+Neither the price fact nor the brand history is rebuilt in full:
 
-- the fact is sliced by month of observation, so a batch of late or
-  corrected rows rewrites the months it touches;
+- the fact is sliced by month of observation. Beside it stands a small table of
+  the months that each source file has observations in. It tells which months
+  changed files touch, and which other files report on these months; only those
+  files' rows are read, and only those months are written;
 - the brand history is sliced by a hash bucket of the station, and a
   touched station's history is recomputed from all its validated rows.
 
@@ -15,25 +15,23 @@ twice in the table at any point, and a merge that stops leaves it as it was.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.functions import columns as C
 from pricemart.plans import analytics as A
 from pricemart.plans import models as M
+from pricemart.sources import bronze as B
 from pricemart.sources.versions import Change, VersionedTables
 from pricemart.tables import checkpoint_root
 
-FACT, HISTORY = "fact_price", "brand_history"
+FACT, PERIODS, HISTORY = "fact_price", "file_periods", "brand_history"
 
 HISTORY_BUCKETS = 64
 
 
-def observation_ids(staged: DataFrame) -> DataFrame:
-    """Distinct observation ids of staged rows (NULL parts included in the key)."""
-    return staged.select(C.surrogate_key(*M.OBSERVATION_KEY).alias("observation_id")).distinct()
-
-
 def _month(col: str = "observed_on") -> Column:
     return F.trunc(F.col(col), "month")
 
@@ -41,44 +39,48 @@ def _month(col: str = "observed_on") -> Column:
 # ---------------------------------------------------------------- price fact
 
 
-def publish_fact(fact: DataFrame, path: str) -> None:
-    """Write the price fact in full, sliced by month of observation."""
-    VersionedTables(fact.sparkSession, path).commit(Change(FACT, fact.withColumn("observed_month", _month()), by="observed_month"))
+def file_periods(staged: DataFrame) -> DataFrame:
+    """The months that each source file has observations in."""
+    dated = staged.where(F.col("observed_on").isNotNull())
+    return dated.select("source_file", _month().alias("observed_month")).distinct()
+
+
+def _monthly_fact(staged: DataFrame) -> Change:
+    fact = M.fact_price(M.validate_observations(staged))
+    return Change(FACT, fact.withColumn("observed_month", _month()), by="observed_month")
+
+
+def publish_fact(staged: DataFrame, path: str) -> None:
+    """Write the price fact of all staged rows in full, and the months of their files."""
+    VersionedTables(staged.sparkSession, path).commit(_monthly_fact(staged), Change(PERIODS, file_periods(staged)))
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return VersionedTables(spark, path).read(FACT).select(*M.FACT_COLUMNS)
 
 
-def merge_fact(spark: SparkSession, path: str, staged: DataFrame, changed_ids: DataFrame) -> None:
-    """Upsert the fact for the observation ids whose rows changed.
+def merge_fact(spark: SparkSession, path: str, bronze_path: str, changed_files: Iterable[str]) -> list[dt.date]:
+    """Bring the fact in line with bronze after `changed_files` were loaded,
+    replaced or emptied; returns the months written.
 
-    `staged` is the whole staged bronze after the ingest; `changed_ids` the
-    ids of keys with rows added or removed. Their winners are recomputed from
-    all of their staged rows: new keys are inserted, changed ones replaced and
-    keys without a valid winner removed.
-    """
+    The day is part of the observation key, so a month's facts follow from the
+    rows of that month alone."""
     checkpoint_root(spark)
-    keyed = staged.withColumn("observation_id", C.surrogate_key(*M.OBSERVATION_KEY))
-    touched_rows = keyed.join(changed_ids, "observation_id", "left_semi").drop("observation_id")
-    fresh = M.fact_price(M.validate_observations(touched_rows)).withColumn("observed_month", _month())
-    # Months that may change: those of every changed key in the new staged
-    # rows, and those where the stored fact holds a changed key (its rows may
-    # have disappeared from bronze altogether).
     store = VersionedTables(spark, path)
-    stored = store.read(FACT)
-    months = (
-        keyed.join(changed_ids, "observation_id", "left_semi")
-        .where(F.col("observed_on").isNotNull())
-        .select(_month().alias("observed_month"))
-        .unionByName(stored.join(changed_ids, "observation_id", "left_semi").select("observed_month"))
-        .distinct()
-        .checkpoint()
-    )
-    old = stored.join(months, "observed_month", "left_semi")
-    kept = old.join(changed_ids, "observation_id", "left_anti")
-    new = kept.unionByName(fresh.select(*kept.columns))
-    store.commit(Change(FACT, new, by="observed_month", emptied=[r.observed_month for r in months.collect()]))
+    changed = sorted(set(changed_files))
+    own = F.col("source_file").isin(changed)
+    before = store.read(PERIODS)
+    now = file_periods(M.stage_observations(B.read_files(spark, bronze_path, changed)))
+    periods = before.where(~own).unionByName(now).checkpoint()
+    touched = before.where(own).unionByName(periods.where(own)).select("observed_month").distinct()
+    months = sorted(r.observed_month for r in touched.collect())
+    if months:
+        files = periods.where(F.col("observed_month").isin(months)).select("source_file").distinct()
+        rows = M.stage_observations(B.read_files(spark, bronze_path, [r.source_file for r in files.collect()]))
+        fact = _monthly_fact(rows.where(_month().isin(months)))
+        fact.emptied = months
+        store.commit(fact, Change(PERIODS, periods))
+    return months
 
 
 # ---------------------------------------------------------------- brand history

@@ -598,30 +598,27 @@ def _ingest_with_changes(spark: SparkSession, tables_dir: str, label: str, befor
         loads = [r.csv_name for r in plan.where(F.col("action") == "load").select("csv_name").collect()]
         seen["loads"] = loads
         changed = set(loads) | set(other)
-        old = M.stage_observations(B.read_bronze(spark, bronze_path).where(F.col("source_file").isin(sorted(changed))))
+        old = M.stage_observations(B.read_files(spark, bronze_path, changed))
         seen["old"] = old.select(*M.OBSERVATION_KEY).checkpoint()
 
     I.ingest(
         spark, _landed(spark, tables_dir), bronze_path, ledger_path, "real", False, _run_time(spark, tables_dir), capture
     )
     staged_after = M.stage_observations(B.read_bronze(spark, bronze_path))
-    new = staged_after.where(F.col("source_file").isin(seen["loads"])).select(*M.OBSERVATION_KEY)
+    new = M.stage_observations(B.read_files(spark, bronze_path, seen["loads"])).select(*M.OBSERVATION_KEY)
     changed_keys = seen["old"].unionByName(new)
     return bronze_path, staged_after, changed_keys
 
 
 def incremental_fact_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published price fact after merging one ingest's changes into it."""
-    holder: dict = {}
-
-    def publish_first(bronze_path):
-        holder["fact"] = fact_path = bronze_path.rsplit("/", 1)[0] + "/fact"
-        V.publish_fact(M.fact_price(M.validate_observations(M.stage_observations(B.read_bronze(spark, bronze_path)))), fact_path)
-
-    _, staged_after, changed_keys = _ingest_with_changes(spark, tables_dir, "fact-merge", publish_first)
-    ids = V.observation_ids(changed_keys).checkpoint()
-    V.merge_fact(spark, holder["fact"], staged_after, ids)
-    return V.read_fact(spark, holder["fact"])
+    bronze_path, ledger_path = _workspace(spark, tables_dir, "fact-merge")
+    fact_path = TB.scratch_dir(spark, "fact")
+    V.publish_fact(M.stage_observations(B.read_bronze(spark, bronze_path)), fact_path)
+    done = I.ingest(spark, _landed(spark, tables_dir), bronze_path, ledger_path, "real", False, _run_time(spark, tables_dir))
+    loaded = [r.csv_name for r in done.plan.where(F.col("action") == "load").select("csv_name").collect()]
+    V.merge_fact(spark, fact_path, bronze_path, loaded + done.removed_files)
+    return V.read_fact(spark, fact_path)
 
 
 def merge_station_brand_history(spark: SparkSession, tables_dir: str) -> DataFrame:

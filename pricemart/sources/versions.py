@@ -73,8 +73,10 @@ class VersionedTables:
     def version(self) -> int:
         return self._current()[0]
 
-    def read(self, name: str) -> DataFrame | None:
-        """The table as of the last version, or None if no version has it."""
+    def read(self, name: str, slices: Iterable | None = None) -> DataFrame | None:
+        """The table as of the last version, or None if no version has it. With
+        `slices`, the folders of other slices aren't read; rows that were taken
+        over have no such folders and all come."""
         entries = [e for e in self._current()[1] if e.name == name]
         if not entries:
             return None
@@ -86,7 +88,8 @@ class VersionedTables:
                 path = entry.place if ":/" in entry.place or entry.place.startswith("/") else f"{self.root}/_tables/{name}/{entry.place}"
                 rows = self.spark.read.schema(schema).parquet(path)
                 frames.append(rows.where(~_slice(entry.by).isin([e.slice for e in sliced])) if sliced else rows)
-        live = [e for e in sliced if e.place]
+        wanted = None if slices is None else {slice_text(v) for v in slices}
+        live = [e for e in sliced if e.place and (wanted is None or e.slice in wanted)]
         if live:
             base = f"{self.root}/_tables/{name}"
             with_slice = T.StructType([*schema.fields, T.StructField("__place", T.StringType()), T.StructField("__slice", T.StringType())])

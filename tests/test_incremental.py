@@ -1,9 +1,14 @@
 """Merging one ingest's changes equals rebuilding over the bronze it leaves."""
 
+import datetime as dt
+
 from compare import normalise
 from pricemart.plans import analytics as A
+from pricemart.plans import incremental as V
 from pricemart.plans import jobs
 from pricemart.plans import models as M
+from pricemart.sources import bronze as B
+from pricemart.tables import BRONZE_SCHEMA
 
 
 def _rebuilt(spark, tables):
@@ -22,3 +27,25 @@ def test_history_merge_equals_rebuild(spark, sf_small):
     want = A.station_brand_history(_rebuilt(spark, sf_small))
     got = jobs.merge_station_brand_history(spark, sf_small)
     assert normalise(map(tuple, got.select(*want.columns).collect())) == normalise(map(tuple, want.collect()))
+
+
+def test_fact_merge_reads_and_writes_touched_months_only(spark, tmp_path):
+    # Invented survey lines of four files.
+    def rows(file, *lines):
+        known = [{"state": "SP", "city": "CAMPINAS", "tax_id": f"{s:014d}", "product": "GNV", "observed_on": day, "sale_price": price} for s, day, price in lines]
+        return [tuple(k.get(c) for c in BRONZE_SCHEMA.fieldNames()[:-2]) + (file, dt.datetime(2024, 6, 1)) for k in known]
+
+    bronze, path = str(tmp_path / "bronze"), str(tmp_path / "fact")
+    load = lambda held, emptied=(): B.replace_files(spark.createDataFrame(held, BRONZE_SCHEMA), bronze, emptied)
+    load(rows("a", (1, "02/01/2024", "5"), (2, "03/02/2024", "6")) + rows("b", (3, "04/02/2024", "7")) + rows("c", (4, "05/03/2024", "8")))
+    load(rows("d", (5, "06/04/2024", "9"), (1, "02/01/2024", "5,5")))
+    V.publish_fact(M.stage_observations(B.read_bronze(spark, bronze)), path)
+
+    # No date of file c can be read now, so a merge that looked at it would fail.
+    load(rows("c", (4, "no date", "8")))
+    load(rows("a", (2, "03/02/2024", "6,5"), (6, "01/05/2024", "4")), emptied=["d"])
+    months = V.merge_fact(spark, path, bronze, ["a", "d"])
+    assert months == [dt.date(2024, m, 1) for m in (1, 2, 4, 5)]
+    found = {(int(r.tax_id), r.observed_on.month, float(r.sale_price)) for r in V.read_fact(spark, path).collect()}
+    assert found == {(2, 2, 6.5), (3, 2, 7.0), (4, 3, 8.0), (6, 5, 4.0)}
+    assert V.merge_fact(spark, path, bronze, []) == [] and V.merge_fact(spark, path, bronze, ["never loaded"]) == []
