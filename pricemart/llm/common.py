@@ -33,6 +33,25 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Bits of the map that `maybe_among` hands to every executor: 8 MB, whatever the number of keys.
+FILTER_BITS = 1 << 26
+
+
+def maybe_among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows whose 64-bit hash `key` is in the same column of `keys`, and a
+    few others: about one in ten when there are 7 million keys.
+
+    It goes before a join that would otherwise shuffle every row to find the
+    few that match; an inner one, as Spark moves semi-joins before the filter.
+    The map's size is fixed, so it can always be broadcast."""
+    slot = F.pmod(F.col(key), F.lit(FILTER_BITS)) + 1
+    bucket, place = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    maps = keys.select(bucket.alias("__bucket"), place.alias("__place")).groupBy("__bucket").agg(F.bitmap_construct_agg("__place").alias("__map"))
+    byte = F.substring("__map", F.floor(place / 8).cast("int") + 1, F.lit(1))
+    held = F.getbit(F.ascii(F.decode(byte, "ISO-8859-1")), (place % 8).cast("int")) == 1
+    return rows.join(F.broadcast(maps), (bucket == F.col("__bucket")) & held).select(*[rows[c] for c in rows.columns])
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut so that `column` (string or binary) holds about
     `max_bytes` in each piece; one longer text is a piece of its own."""

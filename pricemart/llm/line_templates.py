@@ -16,7 +16,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricemart.llm.common import stored
+from pricemart.llm.common import maybe_among, stored
 
 WILDCARD = "<*>"
 
@@ -88,7 +88,9 @@ def recurring_lines(docs: DataFrame, min_texts: int, text_column: str = "text")
     # Those of short lines hold one wording each, or lines without a common start.
     leaves = spread.where(~F.col("short")).groupBy("leaf", "need").agg(F.count("*").alias("variants"), F.sum("texts").alias("texts")).where((F.col("variants") > 1) & (F.col("texts") >= F.col("need")))
     open_lines = stored(spread.join(leaves.select("leaf"), "leaf"), "line-variants")
-    worded = lines.select(F.xxhash64("masked").alias("line"), "masked").join(open_lines.select("line"), "line", "left_semi").dropDuplicates(["line"])
+    worded = maybe_among(lines.select(F.xxhash64("masked").alias("line"), "masked"), "line", open_lines)
+    # Not a semi-join: Spark would move that one before the filter.
+    worded = worded.join(open_lines.select("line"), "line").dropDuplicates(["line"])
     worded = stored(worded.select("line", F.split("masked", r"\s+").alias("words")), "line-words")
     members = open_lines.join(worded, "line").select("line", "texts", F.inline(_groups(F.col("leaf"), F.col("words"), F.col("need"))))
     members = stored(members, "line-groups")
