@@ -183,7 +183,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of `docs`, all columns, with one document of each group; see `near_duplicates`."""
-    found = near_duplicates(docs, shingle, percent, id_column, text_column)
-    dropped = found.where("id != component_id").select(F.col("id").alias("dropped"))
-    return docs.join(dropped, docs[id_column] == dropped["dropped"], "left_anti")
+    """The rows of `docs`, all columns, with one document of each group; see `near_duplicates`.
+
+    The document with the smallest id stays, one without an id only if no other
+    has one. Different texts that share an id are told apart; rows that repeat
+    both stay or go together."""
+    key = F.xxhash64(docs[id_column], docs[text_column])
+    rows = docs.select(key.alias("key"), docs[id_column].alias("doc"), docs[text_column].alias("text"))
+    found = near_duplicates(rows, shingle, percent, "key", "text").select(F.col("id").alias("key"), "component_id").distinct()
+    members = stored(rows.select("key", "doc").distinct().join(found, "key"), "near-members")
+    order = F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "key")
+    first = members.groupBy("component_id").agg(F.min(order).alias("first"))
+    dropped = members.join(first, "component_id").where(order != F.col("first")).select("key", "doc")
+    return docs.join(dropped, (key == dropped["key"]) & docs[id_column].eqNullSafe(dropped["doc"]), "left_anti")

@@ -68,7 +68,18 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(groups)
 
 
+def test_rows_that_share_an_id_or_have_none_are_told_apart(spark):
+    # Made-up texts: a near copy has the id of a text of its own, and two near copies have no id.
+    text, other = (" ".join(f"{w}{i}" for i in range(100)) for w in "ab")
+    rows = [(1, text), (2, text + " end"), (2, "a text of its own"), (None, other), (None, other + " end"), (3, ""), (None, None), (4, None)]
+    docs = spark.createDataFrame([(*r, "x", None) for r in rows], SCHEMA)
+    kept = [(r.doc_id, r.text) for r in near.drop_near_duplicates(docs).collect()]
+    assert len([r for r in kept if r in rows[3:5]]) == 1
+    assert sorted(map(str, (r for r in kept if r not in rows[3:5]))) == sorted(map(str, [rows[0], rows[2], *rows[5:]]))
+
+
 def test_empty_table(spark):
+    assert near.drop_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     assert near.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
