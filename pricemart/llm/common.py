@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricemart.tables import scratch_dir
+from pricemart.tables import stored as stored
 
 
 def ascii_lower(text: Column) -> Column:
@@ -25,14 +25,6 @@ def id_fold(doc_id: Column, folds: int = 5) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """`df` written to the shared checkpoint folder and read back, so later
-    steps neither recompute it nor depend on the executors that made it."""
-    path = scratch_dir(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 #: Bits of the map that `maybe_among` hands to every executor: 8 MB, whatever the number of keys.
 FILTER_BITS = 1 << 26
 

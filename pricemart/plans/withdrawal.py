@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricemart.functions import columns as C
+from pricemart.operators.dedup import desc_nulls_lowest
 from pricemart.plans import marts as P
 from pricemart.plans import models as M
 from pricemart.sources import bronze as B
@@ -29,17 +31,24 @@ def changed_facts(staged: DataFrame, source_file: str) -> DataFrame:
     Only observations that the file reports are looked at. A fact is new where
     the file's row was invalid and hid an older valid one."""
     own = F.col("source_file") == source_file
-    touched = staged.where(own).select(F.struct(*M.OBSERVATION_KEY).alias("key")).distinct()
-    rows = staged.withColumn("key", F.struct(*M.OBSERVATION_KEY)).join(touched, "key", "left_semi")
-    shown = F.struct("sale_price", "source_file")
+    newest_first = Window.partitionBy(*M.GATHERED_KEY).orderBy(*[desc_nulls_lowest(c) for c in M.WINNER_ORDER])
+    row = F.struct(M.is_valid(staged).alias("valid"), "sale_price", "source_file")
+    rows = M.gather_observations(staged).select(
+        *M.OBSERVATION_KEY,
+        row.alias("old"),
+        F.row_number().over(newest_first).alias("rank"),
+        # The newest row of another file, which follows the file's own rows.
+        F.first(F.when(~own, row), ignorenulls=True).over(newest_first.rowsBetween(0, Window.unboundedFollowing)).alias("new"),
+    )
+    # An observation whose winner is from another file stays as it is.
+    lost = rows.where((F.col("rank") == 1) & (F.col("old.source_file") == source_file))
+    facts = lost.select(
+        C.surrogate_key(*M.OBSERVATION_KEY).alias("observation_id"),
+        *M.OBSERVATION_KEY,
+        *[F.when(F.col(f"{side}.valid"), F.col(side)).alias(side) for side in ("old", "new")],
+    )
     key = ["observation_id", *M.OBSERVATION_KEY]
-    old = M.validate_observations(rows).select(*key, shown.alias("old"))
-    new = M.validate_observations(rows.where(~own)).select(*key, shown.alias("new"))
-    facts = old.unionByName(new, allowMissingColumns=True).groupBy(*key)
-    facts = facts.agg(F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new"))
-    # A fact that another file supplied stays as it is.
-    facts = facts.where(F.col("old").isNull() | (F.col("old.source_file") == source_file))
-    return facts.select(
+    return facts.where("old IS NOT NULL OR new IS NOT NULL").select(
         *key,
         F.when(F.col("new").isNull(), "removed").when(F.col("old").isNull(), "added").otherwise("replaced").alias("outcome"),
         F.col("old.sale_price").alias("old_price"),
