@@ -37,3 +37,12 @@ def test_rows_are_shuffled_once_sorted_by_station(spark):
 def test_a_withdrawal_finds_its_changes_in_one_shuffle(spark):
     staged = M.stage_observations(spark.createDataFrame([], BRONZE_SCHEMA))
     assert len(re.findall(SHUFFLE, plan(W.changed_facts(staged, "a.csv")))) == 1
+
+
+def test_station_groups_find_the_stations_once(spark):
+    columns = "tax_id string, postcode string, street_number string, state string, city string"
+    rows = [("1", "10", "7", "SP", "A"), ("2", "1-0", " 7", "SP", "B"), ("3", "11", "7", "SP", "C")]
+    tax_id, seen = counted(spark, F.col("tax_id"))
+    found = A.station_groups_by_address(spark.createDataFrame(rows, columns).withColumn("tax_id", tax_id)).collect()
+    assert sorted(map(tuple, found)) == [("1", "1", 2), ("2", "1", 2), ("3", "3", 1)]
+    assert seen.value == len(rows)
