@@ -46,3 +46,12 @@ def test_station_groups_find_the_stations_once(spark):
     found = A.station_groups_by_address(spark.createDataFrame(rows, columns).withColumn("tax_id", tax_id)).collect()
     assert sorted(map(tuple, found)) == [("1", "1", 2), ("2", "1", 2), ("3", "3", 1)]
     assert seen.value == len(rows)
+
+
+def test_robust_medians_read_the_prices_once(spark):
+    rows = [("2024-07-01", "SP", "GNV", p) for p in (5.0, 5.1, 5.2, 9.0)]
+    state, seen = counted(spark, F.col("state"))
+    located = spark.createDataFrame(rows, "week string, state string, product string, sale_price double").withColumn("state", state)
+    (found,) = A.robust_weekly_median(located).collect()
+    assert (found.robust_median, found.n_kept, found.n_dropped, found.rounds) == (5.1, 3, 1, 1)
+    assert seen.value == len(rows)
