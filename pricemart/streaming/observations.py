@@ -5,8 +5,8 @@ Bronze rows arrive through a Structured Streaming file source in any order
 and batch split. Each micro-batch is merged by `foreachBatch` into three tables
 that switch to their new version together:
 
-- `winners`: the current winning row of every observation key, valid or
-  not (an invalid newer row must still displace an older valid one),
+- `winners`: the current winning row of every observation with a date and a
+  full tax id, valid or not (an invalid newer row must still displace an older valid one),
   sliced by week so a batch rewrites only the weeks it touches;
 - `prices`: how often each valid price occurs per week, state and product. A
   batch adds the prices that won and takes away those they displaced, and
@@ -29,7 +29,7 @@ from pricemart.operators.dedup import dedup_latest
 from pricemart.operators.joins import attach_region
 from pricemart.plans import models as M
 from pricemart.sources.versions import Change, VersionedTables
-from pricemart.tables import BRONZE_SCHEMA, checkpoint_root
+from pricemart.tables import BRONZE_SCHEMA, checkpoint_root, stored
 
 WINNERS, PRICES, STATIONS = "winners", "prices", "stations"
 WINNER_COLUMNS = M.STAGED_COLUMNS + ["week"]
@@ -75,7 +75,8 @@ class ObservationStores:
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         checkpoint_root(self.spark)
         staged = M.stage_observations(batch.select(*BRONZE_SCHEMA.fieldNames()))
-        fresh = M.observation_winners(staged).withColumn("week", C.week_start("observed_on")).select(*WINNER_COLUMNS).checkpoint()
+        fresh = M.observation_winners(staged).withColumn("week", C.week_start("observed_on")).select(*WINNER_COLUMNS)
+        fresh = stored(fresh, "batch-winners")
         weeks = [r.week for r in fresh.select("week").distinct().collect()]
         if not weeks:
             return
@@ -90,7 +91,8 @@ class ObservationStores:
             old = before.where(touched).withColumn("__key", key)
             rivals = old.join(keys, "__key", "left_semi").drop("__key")
             winners = dedup_latest(rivals.unionByName(fresh), M.OBSERVATION_KEY, M.WINNER_ORDER).select(*WINNER_COLUMNS)
-            merged = old.join(keys, "__key", "left_anti").drop("__key").unionByName(winners).checkpoint()
+            merged = old.join(keys, "__key", "left_anti").drop("__key").unionByName(winners)
+            merged = stored(merged, "merged-winners")
             changes = self.tables.read(PRICES).where(touched).unionByName(_prices(rivals, -1)).unionByName(_prices(winners, 1))
             changes = changes.groupBy("week", "state", "product", "sale_price").agg(F.sum("n").alias("n")).where("n != 0")
             stations = self._current_stations(merged, before.where(~touched))
