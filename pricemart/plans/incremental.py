@@ -25,7 +25,7 @@ from pricemart.plans import analytics as A
 from pricemart.plans import models as M
 from pricemart.sources import bronze as B
 from pricemart.sources.versions import Change, VersionedTables
-from pricemart.tables import checkpoint_root
+from pricemart.tables import checkpoint_root, stored
 
 FACT, PERIODS, HISTORY = "fact_price", "file_periods", "brand_history"
 
@@ -106,14 +106,13 @@ def merge_history(spark: SparkSession, path: str, staged: DataFrame, changed_sta
     rows and replace their rows in the stored history; runs may be extended,
     split, closed or opened.
 
-    The tax id is part of the observation key, so keeping only the changed
-    stations' staged rows before deduplication gives exactly their validated
-    rows, and only those rows are shuffled.
+    An ingest may change most stations. So stations are picked from the
+    validated rows, of which three columns are left, and not from the staged
+    ones, which a join would shuffle whole.
     """
-    checkpoint_root(spark)
     stations = changed_stations.select("tax_id").distinct()
-    validated = M.validate_observations(staged.join(stations, "tax_id", "left_semi"))
-    fresh = A.station_brand_history(validated).withColumn("bucket", _bucket())
+    brands = stored(M.validate_observations(staged).select("tax_id", "observed_on", "brand"), "station-brands")
+    fresh = A.station_brand_history(brands.join(stations, "tax_id", "left_semi")).withColumn("bucket", _bucket())
     buckets = stations.select(_bucket().alias("bucket")).distinct()
     store = VersionedTables(spark, path)
     old = store.read(HISTORY).join(buckets, "bucket", "left_semi")
