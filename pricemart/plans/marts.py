@@ -2,9 +2,9 @@
 no error-level check fails.
 
 The validated layer is the expensive part (a shuffle for deduplication) and
-feeds four models and several checks, so it is checkpointed once; the
+feeds four models and several checks, so it is stored once; the
 aggregated marts are checkpointed too, and the price fact stays a cheap
-projection of the checkpointed layer. All 29 checks run before anything is
+projection of the stored layer. All 29 checks run before anything is
 written; publication replaces all marts together, so readers never see marts
 of two builds.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricemart.operators import quality as Q
 from pricemart.plans import models as M
 from pricemart.sources.versions import Change, VersionedTables
-from pricemart.tables import checkpoint_root
+from pricemart.tables import checkpoint_root, stored
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ def build_models(bronze: DataFrame, states: DataFrame) -> Models:
     """All models over `bronze`, with the shared and aggregated ones materialised."""
     checkpoint_root(bronze.sparkSession)
     staged = M.stage_observations(bronze)
-    validated = M.validate_observations(staged).checkpoint()
+    validated = stored(M.validate_observations(staged), "validated")
     return Models(
         states=states,
         staged=staged,
