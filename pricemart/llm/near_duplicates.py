@@ -132,7 +132,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_128_digest
 
-        for batch in pieces(batches, "text", 4 << 20):
+        # Signing takes some thirty times a piece's size in memory, in every worker at once.
+        for batch in pieces(batches, "text", 1 << 20):
             sets = shingle_sets(batch.column("text"), shingle)
             same = pa.array([xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary())
             keys = band_keys(signatures(sets))
