@@ -15,6 +15,7 @@ import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,10 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 
 #: Distinct words remembered in a Python worker, and encoded at a time.
-CACHE_WORDS, BATCH_WORDS = 200_000, 4_000
+CACHE_WORDS, BATCH_WORDS = 500_000, 4_000
+
+#: Words that are encoded as one text, which costs far less than one by one.
+RUN_WORDS = 40
 
 
 @dataclass
@@ -127,6 +131,8 @@ class Codec:
         self.corrected = 0
         spans_words = any(MARK in text.lstrip(MARK) for text, _, _ in self.model.pieces)
         self.words = re.compile("(?s).+" if spans_words else f"{MARK}*[^{MARK}]+|{MARK}+")
+        self.starts_word = np.array([text.startswith(MARK) for text, _, _ in self.model.pieces])
+        self.joins_words = not spans_words and self.model.dummy_prefix and self.model.escape_spaces
         byte = lambda text: bytes([int(text[3:5], 16)])
         self.bytes = [
             byte(t) if kind == BYTE else b"" if kind == CONTROL else b" \xe2\x81\x87 " if kind == UNKNOWN else t.replace(MARK, " ").encode()
@@ -143,6 +149,11 @@ class Codec:
         if len(self.cache) > CACHE_WORDS:
             self.cache.clear()
         fresh = [w for w in words if w not in self.cache]
+        if self.joins_words:
+            single = [w for w in fresh if w[0] == MARK and w[1:2] not in ("", MARK)]
+            for i in range(0, len(single), BATCH_WORDS):
+                self.learn_joined(single[i : i + BATCH_WORDS])
+            fresh = [w for w in fresh if w not in self.cache]
         for i in range(0, len(fresh), BATCH_WORDS):
             batch = fresh[i : i + BATCH_WORDS]
             # The library puts the first mark before a text itself.
@@ -154,6 +165,20 @@ class Codec:
                     ids, self.corrected = right, self.corrected + 1
                 self.cache[word] = struct.pack(f"={len(ids)}i", *ids)
 
+    def learn_joined(self, words: list[str]) -> None:
+        """Encode words with one mark each, many to a text, and verify the texts.
+        Each mark starts a piece, so the tokens fall apart into those of the words.
+        If any token differs from SentencePiece's, none of the words is learnt."""
+        runs = ["".join(words[i : i + RUN_WORDS]) for i in range(0, len(words), RUN_WORDS)]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
+        if found != self.original.encode([run[1:].replace(MARK, " ") for run in runs], num_threads=1):
+            return
+        ids = np.fromiter(chain.from_iterable(found), "int32")
+        starts = np.flatnonzero(self.starts_word[ids])
+        if len(starts) == len(words):
+            data, bounds = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+            self.cache.update(zip(words, (data[a:b] for a, b in pairwise(bounds)), strict=True))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return self.encode_normalized([self.normalize(text) for text in texts])
 

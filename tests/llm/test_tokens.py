@@ -91,3 +91,12 @@ def test_unigram_model_matches_library(fallback):
 
 def test_tokenizer_folder_is_a_parameter():
     assert common.tokenizer_file("word_bpe_49k.json", os.environ["TOKENIZER_DIR"])
+
+
+def test_words_are_learnt_many_to_a_text():
+    data = common.tokenizer_file("piece_bpe_32k.model")
+    codec, library = Codec(data), sentencepiece.SentencePieceProcessor(model_proto=data)
+    # Made-up words, some with bytes that have no piece of their own.
+    words = [f"▁{w}" for w in ("the", "aaaa", "line\nbreak", "漢字", "😀", "thedre", "12345", "<unk>", "\x1c")] + [f"▁word{i}" for i in range(200)]
+    codec.learn_joined(words)
+    assert {w: list(struct.unpack(f"={len(t) // 4}i", t)) for w, t in codec.cache.items()} == {w: library.encode(w[1:]) for w in words}
