@@ -30,3 +30,11 @@ def test_robust_median_keeps_groups_without_a_product(spark):
     prices = spark.createDataFrame(rows, "week date, state string, product string, sale_price double").withColumn("sale_price", F.col("sale_price").cast("decimal(10,3)"))
     found = {(r.state, r["product"]): (r.robust_median, r.n_dropped) for r in analytics.robust_weekly_median(prices).collect()}
     assert found == {("SP", None): (5.1, 1), (None, "GNV"): (3.0, 0)}
+
+
+def test_filter_on_a_date_parses_it_few_times(spark):
+    days = spark.createDataFrame([(" 1/2/2024 ",), (None,)], "day string").select(C.parse_day_first_date("day").alias("d")).where("d is not null")
+    plan = days._jdf.queryExecution().optimizedPlan().toString()
+    filtered = next(line for line in plan.splitlines() if "Filter" in line)
+    assert filtered.count("day#") <= 4
+    assert [r.d for r in days.collect()] == [dt.date(2024, 2, 1)]
