@@ -9,7 +9,10 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from pricemart.plans import jobs
+from pricemart.sources import landing
 from pricemart.sources.landing import KNOWN_HEADERS
 
 
@@ -64,3 +67,18 @@ def test_parsed_rows_equal_python_csv(spark, sf_medium):
             want[(fid, name) + tuple(values.get(c) for _, c in KNOWN_HEADERS)] += 1
     got = Counter(tuple(r) for r in jobs.parse_landed_csv(spark, sf_medium).collect())
     assert got == want
+
+
+def test_several_tasks_parse_one_large_file(spark, monkeypatch):
+    monkeypatch.setattr(landing, "RUN_LINES", 10)
+    text = "Estado - Sigla;Municipio\n" + "".join(f"SP;CITY {i}\n" for i in range(200))
+    file = spark.createDataFrame([(1, "a.csv", bytearray(text.encode()))], "file_id bigint, csv_name string, csv binary")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")  # runs this small would be joined again
+    try:
+        rows = landing.parse_rows(file).select("city", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert sorted(r.city for r in rows) == sorted(f"CITY {i}" for i in range(200))
+    assert len({r.task for r in rows}) > 1
