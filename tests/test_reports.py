@@ -4,6 +4,7 @@ import datetime as dt
 from collections import defaultdict
 from decimal import Decimal
 
+from pricemart import tables as TB
 from pricemart.plans import analytics as A
 from pricemart.plans import jobs
 from pricemart.plans import models as M
@@ -74,6 +75,31 @@ def test_feed_documents_hold_the_feed(spark, tmp_path):
     assert {r.change for r in R.summary_revisions(revised, summary).collect()} == {"added", "revised"}
 
 
+def test_revisions_equal_two_full_builds_but_gather_rows_once(spark, sf_small, monkeypatch):
+    new = M.validate_observations(M.stage_observations(jobs.ingest_landed_files(spark, sf_small)))
+    new = M.weekly_summary(M.located_facts(new, TB.read_states(spark, sf_small)))
+    want = R.summary_revisions(jobs.summary(spark, sf_small), new).collect()
+    gathered, gather = [], M.gather_observations
+    monkeypatch.setattr(M, "gather_observations", lambda rows: gathered.append(1) or gather(rows))
+    found = jobs.weekly_summary_revisions(spark, sf_small).collect()
+    assert sorted(found, key=str) == sorted(want, key=str) and len({r.change for r in found}) > 1
+    assert len(gathered) == 1
+
+
+def test_prices_of_versions_follow_each_version_s_own_winners(spark):
+    load = lambda n: dt.datetime(2024, 1, n)
+    # Invented rows of one observation, and of another without a city in its newest row.
+    rows = [("1" * 14, "5.0", "SP", "A", load(1), True, True), ("1" * 14, "6.0", "SP", "A", load(2), True, False),
+            ("1" * 14, "0.0", "SP", "A", load(3), False, False), ("2" * 14, "7.0", "RJ", "B", load(1), True, False),
+            ("2" * 14, "8.0", "RJ", None, load(2), False, True)]
+    kinds = "tax_id string, sale_price string, state string, city string, ingested_at timestamp_ntz, old boolean, new boolean"
+    staged = spark.createDataFrame(rows, kinds).selectExpr(
+        "* except (sale_price)", "cast(sale_price as decimal(10,3)) sale_price", "'GNV' product", "date'2024-01-03' observed_on",
+        "'a.csv' source_file", "cast(null as decimal(10,3)) purchase_price", "'SE' region_code")
+    found = M.price_counts_of_versions(staged, ["old", "new"]).collect()
+    assert {(r.state, float(r.sale_price)): (r.old, r.new) for r in found} == {("SP", 6.0): (1, 0), ("SP", 5.0): (0, 1), ("RJ", 7.0): (1, 0)}
+
+
 def test_outages_end_with_the_next_load_or_run_on(spark):
     day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(n)
     # Invented load times; the wait of exactly 45 days is no outage.

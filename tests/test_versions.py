@@ -48,6 +48,9 @@ def test_rows_taken_over_stay_in_place(spark, store):
     store.take_over("t", path, "file", given.schema)
     store.commit(Change("t", spark.createDataFrame([("a", 9)], given.schema), by="file", emptied=[]))
     assert _rows(store.read("t")) == sorted([("a", 9), ("b", 2), (None, 3)], key=str)
+    # Only slices that weren't replaced need the given files.
+    assert not any(path in f for f in store.read("t", ["a"]).inputFiles()) and _rows(store.read("t", ["a"])) == [("a", 9)]
+    assert ("b", 2) in _rows(store.read("t", ["a", "b"]))
     store.commit(Change("t", spark.createDataFrame([], given.schema), by="file", emptied=["b", None]))
     assert _rows(store.read("t")) == [("a", 9)]
     assert spark.read.parquet(path).count() == 3
