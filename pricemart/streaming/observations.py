@@ -76,15 +76,18 @@ class ObservationStores:
         checkpoint_root(self.spark)
         staged = M.stage_observations(batch.select(*BRONZE_SCHEMA.fieldNames()))
         fresh = M.observation_winners(staged).withColumn("week", C.week_start("observed_on")).select(*WINNER_COLUMNS)
-        fresh = stored(fresh, "batch-winners")
-        weeks = [r.week for r in fresh.select("week").distinct().collect()]
-        if not weeks:
-            return
         before = self.tables.read(WINNERS)
         if before is None:
-            merged, changes = fresh, _prices(fresh, 1)
-            stations = M.dim_station(merged.where(M.is_valid(merged)))
+            # The first winners go straight to their weeks, from the tasks that found them.
+            kept, weeks = self.tables.write(Change(WINNERS, fresh, by="week")), []
+            if not kept.entries:
+                return
+            changes, stations = _prices(kept.rows, 1), M.dim_station(kept.rows.where(M.is_valid(kept.rows)))
         else:
+            fresh = stored(fresh, "batch-winners")
+            weeks = [r.week for r in fresh.select("week").distinct().collect()]
+            if not weeks:
+                return
             touched = F.coalesce(F.col("week").isin([w for w in weeks if w]), F.lit(None in weeks))
             key = F.struct(*M.OBSERVATION_KEY)
             keys = fresh.select(key.alias("__key"))
@@ -92,12 +95,12 @@ class ObservationStores:
             rivals = old.join(keys, "__key", "left_semi").drop("__key")
             winners = dedup_latest(rivals.unionByName(fresh), M.OBSERVATION_KEY, M.WINNER_ORDER).select(*WINNER_COLUMNS)
             merged = old.join(keys, "__key", "left_anti").drop("__key").unionByName(winners)
-            merged = stored(merged, "merged-winners")
+            kept = self.tables.write(Change(WINNERS, merged, by="week", emptied=weeks))
             changes = self.tables.read(PRICES).where(touched).unionByName(_prices(rivals, -1)).unionByName(_prices(winners, 1))
             changes = changes.groupBy("week", "state", "product", "sale_price").agg(F.sum("n").alias("n")).where("n != 0")
-            stations = self._current_stations(merged, before.where(~touched))
+            stations = self._current_stations(kept.rows, before.where(~touched))
         self.tables.commit(
-            Change(WINNERS, merged, by="week", emptied=weeks),
+            kept,
             Change(PRICES, changes, by="week", emptied=weeks),
             Change(STATIONS, stations),
         )

@@ -75,3 +75,11 @@ def test_station_falls_back_when_its_latest_row_is_corrected_away(spark):
     everything = spark.read.parquet(f"{root}/in/*").select(*BRONZE_SCHEMA.fieldNames())
     want = M.dim_station(M.validate_observations(M.stage_observations(everything))).collect()
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
+
+
+def test_first_winners_are_written_once(spark, sf_small, monkeypatch):
+    root = tempfile.mkdtemp(prefix="pricemart-stream-once-")
+    stores = S.ObservationStores(spark, f"{root}/stores", TB.read_states(spark, sf_small))
+    monkeypatch.setattr(S, "stored", lambda *_: 1 / 0)  # no copy beside the table
+    stores.merge_batch(TB.read_bronze_table(spark, sf_small), 0)
+    assert stores.validated().count() == jobs.validate_observations(spark, sf_small).count()

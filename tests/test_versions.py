@@ -54,3 +54,10 @@ def test_rows_taken_over_stay_in_place(spark, store):
     store.commit(Change("t", spark.createDataFrame([], given.schema), by="file", emptied=["b", None]))
     assert _rows(store.read("t")) == [("a", 9)]
     assert spark.read.parquet(path).count() == 3
+
+
+def test_written_rows_can_be_read_before_they_count(spark, store):
+    written = store.write(Change("t", spark.createDataFrame([("a", 1), (None, 2)], "file string, n int"), by="file"))
+    assert _rows(written.rows) == sorted([("a", 1), (None, 2)], key=str) and store.read("t") is None
+    store.commit(written, Change("u", spark.range(2)))
+    assert (_rows(store.read("t")), store.read("u").count(), store.version()) == (_rows(written.rows), 2, 1)
